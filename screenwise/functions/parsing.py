@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 # 'Infinity', placeholders such as '[Not Available]' and empty text do not match.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# A base-10 integer with an optional sign and nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-INT32_MIN = -(2**31)
-INT32_MAX = 2**31 - 1
-
 # Pathologic T stage codes and the tumour size they stand for.
 T_STAGE_CODES = {
     "T0": 0.0,
@@ -56,20 +50,15 @@ def code_lookup(text: Column, codes: dict[str, float]) -> Column:
     return expr.otherwise(F.lit(None).cast("double"))
 
 
-def pipe_field(text: Column) -> Column:
-    """The text after the first pipe, up to the next pipe or the end; '' without a pipe."""
-    return F.regexp_extract(text, r"^[^|]*\|([^|]*)", 1)
-
-
-def parse_int32(text: Column) -> Column:
-    """A base-10 integer in the 32-bit range, else null."""
-    as_long = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-    return F.when(as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int"))
+# The id field of a gene key: after the first pipe, a signed base-10 integer
+# that runs to the next pipe or the end of the key.
+GENE_ID_FIELD = r"^[^|]*\|([+-]?[0-9]+)(\||$)"
 
 
 def gene_id(gene_key: Column) -> Column:
-    """Integer gene id of a 'SYMBOL|id' key; null when the key is malformed."""
-    return parse_int32(pipe_field(gene_key))
+    """Integer gene id of a 'SYMBOL|id' key; null when the key has no pipe,
+    the id is empty or not an integer, or it leaves the 32-bit range."""
+    return F.regexp_extract(gene_key, GENE_ID_FIELD, 1).try_cast("int")
 
 
 def patient_of_barcode(barcode: Column, length: int = 12) -> Column:

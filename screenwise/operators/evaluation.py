@@ -98,6 +98,10 @@ def score_ranks(df: DataFrame, groups: list[str], score: str = "score", label: s
     """Per group and distinct score: pos, neg, positives and negatives strictly
     below the score, and the group totals P and N (null scores dropped)."""
     tagged = bucketed_counts(df, score_counts(df, groups, score, label), groups, score, buckets)
+    return _ranks_within_buckets(tagged, groups, score)
+
+
+def _ranks_within_buckets(tagged: DataFrame, groups: list[str], score: str) -> DataFrame:
     within = Window.partitionBy(*groups, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     return tagged.select(
         *groups,
@@ -113,7 +117,16 @@ def score_ranks(df: DataFrame, groups: list[str], score: str = "score", label: s
 
 def roc_auc(df: DataFrame, groups: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Exact pooled AUC per group with n and positives; null without both classes."""
-    ranks = score_ranks(df, groups, score, label)
+    return auc_from_ranks(score_ranks(df, groups, score, label), groups)
+
+
+def auc_from_counts(counts: DataFrame, groups: list[str], score: str = "score") -> DataFrame:
+    """Exact AUC per group from per-score class counts (columns pos, neg)."""
+    tagged = bucketed_counts(counts, counts, groups, score)
+    return auc_from_ranks(_ranks_within_buckets(tagged, groups, score), groups)
+
+
+def auc_from_ranks(ranks: DataFrame, groups: list[str]) -> DataFrame:
     wins = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
     summed = ranks.groupBy(*groups).agg(
         F.sum(wins.cast("double")).alias("_wins"), F.first("P").alias("P"), F.first("N").alias("N")

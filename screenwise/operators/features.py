@@ -55,28 +55,36 @@ def incomplete_samples(facts: DataFrame, selected: DataFrame, k: int) -> DataFra
     ).filter(F.col("missing") > 0)
 
 
-def index_rows(df: DataFrame, salt: str = "", key: str = "sample_file") -> DataFrame:
+def index_rows(df: DataFrame, salt: str = "", key: str = "sample_file", groups: list[str] | None = None, salt_col: str | None = None) -> DataFrame:
     """Gap-free 1-based ``row_index`` in MD5(salt + key) order, plus the row count ``n``.
 
+    The MD5 digest is lower-case hex of the UTF-8 text; ties go to the key.
+    With ``groups`` (for example a run number), rows are numbered within
+    each group and the salt may come from a column (``salt_col``).
+
     A global row_number would sort every row in one task.  Instead rows are
-    bucketed by the leading hex digits of their MD5 key, which are uniform;
-    bucket sizes (at most 16^BUCKET_DIGITS rows) give each bucket's offset,
-    and rows are numbered within their bucket.  The result depends only on
-    the salt and the set of keys.
+    bucketed by the leading hex digits of their digest, which are uniform;
+    bucket sizes (at most 16^BUCKET_DIGITS rows per group) give each bucket's
+    offset, and rows are numbered within their bucket only.  The result
+    depends only on the salt and the set of keys.
     """
-    digest = F.md5(F.concat(F.lit(salt), F.col(key).cast("string")))
+    groups = groups or []
+    salt_expr = F.col(salt_col).cast("string") if salt_col else F.lit(salt)
+    digest = F.md5(F.concat(salt_expr, F.col(key).cast("string")))
     keyed = df.withColumn("_digest", digest).withColumn("_bucket", F.substring("_digest", 1, BUCKET_DIGITS))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = keyed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    ordered = Window.partitionBy(*groups).orderBy("_bucket")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
+        *groups,
         "_bucket",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(everything).alias("n"),
     )
-    within = Window.partitionBy("_bucket").orderBy("_digest", key)
+    within = Window.partitionBy(*groups, "_bucket").orderBy("_digest", key)
     return (
-        keyed.join(F.broadcast(offsets), "_bucket")
+        keyed.join(F.broadcast(offsets), [*groups, "_bucket"])
         .withColumn("row_index", (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_digest", "_bucket", "_offset")
         .withColumn("n", F.col("n").cast("bigint"))

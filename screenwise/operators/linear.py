@@ -4,8 +4,8 @@ Fitting follows the usual Spark ML split: the data stay distributed and only
 model-sized numbers reach the driver.  One pass computes, per group (a
 training set, or a fold of a cross-validation run), the count, the sums of
 x, x x^T, x y, y and y^2 and the per-slot minimum and maximum.  Each map task
-computes these with NumPy over its Arrow batches and Spark adds the partial
-sums by key, so the shuffle carries one small row per task, group and cell.
+computes these with NumPy over its Arrow batches and returns one row of
+partial sums per group; the driver adds at most a bounded number of them.
 
 Standardization is affine, so the Gram matrix of standardized training rows
 follows exactly from the raw sums of the same rows; a training set made of
@@ -76,6 +76,11 @@ def slot_means(df: DataFrame, features: str = "features") -> np.ndarray:
     return rows["mean"].to_numpy(dtype=float)
 
 
+# Partitions of the moment pass; each returns one row of partial sums per
+# group, so this bounds what the driver receives to this many rows per group.
+MAX_MOMENT_TASKS = 64
+
+
 def _partial_moments(keys: list[str], features: str, label: str, shift: np.ndarray):
     d = len(shift)
 
@@ -91,35 +96,36 @@ def _partial_moments(keys: list[str], features: str, label: str, shift: np.ndarr
             for key, idx in groups.items():
                 key = key if isinstance(key, tuple) else (key,)
                 zi, yi, xi = z[idx], y[idx], x[idx]
-                part = [
-                    float(len(idx)),
-                    zi.sum(axis=0),
-                    zi.T @ zi,
-                    zi.T @ yi,
-                    float(yi.sum()),
-                    float(yi @ yi),
-                    xi.min(axis=0),
-                    xi.max(axis=0),
-                ]
+                part = [float(len(idx)), float(yi.sum()), float(yi @ yi), zi.sum(axis=0), zi.T @ yi,
+                        xi.min(axis=0), xi.max(axis=0), zi.T @ zi]
                 if key in acc:
                     old = acc[key]
                     acc[key] = [old[0] + part[0], old[1] + part[1], old[2] + part[2], old[3] + part[3],
-                                old[4] + part[4], old[5] + part[5], np.minimum(old[6], part[6]),
-                                np.maximum(old[7], part[7])]
+                                old[4] + part[4], np.minimum(old[5], part[5]), np.maximum(old[6], part[6]),
+                                old[7] + part[7]]
                 else:
                     acc[key] = part
-        for key, (n, sx, sxx, sxy, sy, syy, mn, mx) in acc.items():
-            stats = ["n", "sy", "syy"] + ["sx"] * d + ["sxy"] * d + ["mn"] * d + ["mx"] * d + ["sxx"] * (d * d)
-            cells = [0, 0, 0] + list(range(d)) * 4 + list(range(d * d))
-            values = np.concatenate([[n, sy, syy], sx, sxy, mn, mx, sxx.reshape(-1)])
-            out = pd.DataFrame({"stat": stats, "cell": np.asarray(cells, dtype=np.int32), "value": values})
+        if not acc:
+            return
+        out = {name: [] for name in keys}
+        columns = {name: [] for name in ["n", "sy", "syy", "sx", "sxy", "mn", "mx", "sxx"]}
+        for key, part in acc.items():
             for i, name in enumerate(keys):
-                out.insert(i, name, key[i])
-            yield out
+                out[name].append(key[i])
+            for name, value in zip(columns, part):
+                columns[name].append(np.asarray(value, dtype=float).reshape(-1) if isinstance(value, np.ndarray) else value)
+        out.update(columns)
+        yield pd.DataFrame(out)
 
     return run
 
 
+def _native(value):
+    """A pandas group key as a plain Python value (NaN becomes None)."""
+    value = value.item() if hasattr(value, "item") else value
+    return None if isinstance(value, float) and value != value else value
+
+
 def moment_sums(
     df: DataFrame,
     keys: list[str],
@@ -130,43 +136,38 @@ def moment_sums(
 ) -> dict[tuple, Moments]:
     """Moments of ``features`` and ``label`` per key group.
 
-    Map tasks emit their partial sums as (key, stat, cell, value) rows; Spark
-    adds them per cell, and the driver receives one set of sums per group.
+    Each map task folds its Arrow batches into one set of partial sums per
+    group (a combiner), and the driver adds the partial sums of at most
+    ``MAX_MOMENT_TASKS`` tasks per group, as a tree aggregate's last level
+    would.
     """
     if shift is None:
         shift = slot_means(df, features)
     shift = np.asarray(shift, dtype=float)
     d = len(shift) if width is None else width
-    key_fields = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
-    schema = (key_fields + ", " if keys else "") + "stat string, cell int, value double"
+    key_fields = [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys]
+    sums = ["n double", "sy double", "syy double", "sx array<double>", "sxy array<double>", "mn array<double>",
+            "mx array<double>", "sxx array<double>"]
     ship_library(df.sparkSession)
-    partial = df.select(*keys, features, label).mapInPandas(_partial_moments(keys, features, label, shift), schema)
-    total = partial.groupBy(*keys, "stat", "cell").agg(
-        F.sum("value").alias("total"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    pdf = total.toPandas()
+    source = df.select(*keys, features, label)
+    if source.rdd.getNumPartitions() > MAX_MOMENT_TASKS:
+        source = source.coalesce(MAX_MOMENT_TASKS)
+    pdf = source.mapInPandas(_partial_moments(keys, features, label, shift), ", ".join(key_fields + sums)).toPandas()
     out: dict[tuple, Moments] = {}
-    grouped = pdf.groupby(keys, dropna=False, sort=False) if keys else [((), pdf)]
-    for key, part in grouped:
-        key = key if isinstance(key, tuple) else (key,)
-
-        def pick(stat: str, column: str, size: int) -> np.ndarray:
-            rows = part[part["stat"] == stat]
-            arr = np.zeros(size)
-            arr[rows["cell"].to_numpy()] = rows[column].to_numpy()
-            return arr
-
-        out[key] = Moments(
-            n=float(pick("n", "total", 1)[0]),
-            sx=pick("sx", "total", d),
-            sxx=pick("sxx", "total", d * d).reshape(d, d),
-            sxy=pick("sxy", "total", d),
-            sy=float(pick("sy", "total", 1)[0]),
-            syy=float(pick("syy", "total", 1)[0]),
-            mn=pick("mn", "low", d),
-            mx=pick("mx", "high", d),
+    for values in pdf.to_dict("records"):
+        key = tuple(_native(values[k]) for k in keys)
+        part = Moments(
+            n=float(values["n"]),
+            sx=np.asarray(values["sx"], dtype=float),
+            sxx=np.asarray(values["sxx"], dtype=float).reshape(d, d),
+            sxy=np.asarray(values["sxy"], dtype=float),
+            sy=float(values["sy"]),
+            syy=float(values["syy"]),
+            mn=np.asarray(values["mn"], dtype=float),
+            mx=np.asarray(values["mx"], dtype=float),
             shift=shift,
         )
+        out[key] = out[key] + part if key in out else part
     return out
 
 

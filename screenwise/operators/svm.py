@@ -9,18 +9,20 @@ objective is strictly convex, so the optimum is unique.
 
 The rows of all models (every fold of every cross-validation run and
 setting) live in one DataFrame with a model id.  Every Spark pass visits the
-rows once and returns, per model, either the loss, gradient and curvature of
-a smoothed hinge at the current weights, or the losses at a few step lengths
-along the current Newton direction.  Map tasks compute these with NumPy on
-their Arrow batches; only sums of model size (d and d x d per model and
-task) come back.  The driver then takes damped Newton steps for all models
-together.
+rows once and returns, per model, the losses at a few step lengths along the
+current Newton direction, and the gradient and curvature of a smoothed hinge
+at the longest of those steps.  Map tasks compute these with NumPy on their Arrow batches;
+only sums of model size come back (the curvature as a d x d matrix, or as the
+few rows inside the smoothing band when there are fewer than d).  The driver
+then takes damped Newton steps for all models together; when one of the
+measured steps is accepted, the same pass already holds the next gradient,
+so a Newton iteration usually costs one pass.
 
 The hinge is smoothed quadratically over a margin band of width mu
 (Huber-style), which changes the objective by at most mu / 2.  mu shrinks
-geometrically, each level starting from the previous solution, down to
-``FINAL_SMOOTHING``, where the objective is within 1e-7 of the hinge
-optimum and the weights within sqrt(mu / lambda).
+tenfold per level, each level starting from the previous solution, down to
+``FINAL_SMOOTHING``, where the objective is within 5e-8 of the hinge optimum
+and the weights within sqrt(mu / lambda).
 """
 
 from __future__ import annotations
@@ -32,19 +34,24 @@ from pyspark.sql import functions as F
 
 from screenwise.session import ship_library
 
-SMOOTHING_LEVELS = [1.0, 0.2, 0.04, 8e-3, 1.6e-3, 3.2e-4, 6.4e-5, 1.28e-5, 2.56e-6, 5.12e-7, 1e-7]
+SMOOTHING_LEVELS = [1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7]
 FINAL_SMOOTHING = SMOOTHING_LEVELS[-1]
-STEP_LENGTHS = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125]
-NEWTON_PASSES_PER_LEVEL = 30
+STEP_LENGTHS = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125, 0.00390625]
+# Step lengths (the first ones of STEP_LENGTHS) at which each pass also
+# measures the gradient and curvature, so a shortened step needs no extra pass.
+MEASURED_STEPS = 3
+NEWTON_PASSES_PER_LEVEL = 40
 ARMIJO = 1e-4
-DECREMENT_TOLERANCE = 1e-14
+DECREMENT_TOLERANCE = 1e-13
 
 
 def _smoothed_hinge(z: np.ndarray, mu: float) -> np.ndarray:
     return np.where(z <= 0, 0.0, np.where(z < mu, z * z / (2 * mu), z - mu / 2))
 
 
-def _evaluate(weights: np.ndarray, directions: np.ndarray | None, mu: float, d: int):
+def _evaluate(weights: np.ndarray, directions: np.ndarray, mu: float, d: int):
+    steps = np.asarray(STEP_LENGTHS)
+
     def run(batches):
         acc: dict[int, list] = {}
         for pdf in batches:
@@ -55,55 +62,62 @@ def _evaluate(weights: np.ndarray, directions: np.ndarray | None, mu: float, d:
             for model, idx in pdf.groupby("model", sort=False).indices.items():
                 xm, sm = x[idx], s[idx]
                 margin = sm * (xm @ weights[model])
-                if directions is None:
-                    z = 1.0 - margin
-                    loss = float(_smoothed_hinge(z, mu).sum())
+                change = sm * (xm @ directions[model])
+                losses = _smoothed_hinge(1.0 - margin[None, :] - steps[:, None] * change[None, :], mu).sum(axis=1)
+                part = acc.setdefault(model, [0.0, np.zeros(len(steps)), np.zeros((MEASURED_STEPS, d)),
+                                              [[] for _ in range(MEASURED_STEPS)]])
+                part[0] += len(idx)
+                part[1] += losses
+                for k in range(MEASURED_STEPS):
+                    z = 1.0 - margin - steps[k] * change
                     slope = np.where(z <= 0, 0.0, np.where(z < mu, z / mu, 1.0))
-                    grad = -(xm.T @ (sm * slope))
-                    band = (z > 0) & (z < mu)
-                    xb = xm[band]
-                    curv = (xb.T @ xb) / mu
-                    part = [float(len(idx)), loss, grad, curv]
-                else:
-                    change = sm * (xm @ directions[model])
-                    losses = np.array([_smoothed_hinge(1.0 - margin - t * change, mu).sum() for t in STEP_LENGTHS])
-                    part = [float(len(idx)), 0.0, losses, np.zeros(0)]
-                if model in acc:
-                    old = acc[model]
-                    acc[model] = [old[0] + part[0], old[1] + part[1], old[2] + part[2], old[3] + part[3]]
-                else:
-                    acc[model] = part
-        if acc:
-            models = sorted(acc)
-            yield pd.DataFrame(
-                {
-                    "model": np.asarray(models, dtype=np.int32),
-                    "n": [acc[m][0] for m in models],
-                    "loss": [acc[m][1] for m in models],
-                    "vec": [np.asarray(acc[m][2], dtype=float) for m in models],
-                    "mat": [np.asarray(acc[m][3], dtype=float).reshape(-1) for m in models],
-                }
-            )
+                    part[2][k] += -(xm.T @ (sm * slope))
+                    part[3][k].append(xm[(z > 0) & (z < mu)])
+        if not acc:
+            return
+        models = sorted(acc)
+        out = {"model": [], "step": [], "n": [], "losses": [], "grad": [], "band": [], "curv": []}
+        for m in models:
+            for k in range(MEASURED_STEPS):
+                band = np.concatenate(acc[m][3][k])
+                small = len(band) < d
+                out["model"].append(m)
+                out["step"].append(k)
+                out["n"].append(acc[m][0] if k == 0 else 0.0)
+                out["losses"].append(acc[m][1] if k == 0 else np.zeros(0))
+                out["grad"].append(acc[m][2][k])
+                out["band"].append(band.reshape(-1) if small else np.zeros(0))
+                out["curv"].append(np.zeros(0) if small else (band.T @ band).reshape(-1))
+        out["model"] = np.asarray(out["model"], dtype=np.int32)
+        out["step"] = np.asarray(out["step"], dtype=np.int32)
+        yield pd.DataFrame(out)
 
     return run
 
 
 def _pass(rows: DataFrame, weights, directions, mu, d, models):
-    schema = "model int, n double, loss double, vec array<double>, mat array<double>"
+    schema = ("model int, step int, n double, losses array<double>, grad array<double>, band array<double>, "
+              "curv array<double>")
     ship_library(rows.sparkSession)
     parts = rows.mapInPandas(_evaluate(weights, directions, mu, d), schema).toPandas()
     count = np.zeros(models)
-    loss = np.zeros(models)
-    width = d if directions is None else len(STEP_LENGTHS)
-    vec = np.zeros((models, width))
-    mat = np.zeros((models, d, d)) if directions is None else None
-    for model, n, lo, v, m in parts.itertuples(index=False):
-        count[model] += n
-        loss[model] += lo
-        vec[model] += np.asarray(v)
-        if mat is not None:
-            mat[model] += np.asarray(m).reshape(d, d)
-    return count, loss, vec, mat
+    losses = np.zeros((models, len(STEP_LENGTHS)))
+    grad = np.zeros((models, MEASURED_STEPS, d))
+    curv = np.zeros((models, MEASURED_STEPS, d, d))
+    for rec in parts.to_dict("records"):
+        m, k = rec["model"], rec["step"]
+        count[m] += rec["n"]
+        if k == 0:
+            losses[m] += np.asarray(rec["losses"])
+        grad[m, k] += np.asarray(rec["grad"])
+        band = np.asarray(rec["band"], dtype=float)
+        if band.size:
+            band = band.reshape(-1, d)
+            curv[m, k] += band.T @ band
+        mat = np.asarray(rec["curv"], dtype=float)
+        if mat.size:
+            curv[m, k] += mat.reshape(d, d)
+    return count, losses, grad, curv / mu
 
 
 def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[int, np.ndarray]:
@@ -118,45 +132,59 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
     lam = np.zeros(models)
     for m, v in lambdas.items():
         lam[m] = v
+    fitted = np.zeros(models, dtype=bool)
+    fitted[list(lambdas)] = True
     w = np.zeros((models, d))
-    active = np.zeros(models, dtype=bool)
-    active[list(lambdas)] = True
     for mu in SMOOTHING_LEVELS:
-        level_active = active.copy()
+        active = fitted.copy()
+        direction = np.zeros((models, d))
+        # State at the current weights: known only after a pass with a zero direction.
+        known = np.zeros(models, dtype=bool)
+        objective = np.zeros(models)
+        decrement = np.zeros(models)
         for _ in range(NEWTON_PASSES_PER_LEVEL):
-            if not level_active.any():
+            if not active.any():
                 break
-            count, loss, grad_sum, curv_sum = _pass(rows, w, None, mu, d, models)
+            count, losses, grad_sum, curv = _pass(rows, w, direction, mu, d, models)
             safe = np.where(count > 0, count, 1.0)
-            objective = 0.5 * lam * (w * w).sum(axis=1) + loss / safe
-            grad = lam[:, None] * w + grad_sum / safe[:, None]
-            direction = np.zeros_like(w)
-            decrement = np.zeros(models)
-            for m in np.nonzero(level_active)[0]:
-                hess = lam[m] * np.eye(d) + curv_sum[m] / safe[m]
-                direction[m] = -np.linalg.solve(hess, grad[m])
-                decrement[m] = -grad[m] @ direction[m]
-            level_active &= decrement > DECREMENT_TOLERANCE * np.maximum(1.0, np.abs(objective))
-            if not level_active.any():
-                break
-            direction[~level_active] = 0.0
-            _, _, trial_losses, _ = _pass(rows, w, direction, mu, d, models)
-            for m in np.nonzero(level_active)[0]:
-                chosen = None
-                for j, t in enumerate(STEP_LENGTHS):
-                    wt = w[m] + t * direction[m]
-                    value = 0.5 * lam[m] * wt @ wt + trial_losses[m, j] / safe[m]
-                    if value <= objective[m] - ARMIJO * t * decrement[m]:
-                        chosen = t
-                        break
-                if chosen is None:
-                    level_active[m] = False
+            for m in np.nonzero(active)[0]:
+                if known[m]:
+                    chosen = None
+                    for j, t in enumerate(STEP_LENGTHS):
+                        wt = w[m] + t * direction[m]
+                        value = 0.5 * lam[m] * wt @ wt + losses[m, j] / safe[m]
+                        if value <= objective[m] - ARMIJO * t * decrement[m]:
+                            chosen = (j, t, value)
+                            break
+                    if chosen is None:
+                        active[m] = False
+                        direction[m] = 0.0
+                        continue
+                    j, t, value = chosen
+                    w[m] = w[m] + t * direction[m]
+                    objective[m] = value
+                    if j >= MEASURED_STEPS:
+                        # The pass measured gradients at the longest steps only.
+                        known[m] = False
+                        direction[m] = 0.0
+                        continue
+                else:
+                    j = 0
+                    objective[m] = 0.5 * lam[m] * w[m] @ w[m] + losses[m, 0] / safe[m]
+                    known[m] = True
+                grad = lam[m] * w[m] + grad_sum[m, j] / safe[m]
+                hess = lam[m] * np.eye(d) + curv[m, j] / safe[m]
+                step = -np.linalg.solve(hess, grad)
+                decrement[m] = -grad @ step
+                if decrement[m] <= DECREMENT_TOLERANCE * max(1.0, abs(objective[m])):
+                    active[m] = False
+                    direction[m] = 0.0
                 else:
-                    w[m] = w[m] + chosen * direction[m]
+                    direction[m] = step
     return {m: w[m] for m in lambdas}
 
 
 def hinge_objective(x: np.ndarray, label: np.ndarray, w: np.ndarray, lam: float) -> float:
-    """The exact SVM objective of weights ``w`` on in-memory rows (for checks)."""
+    """The exact SVM objective of weights ``w`` on in-memory rows."""
     s = 2.0 * label - 1.0
     return float(0.5 * lam * w @ w + np.maximum(0.0, 1.0 - s * (x @ w)).mean())
