@@ -28,7 +28,9 @@ def restrict_to_selected(facts: DataFrame, selected: DataFrame, key: str = "feat
     return facts.join(F.broadcast(selected.select(key)), key, "left_semi")
 
 
-def build_feature_vectors(facts: DataFrame, selected: DataFrame, k: int, covariates: list[str] | None = None) -> DataFrame:
+def build_feature_vectors(
+    facts: DataFrame, selected: DataFrame, k: int, covariates: list[str] | None = None, key: str = "sample_file"
+) -> DataFrame:
     """One labelled vector per file that has a fact for every selected feature.
 
     Gene values are gathered per file; the group holds at most k values,
@@ -38,12 +40,12 @@ def build_feature_vectors(facts: DataFrame, selected: DataFrame, k: int, covaria
     """
     covariates = VECTOR_COVARIATES if covariates is None else covariates
     kept = restrict_to_selected(facts, selected)
-    grouped = kept.groupBy("sample_file", "label", *covariates).agg(
+    grouped = kept.groupBy(key, "label", *covariates).agg(
         F.array_sort(F.collect_list(F.struct("feature_id", "value"))).alias("genes")
     )
     leading = [F.array(*[F.col(c) for c in covariates])] if covariates else []
     features = F.concat(*leading, F.transform("genes", lambda g: g["value"])) if leading else F.transform("genes", lambda g: g["value"])
-    return grouped.filter(F.size("genes") == k).select("sample_file", features.alias("features"), "label")
+    return grouped.filter(F.size("genes") == k).select(key, features.alias("features"), "label")
 
 
 def incomplete_samples(facts: DataFrame, selected: DataFrame, k: int) -> DataFrame:

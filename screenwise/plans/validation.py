@@ -34,7 +34,8 @@ def run_folds(vectors: DataFrame, runs: list[int], folds: int = FOLDS) -> DataFr
     return features.kfold_split(indexed, folds).drop("row_index", "n")
 
 
-def _pooled_and_per_fold(predictions: DataFrame) -> DataFrame:
+def pooled_and_per_fold_auc(predictions: DataFrame) -> DataFrame:
+    """AUC of every fold's scores and of all folds pooled (fold null)."""
     per_fold = evaluation.roc_auc(predictions, ["fold"])
     pooled = evaluation.roc_auc(predictions.withColumn("_all", F.lit(1)), ["_all"]).select(
         F.lit(None).cast("int").alias("fold"), "n", "positives", "auc"
@@ -185,10 +186,10 @@ def fold_selected_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fold_selected_cross_validation_mlr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated regression AUC with genes reselected inside each training fold."""
     preds = Validation(Study(spark, tables_dir)).fold_selected_predictions("mlr")
-    return _pooled_and_per_fold(preds)
+    return pooled_and_per_fold_auc(preds)
 
 
 def fold_selected_cross_validation_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated SVM AUC with genes reselected inside each training fold."""
     preds = Validation(Study(spark, tables_dir)).fold_selected_predictions("svm")
-    return _pooled_and_per_fold(preds)
+    return pooled_and_per_fold_auc(preds)
