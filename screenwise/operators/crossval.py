@@ -16,6 +16,7 @@ rows with the same broadcast model table.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,12 @@ from screenwise.operators.svm import fit_linear_svms
 from screenwise.session import written
 
 
+# Training rows of one SVM per task when a model's rows are split over tasks.
+# Rows are grouped by model so that each SVM pass returns curvature sums for
+# the few models of a task, not for every model from every task.
+SVM_ROWS_PER_TASK = 200_000
+
+
 @dataclass
 class FoldModel:
     group: tuple
@@ -77,7 +84,8 @@ def fit_fold_svms(rows: DataFrame, groups: list[str], d: int, settings: dict[tup
     list of regularizations instead; ``keep`` limits the (group..., fold) keys.
     """
     spark = rows.sparkSession
-    scalers = {k: s for k, (s, _) in fold_scalers(rows, groups, d).items()}
+    fitted = fold_scalers(rows, groups, d)
+    scalers = {k: s for k, (s, _) in fitted.items()}
     entries = []
     for key, scaler in scalers.items():
         if keep is not None and not keep(key):
@@ -93,11 +101,19 @@ def fit_fold_svms(rows: DataFrame, groups: list[str], d: int, settings: dict[tup
     ]
     schema = ", ".join(["model int", *fields, "_model_fold int", "_mean array<double>", "_scale array<double>"])
     table = F.broadcast(spark.createDataFrame(table_rows, schema))
-    paired = join_null_safe(rows.select(*groups, "fold", "features", "label"), table, groups)
-    training = paired.filter(F.col("fold") != F.col("_model_fold")).select(
-        "model",
-        F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_scale", lambda x, s: x / s).alias("features"),
-        "label",
+    paired = join_null_safe(rows.select(*groups, "fold", "sample_file", "features", "label"), table, groups)
+    largest = max(fitted[key][1].n for key, _, _ in entries)
+    salts = max(1, math.ceil(largest / SVM_ROWS_PER_TASK))
+    training = (
+        paired.filter(F.col("fold") != F.col("_model_fold"))
+        .select(
+            "model",
+            F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_scale", lambda x, s: x / s).alias("features"),
+            "label",
+            F.pmod(F.xxhash64("sample_file"), F.lit(salts)).alias("_salt"),
+        )
+        .repartition(min(len(entries) * salts, 2 * spark.sparkContext.defaultParallelism), "model", "_salt")
+        .drop("_salt")
     )
     weights = fit_linear_svms(written(training, "svm-folds"), {i: e[1] for i, e in enumerate(entries)}, d)
     out = []

@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 # Two-sided 95% quantile of the standard normal distribution.
 Z_95 = 1.959963984540054
 
-# Value buckets per group for running sums; the binned AUC's error is at
-# most about half the largest share of one bucket, about 1 / (2 * buckets).
-SCORE_BUCKETS = 1024
+# Value buckets per group.  Exact statistics need buckets only to bound the
+# rows one window task sorts (about rows / SCORE_BUCKETS per group); the
+# binned AUC's error is at most about half the largest share of one bucket,
+# about 1 / (2 * BINNED_BUCKETS) for balanced classes.
+SCORE_BUCKETS = 64
+BINNED_BUCKETS = 1024
 QUANTILE_ACCURACY = 100000
 
 
@@ -73,10 +76,11 @@ def bucketed_counts(
     rows and is broadcast.
     """
     cuts = _bucket_cuts(rows, groups, score, buckets)
-    tagged = join_null_safe(counts, F.broadcast(cuts), groups).withColumn(
-        "_bucket",
-        F.aggregate("_cuts", F.lit(0), lambda acc, c: acc + F.when(c < F.col(score), 1).otherwise(0)),
-    ).drop("_cuts")
+    # The number of cuts below the score is the score's first position in the
+    # sorted cuts-plus-score array, minus one; both steps are native array
+    # expressions, so this costs no per-cut lambda call.
+    placed = F.array_position(F.sort_array(F.concat("_cuts", F.array(F.col(score)))), F.col(score)) - 1
+    tagged = join_null_safe(counts, F.broadcast(cuts), groups).withColumn("_bucket", placed.cast("int")).drop("_cuts")
     per_bucket = tagged.groupBy(*groups, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     order = Window.partitionBy(*groups).orderBy("_bucket")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -139,7 +143,7 @@ def auc_from_ranks(ranks: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
-def binned_roc_auc(df: DataFrame, groups: list[str], score: str = "score", label: str = "label", buckets: int = SCORE_BUCKETS) -> DataFrame:
+def binned_roc_auc(df: DataFrame, groups: list[str], score: str = "score", label: str = "label", buckets: int = BINNED_BUCKETS) -> DataFrame:
     """Approximate pooled AUC from value buckets: pairs in different buckets
     are ranked exactly, pairs sharing a bucket count one half.  No sort of
     individual scores is needed."""

@@ -18,6 +18,11 @@ then takes damped Newton steps for all models together; when one of the
 measured steps is accepted, the same pass already holds the next gradient,
 so a Newton iteration usually costs one pass.
 
+After each smoothing level, the margin band names the candidate support
+vectors of the exact (unsmoothed) problem; solving the small system they
+define and checking the optimality conditions in one more pass finishes a
+model exactly, usually after the second or third level.
+
 The hinge is smoothed quadratically over a margin band of width mu
 (Huber-style), which changes the objective by at most mu / 2.  mu shrinks
 tenfold per level, each level starting from the previous solution, down to
@@ -41,6 +46,8 @@ STEP_LENGTHS = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125, 0.0
 # measures the gradient and curvature, so a shortened step needs no extra pass.
 MEASURED_STEPS = 3
 NEWTON_PASSES_PER_LEVEL = 40
+# Newton passes between attempts to finish a model exactly within a level.
+FINISH_EVERY = 3
 ARMIJO = 1e-4
 DECREMENT_TOLERANCE = 1e-13
 
@@ -120,6 +127,167 @@ def _pass(rows: DataFrame, weights, directions, mu, d, models):
     return count, losses, grad, curv / mu
 
 
+def _partition(weights: np.ndarray, mu: float, d: int):
+    """Per model at the given weights: the sum of s x over rows with
+    z = 1 - s w.x >= mu (hinge active), and the rows with |z| < mu (candidate
+    margin support vectors) when there are at most BAND_LIMIT * d of them."""
+
+    def run(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), d)
+            s = 2.0 * pdf["label"].to_numpy(dtype=float) - 1.0
+            for model, idx in pdf.groupby("model", sort=False).indices.items():
+                xm, sm = x[idx], s[idx]
+                z = 1.0 - sm * (xm @ weights[model])
+                part = acc.setdefault(model, [0.0, np.zeros(d), []])
+                part[0] += len(idx)
+                active = z >= mu
+                part[1] += xm[active].T @ sm[active]
+                band = np.abs(z) < mu
+                part[2].append(sm[band][:, None] * xm[band])
+        if not acc:
+            return
+        models = sorted(acc)
+        bands = [np.concatenate(acc[m][2]) for m in models]
+        yield pd.DataFrame(
+            {
+                "model": np.asarray(models, dtype=np.int32),
+                "n": [acc[m][0] for m in models],
+                "active_sum": [acc[m][1] for m in models],
+                "band": [b.reshape(-1) if len(b) <= BAND_LIMIT * d else np.zeros(0) for b in bands],
+                "band_rows": [len(b) for b in bands],
+            }
+        )
+
+    return run
+
+
+def _verify(weights: np.ndarray, candidates: np.ndarray, mu: float, d: int, tolerance: float):
+    """Per model: rows whose side of the margin differs between the smoothed
+    solution and the candidate (KKT violations), and the candidate's hinge sum."""
+
+    def run(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), d)
+            s = 2.0 * pdf["label"].to_numpy(dtype=float) - 1.0
+            for model, idx in pdf.groupby("model", sort=False).indices.items():
+                xm, sm = x[idx], s[idx]
+                z = 1.0 - sm * (xm @ weights[model])
+                zc = 1.0 - sm * (xm @ candidates[model])
+                bad = ((z >= mu) & (zc < -tolerance)) | ((z <= -mu) & (zc > tolerance))
+                part = acc.setdefault(model, [0, 0.0])
+                part[0] += int(bad.sum())
+                part[1] += float(np.maximum(zc, 0.0).sum())
+        if acc:
+            models = sorted(acc)
+            yield pd.DataFrame(
+                {
+                    "model": np.asarray(models, dtype=np.int32),
+                    "violations": [acc[m][0] for m in models],
+                    "hinge": [acc[m][1] for m in models],
+                }
+            )
+
+    return run
+
+
+KKT_TOLERANCE = 1e-9
+# Candidate band rows per model, as a multiple of the width d, and rounds of
+# partition refinement on the driver.
+BAND_LIMIT = 4
+REFINE_ROUNDS = 25
+
+
+def _solve_partition(band_rows: np.ndarray, active_sum: np.ndarray, scale: float) -> np.ndarray | None:
+    """Weights of the hinge optimum for a partition of the rows, or None.
+
+    ``band_rows`` (rows s x) start on the margin, every other row stays where
+    the pass put it.  Band rows whose multiplier leaves [0, 1] are moved off
+    the margin (below 0 to the inactive side, above 1 to the active side),
+    and moved rows that end on the wrong side return to the margin, for at
+    most ``REFINE_ROUNDS`` rounds.
+    """
+    k = len(band_rows)
+    side = np.zeros(k, dtype=int)  # 0 margin, 1 active, -1 inactive
+    for _ in range(REFINE_ROUNDS):
+        on_margin = side == 0
+        margin = band_rows[on_margin]
+        g = active_sum + band_rows[side == 1].sum(axis=0)
+        if len(margin):
+            gram = margin @ margin.T
+            gram[np.diag_indices_from(gram)] += 1e-12 * max(1.0, float(np.trace(gram)) / len(margin))
+            alpha = np.linalg.solve(gram, scale - margin @ g)
+            w = (g + margin.T @ alpha) / scale
+        else:
+            alpha = np.zeros(0)
+            w = g / scale
+        z = 1.0 - band_rows @ w
+        wrong = ((side == 1) & (z < -KKT_TOLERANCE)) | ((side == -1) & (z > KKT_TOLERANCE))
+        low = alpha < -1e-9
+        high = alpha > 1.0 + 1e-9
+        if not (low.any() or high.any() or wrong.any()):
+            return w
+        positions = np.flatnonzero(on_margin)
+        side[positions[low]] = -1
+        side[positions[high]] = 1
+        side[wrong] = 0
+    return None
+
+
+def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models: np.ndarray, mu: float, d: int):
+    """Try to finish open models exactly; returns the models that finished.
+
+    With A the rows past the band and E the band rows at the current
+    weights, the hinge optimum (if the partition is right) is
+    w = (sum_A s x + sum_E alpha_i s_i x_i) / (lambda n) with every E row
+    exactly on the margin, a linear system in alpha_E; the driver refines
+    the partition of the band rows it holds.  A candidate is accepted only
+    when every alpha lies in [0, 1] and one more pass finds no other row on
+    the wrong side, which are the optimality conditions.
+    """
+    schema = "model int, n double, active_sum array<double>, band array<double>, band_rows long"
+    parts = rows.mapInPandas(_partition(w, mu, d), schema).toPandas()
+    count = np.zeros(len(w))
+    active_sum = np.zeros_like(w)
+    band: dict[int, list] = {}
+    too_wide = set()
+    for rec in parts.to_dict("records"):
+        m = rec["model"]
+        count[m] += rec["n"]
+        active_sum[m] += np.asarray(rec["active_sum"])
+        if rec["band_rows"] > BAND_LIMIT * d:
+            too_wide.add(m)
+        elif rec["band_rows"]:
+            band.setdefault(m, []).append(np.asarray(rec["band"]).reshape(-1, d))
+    candidates = w.copy()
+    tried = np.zeros(len(w), dtype=bool)
+    for m in np.nonzero(open_models)[0]:
+        if m in too_wide or count[m] == 0:
+            continue
+        rows_m = np.concatenate(band[m]) if m in band else np.zeros((0, d))
+        if len(rows_m) > BAND_LIMIT * d:
+            continue
+        found = _solve_partition(rows_m, active_sum[m], lam[m] * count[m])
+        if found is not None:
+            candidates[m] = found
+            tried[m] = True
+    if not tried.any():
+        return np.zeros(len(w), dtype=bool)
+    checked = rows.mapInPandas(_verify(w, candidates, mu, d, KKT_TOLERANCE), "model int, violations long, hinge double").toPandas()
+    violations = np.zeros(len(w))
+    for rec in checked.to_dict("records"):
+        violations[rec["model"]] += rec["violations"]
+    finished = tried & (violations == 0)
+    w[finished] = candidates[finished]
+    return finished
+
+
 def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[int, np.ndarray]:
     """Weights of every model id in ``lambdas``.
 
@@ -132,19 +300,29 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
     lam = np.zeros(models)
     for m, v in lambdas.items():
         lam[m] = v
+    # Models still being fitted.
     fitted = np.zeros(models, dtype=bool)
     fitted[list(lambdas)] = True
     w = np.zeros((models, d))
     for mu in SMOOTHING_LEVELS:
+        if not fitted.any():
+            break
         active = fitted.copy()
         direction = np.zeros((models, d))
         # State at the current weights: known only after a pass with a zero direction.
         known = np.zeros(models, dtype=bool)
         objective = np.zeros(models)
         decrement = np.zeros(models)
-        for _ in range(NEWTON_PASSES_PER_LEVEL):
+        for attempt in range(NEWTON_PASSES_PER_LEVEL):
             if not active.any():
                 break
+            if attempt and attempt % FINISH_EVERY == 0:
+                done = _exact_finish(rows, w, lam, fitted & active, mu, d)
+                fitted &= ~done
+                active &= ~done
+                direction[done] = 0.0
+                if not active.any():
+                    break
             count, losses, grad_sum, curv = _pass(rows, w, direction, mu, d, models)
             safe = np.where(count > 0, count, 1.0)
             for m in np.nonzero(active)[0]:
@@ -181,6 +359,7 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
                     direction[m] = 0.0
                 else:
                     direction[m] = step
+        fitted &= ~_exact_finish(rows, w, lam, fitted, mu, d)
     return {m: w[m] for m in lambdas}
 
 
