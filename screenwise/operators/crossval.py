@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from screenwise.operators import linear
 from screenwise.operators.evaluation import join_null_safe
 from screenwise.operators.svm import fit_linear_svms
-from screenwise.session import written
+from screenwise.session import kept
 
 
 # Training rows of one SVM per task when a model's rows are split over tasks.
@@ -115,7 +115,7 @@ def fit_fold_svms(rows: DataFrame, groups: list[str], d: int, settings: dict[tup
         .repartition(min(len(entries) * salts, 2 * spark.sparkContext.defaultParallelism), "model", "_salt")
         .drop("_salt")
     )
-    weights = fit_linear_svms(written(training, "svm-folds"), {i: e[1] for i, e in enumerate(entries)}, d)
+    weights = fit_linear_svms(kept(training), {i: e[1] for i, e in enumerate(entries)}, d)
     out = []
     for i, (key, lam, scaler) in enumerate(entries):
         out.append(FoldModel(key[:-1], key[-1], linear.LinearModel(scaler, weights[i], 0.0), lam))

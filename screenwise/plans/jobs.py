@@ -54,7 +54,7 @@ def expression_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table, one row per file and gene, written to the work folder."""
-    return Study(spark, tables_dir, materialize=True).facts
+    return written(Study(spark, tables_dir, materialize=False).facts, "facts")
 
 
 def duplicate_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 100 genes most correlated with the label, kept in the work folder."""
+    """The 100 genes most correlated with the label (persisted for the vector and network steps)."""
     return Study(spark, tables_dir).selected
 
 
@@ -191,9 +191,9 @@ def mlr_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_and_return(predictions: DataFrame, name: str) -> DataFrame:
-    kept = written(predictions, name)
-    text.write_predictions(kept, f"{work_root(kept.sparkSession)}/predictions/{name}")
-    return kept
+    stored = written(predictions, name)
+    text.write_predictions(stored, f"{work_root(stored.sparkSession)}/predictions/{name}")
+    return stored
 
 
 def holdout_mlr_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

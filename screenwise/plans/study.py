@@ -3,9 +3,9 @@
 ``Study`` wires the operators together over the three study tables:
 clinical records -> coded covariates -> linked files -> fact table ->
 label correlations -> selected genes -> feature vectors -> splits -> models.
-Every step is lazy; the steps that several later jobs read (the fact table,
-the selected genes and the feature vectors) are written once to the shared
-work folder, which cuts their lineage and survives lost executors.
+Every step is lazy; the steps that several later steps read (the fact
+table, the selected genes and the feature vectors) are persisted once, so
+they are computed once per job; lost blocks are recomputed from lineage.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import clinical as clin
 from screenwise.operators import cohort, features, linear, screening
-from screenwise.session import written
+from screenwise.session import kept
 from screenwise.sources import tables
 
 DEFAULT_K = 100
@@ -35,8 +35,8 @@ class Study:
         self.k = k
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return written(df, name) if self.materialize else df
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return kept(df) if self.materialize else df
 
     # ------------------------------------------------------------ inputs
 
@@ -68,7 +68,7 @@ class Study:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self._keep(cohort.build_fact_table(self.measurements, self.links), "facts")
+        return self._keep(cohort.build_fact_table(self.measurements, self.links))
 
     # ------------------------------------------------------------ screening
 
@@ -78,7 +78,7 @@ class Study:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return self._keep(screening.top_k_features(self.correlations, self.k), "selected")
+        return self._keep(screening.top_k_features(self.correlations, self.k))
 
     @cached_property
     def selected_ids(self) -> list[int]:
@@ -88,7 +88,7 @@ class Study:
     @cached_property
     def vectors(self) -> DataFrame:
         built = features.build_feature_vectors(self.facts, self.selected, len(self.selected_ids))
-        return self._keep(built, "vectors")
+        return self._keep(built)
 
     @property
     def width(self) -> int:
@@ -101,7 +101,7 @@ class Study:
 
     @cached_property
     def holdout(self) -> DataFrame:
-        return features.holdout_split(self.indexed(""), HOLDOUT_FRACTION)
+        return self._keep(features.holdout_split(self.indexed(""), HOLDOUT_FRACTION))
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -164,7 +164,7 @@ class Study:
         from screenwise.operators.svm import fit_linear_svms
 
         rows = self.standardized.filter(F.col("split") == "train").select(F.lit(0).alias("model"), "features", "label")
-        weights = fit_linear_svms(self._keep(rows, "svm-train"), {0: 1.0}, self.width)[0]
+        weights = fit_linear_svms(self._keep(rows), {0: 1.0}, self.width)[0]
         return linear.LinearModel(self.scaler, weights, 0.0)
 
     def predictions(self, model: linear.LinearModel) -> DataFrame:

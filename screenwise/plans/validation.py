@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import crossval, evaluation, features, screening
 from screenwise.plans.study import FOLDS, Study
-from screenwise.session import work_root, written
+from screenwise.session import kept, work_root, written
 from screenwise.sources import text
 
 MLR_RUNS = 8
@@ -51,7 +51,7 @@ class Validation:
         self.spark = study.spark
 
     def run_rows(self, runs: list[int]) -> DataFrame:
-        return written(run_folds(self.study.vectors, runs), "run-folds")
+        return kept(run_folds(self.study.vectors, runs))
 
     def mlr_predictions(self, runs: int = MLR_RUNS) -> DataFrame:
         rows = self.run_rows(list(range(1, runs + 1)))
@@ -96,13 +96,13 @@ class Validation:
         """Per held-out fold g, vectors of that fold's genes for files that have
         all of them, with each file's own fold.  The gene table has at most
         folds x k rows and is broadcast."""
-        genes = written(self.fold_selected_genes(), "fold-genes")
+        genes = kept(self.fold_selected_genes())
         sizes = {int(r["fold"]): int(r["k"]) for r in genes.groupBy("fold").agg(F.count(F.lit(1)).alias("k")).collect()}
         width = max(sizes.values()) if sizes else 0
         chosen = F.broadcast(genes.select(F.col("fold").alias("gene_fold"), "feature_id"))
         need = F.broadcast(self.spark.createDataFrame(list(sizes.items()), "gene_fold int, _k int"))
-        kept = self.study.facts.join(chosen, "feature_id").join(need, "gene_fold")
-        grouped = kept.groupBy("gene_fold", "_k", "sample_file", "label", *features.VECTOR_COVARIATES).agg(
+        gene_facts = self.study.facts.join(chosen, "feature_id").join(need, "gene_fold")
+        grouped = gene_facts.groupBy("gene_fold", "_k", "sample_file", "label", *features.VECTOR_COVARIATES).agg(
             F.array_sort(F.collect_list(F.struct("feature_id", "value"))).alias("genes")
         )
         vectors = grouped.filter(F.size("genes") == F.col("_k")).select(
@@ -114,7 +114,7 @@ class Validation:
             "label",
         )
         rows = vectors.join(self.fact_folds, "sample_file")
-        return written(rows, "fold-selected-rows"), len(features.VECTOR_COVARIATES) + width
+        return kept(rows), len(features.VECTOR_COVARIATES) + width
 
     def fold_selected_predictions(self, model: str = "mlr") -> DataFrame:
         rows, d = self.fold_selected_rows()
@@ -131,9 +131,9 @@ class Validation:
 
 
 def _written_with_files(predictions: DataFrame, name: str, groups: list[str]) -> DataFrame:
-    kept = written(predictions, name)
-    text.write_fold_predictions(kept, f"{work_root(kept.sparkSession)}/predictions/{name}", groups)
-    return kept
+    stored = written(predictions, name)
+    text.write_fold_predictions(stored, f"{work_root(stored.sparkSession)}/predictions/{name}", groups)
+    return stored
 
 
 def cross_validated_predictions_mlr(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import shutil
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on: AQE re-plans joins and partition counts from
@@ -86,6 +87,16 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """Persist ``df`` in memory and on local disk for reuse within a job.
+
+    Lost blocks are recomputed from the lineage, so a lost executor costs
+    time, not correctness; use ``written`` where the result is a deliverable
+    or the lineage is long.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 
