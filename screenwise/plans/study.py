@@ -29,12 +29,21 @@ FOLDS = 5
 class Study:
     """Lazily built tables of one study, read from ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, materialize: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, k: int = DEFAULT_K, materialize: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
         self.k = k
         self.materialize = materialize
 
+    @classmethod
+    def from_frames(
+        cls, records: DataFrame, sample_files: DataFrame, expression_rows: DataFrame, k: int = DEFAULT_K
+    ) -> "Study":
+        """A study over already loaded inputs (for example the delimited-text scans)."""
+        study = cls(records.sparkSession, None, k)
+        study.__dict__.update(records=records, sample_files=sample_files, expression_rows=expression_rows)
+        return study
+
     def _keep(self, df: DataFrame) -> DataFrame:
         return kept(df) if self.materialize else df
 

@@ -17,10 +17,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on: AQE re-plans joins and partition counts from
-# runtime sizes, ANSI mode makes bad casts fail loudly (parsing goes through
-# explicit patterns and try_cast), and UTC keeps timestamps stable.
+# runtime sizes, and UTC keeps timestamps stable.  Joins are broadcast only
+# when AQE has measured a side's actual size below its threshold: the static
+# planner's estimate comes from compressed file sizes and can be far below
+# the real size.  Tables bounded by a parameter (the k selected genes, model
+# tables) carry explicit broadcast hints.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
