@@ -208,6 +208,25 @@ def network_counts(networks: DataFrame, names: tuple[str, ...] = ("positive", "n
     )
 
 
+def network_degree(networks: DataFrame) -> DataFrame:
+    """Per network and node: number of edges and the sum of absolute edge
+    weights, zero for nodes without edges.  Edges are counted at both ends."""
+    nodes = networks.filter(F.col("element") == "node").select("network", F.col("node1").alias("feature_id"))
+    edges = networks.filter(F.col("element") == "edge")
+    ends = edges.select("network", F.col("node1").alias("feature_id"), "weight").unionByName(
+        edges.select("network", F.col("node2").alias("feature_id"), "weight")
+    )
+    per_node = ends.groupBy("network", "feature_id").agg(
+        F.count(F.lit(1)).alias("degree"), F.sum(F.abs("weight")).alias("strength")
+    )
+    return nodes.join(per_node, ["network", "feature_id"], "left").select(
+        "network",
+        F.col("feature_id").cast("int"),
+        F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
+        F.coalesce("strength", F.lit(0.0)).alias("strength"),
+    )
+
+
 def write_gdf(networks: DataFrame, path: str) -> None:
     """Write one GDF graph per network under ``path/network=<name>/``, replacing
     earlier output.  Lines are ordered by section (node header, nodes, edge

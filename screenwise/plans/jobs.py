@@ -269,6 +269,11 @@ def export_gene_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks
 
 
+def network_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges and summed absolute edge weight of every node of both networks."""
+    return network.network_degree(_networks(Study(spark, tables_dir)))
+
+
 def network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node and edge counts of the positive and negative networks."""
     return network.network_counts(_networks(Study(spark, tables_dir)))

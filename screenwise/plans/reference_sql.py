@@ -335,3 +335,13 @@ SELECT model, regularization, count(auc) AS n, avg(auc) AS mean,
        CASE WHEN count(auc) >= 2 THEN avg(auc) - 1.959963984540054 * stddev_samp(auc) / sqrt(count(auc)) END AS lo,
        CASE WHEN count(auc) >= 2 THEN avg(auc) + 1.959963984540054 * stddev_samp(auc) / sqrt(count(auc)) END AS hi
 FROM runs GROUP BY model, regularization"""
+
+NETWORK_DEGREE = f"""WITH {_PAIRS},
+ends AS (
+  SELECT network, node1 AS feature_id, weight FROM networks WHERE element = 'edge'
+  UNION ALL SELECT network, node2, weight FROM networks WHERE element = 'edge'
+)
+SELECT n.network, n.node1 AS feature_id, count(e.weight) AS degree, coalesce(sum(abs(e.weight)), 0.0) AS strength
+FROM networks n LEFT JOIN ends e ON e.network = n.network AND e.feature_id = n.node1
+WHERE n.element = 'node'
+GROUP BY n.network, n.node1"""

@@ -53,9 +53,9 @@ class Validation:
     def run_rows(self, runs: list[int]) -> DataFrame:
         return kept(run_folds(self.study.vectors, runs))
 
-    def mlr_predictions(self, runs: int = MLR_RUNS) -> DataFrame:
+    def mlr_predictions(self, runs: int = MLR_RUNS, converged: bool = False) -> DataFrame:
         rows = self.run_rows(list(range(1, runs + 1)))
-        models = crossval.fit_fold_regressions(rows, ["run"], self.study.width)
+        models = crossval.fit_fold_regressions(rows, ["run"], self.study.width, converged=converged)
         scored = crossval.score_fold_models(rows, models, ["run"])
         return scored.select(F.col("run").cast("int"), "sample_file", F.col("fold").cast("int"), "label", "score")
 
@@ -148,6 +148,13 @@ def cross_validate_mlr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.roc_auc(preds, ["run"])
 
 
+def cross_validate_mlr_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled cross-validated AUC per run of the exact least-squares fit, to
+    compare with the fifty-step regression of cross_validate_mlr."""
+    preds = Validation(Study(spark, tables_dir)).mlr_predictions(converged=True)
+    return evaluation.roc_auc(preds, ["run"])
+
+
 def cross_validated_roc_curve_mlr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC curve of the pooled cross-validated regression scores per run."""
     preds = Validation(Study(spark, tables_dir)).mlr_predictions()

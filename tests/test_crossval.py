@@ -54,3 +54,20 @@ def test_run_folds_and_fifty_step_predictions(spark, vectors):
             for s in test:
                 want = w[0] + ((x[index[s]] - mean) / sd) @ w[1:]
                 assert scored[(run, s)] == pytest.approx(want, abs=1e-9)
+
+
+def test_converged_fit_is_least_squares(spark, vectors):
+    df, names, x, y = vectors
+    rows = run_folds(df, [1])
+    models = crossval.fit_fold_regressions(rows, ["run"], x.shape[1], converged=True)
+    scored = {r["sample_file"]: r["score"] for r in crossval.score_fold_models(rows, models, ["run"]).collect()}
+    index = {name: i for i, name in enumerate(names)}
+    fold_of = _folds(names, 1)
+    for held in range(1, 6):
+        train = np.array([index[s] for s in names if fold_of[s] != held])
+        mean, sd = x[train].mean(axis=0), x[train].std(axis=0)
+        xt = np.hstack([np.ones((len(train), 1)), (x[train] - mean) / sd])
+        w = np.linalg.lstsq(xt, y[train], rcond=None)[0]
+        for s in names:
+            if fold_of[s] == held:
+                assert scored[s] == pytest.approx(w[0] + ((x[index[s]] - mean) / sd) @ w[1:], abs=1e-8)
