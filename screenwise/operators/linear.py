@@ -5,7 +5,7 @@ model-sized numbers reach the driver.  One pass computes, per group (a
 training set, or a fold of a cross-validation run), the count, the sums of
 x, x x^T, x y, y and y^2 and the per-slot minimum and maximum.  Each map task
 computes these with NumPy over its Arrow batches and returns one row of
-partial sums per group; the driver adds at most a bounded number of them.
+partial sums per group; Spark adds those rows, one per group reaches the driver.
 
 Standardization is affine, so the Gram matrix of standardized training rows
 follows exactly from the raw sums of the same rows; a training set made of
@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.functions.arrays import reduce_partials
 from screenwise.session import ship_library
 
 MLR_STEPS = 50
@@ -76,11 +77,6 @@ def slot_means(df: DataFrame, features: str = "features") -> np.ndarray:
     return rows["mean"].to_numpy(dtype=float)
 
 
-# Partitions of the moment pass; each returns one row of partial sums per
-# group, so this bounds what the driver receives to this many rows per group.
-MAX_MOMENT_TASKS = 64
-
-
 def _partial_moments(keys: list[str], features: str, label: str, shift: np.ndarray):
     d = len(shift)
 
@@ -137,9 +133,8 @@ def moment_sums(
     """Moments of ``features`` and ``label`` per key group.
 
     Each map task folds its Arrow batches into one set of partial sums per
-    group (a combiner), and the driver adds the partial sums of at most
-    ``MAX_MOMENT_TASKS`` tasks per group, as a tree aggregate's last level
-    would.
+    group (a combiner); Spark adds the partial rows in two levels, and the
+    driver receives one row of model-sized sums per group.
     """
     if shift is None:
         shift = slot_means(df, features)
@@ -149,10 +144,12 @@ def moment_sums(
     sums = ["n double", "sy double", "syy double", "sx array<double>", "sxy array<double>", "mn array<double>",
             "mx array<double>", "sxx array<double>"]
     ship_library(df.sparkSession)
-    source = df.select(*keys, features, label)
-    if source.rdd.getNumPartitions() > MAX_MOMENT_TASKS:
-        source = source.coalesce(MAX_MOMENT_TASKS)
-    pdf = source.mapInPandas(_partial_moments(keys, features, label, shift), ", ".join(key_fields + sums)).toPandas()
+    partials = df.select(*keys, features, label).mapInPandas(
+        _partial_moments(keys, features, label, shift), ", ".join(key_fields + sums)
+    )
+    pdf = reduce_partials(
+        partials, keys, sums=["n", "sy", "syy"], array_sums=["sx", "sxy", "sxx"], array_mins=["mn"], array_maxs=["mx"]
+    ).toPandas()
     out: dict[tuple, Moments] = {}
     for values in pdf.to_dict("records"):
         key = tuple(_native(values[k]) for k in keys)

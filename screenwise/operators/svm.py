@@ -11,9 +11,10 @@ The rows of all models (every fold of every cross-validation run and
 setting) live in one DataFrame with a model id.  Every Spark pass visits the
 rows once and returns, per model, the losses at a few step lengths along the
 current Newton direction, and the gradient and curvature of a smoothed hinge
-at the longest of those steps.  Map tasks compute these with NumPy on their Arrow batches;
-only sums of model size come back (the curvature as a d x d matrix, or as the
-few rows inside the smoothing band when there are fewer than d).  The driver
+at the longest of those steps.  Map tasks compute these with NumPy on their
+Arrow batches and Spark adds them per model, so only sums of model size come
+back (the curvature as a d x d matrix, or as the few rows inside the
+smoothing band when there are fewer than d).  The driver
 then takes damped Newton steps for all models together; when one of the
 measured steps is accepted, the same pass already holds the next gradient,
 so a Newton iteration usually costs one pass.
@@ -37,6 +38,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.functions.arrays import reduce_partials
 from screenwise.session import ship_library
 
 SMOOTHING_LEVELS = [1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7]
@@ -102,11 +104,15 @@ def _evaluate(weights: np.ndarray, directions: np.ndarray, mu: float, d: int):
     return run
 
 
-def _pass(rows: DataFrame, weights, directions, mu, d, models):
+def _pass(rows: DataFrame, weights, directions, mu, d, models, tasks=None):
     schema = ("model int, step int, n double, losses array<double>, grad array<double>, band array<double>, "
               "curv array<double>")
     ship_library(rows.sparkSession)
-    parts = rows.mapInPandas(_evaluate(weights, directions, mu, d), schema).toPandas()
+    partials = rows.mapInPandas(_evaluate(weights, directions, mu, d), schema)
+    parts = reduce_partials(
+        partials, ["model", "step"], sums=["n"], array_sums=["losses", "grad", "curv"], concats=["band"],
+        two_level=False, tasks=tasks,
+    ).toPandas()
     count = np.zeros(models)
     losses = np.zeros((models, len(STEP_LENGTHS)))
     grad = np.zeros((models, MEASURED_STEPS, d))
@@ -114,16 +120,15 @@ def _pass(rows: DataFrame, weights, directions, mu, d, models):
     for rec in parts.to_dict("records"):
         m, k = rec["model"], rec["step"]
         count[m] += rec["n"]
-        if k == 0:
+        if k == 0 and rec["losses"] is not None and len(rec["losses"]):
             losses[m] += np.asarray(rec["losses"])
         grad[m, k] += np.asarray(rec["grad"])
-        band = np.asarray(rec["band"], dtype=float)
+        band = np.asarray(rec["band"], dtype=float) if rec["band"] is not None else np.zeros(0)
         if band.size:
             band = band.reshape(-1, d)
             curv[m, k] += band.T @ band
-        mat = np.asarray(rec["curv"], dtype=float)
-        if mat.size:
-            curv[m, k] += mat.reshape(d, d)
+        if rec["curv"] is not None and len(rec["curv"]):
+            curv[m, k] += np.asarray(rec["curv"], dtype=float).reshape(d, d)
     return count, losses, grad, curv / mu
 
 
@@ -240,7 +245,7 @@ def _solve_partition(band_rows: np.ndarray, active_sum: np.ndarray, scale: float
     return None
 
 
-def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models: np.ndarray, mu: float, d: int):
+def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models: np.ndarray, mu: float, d: int, tasks=None):
     """Try to finish open models exactly; returns the models that finished.
 
     With A the rows past the band and E the band rows at the current
@@ -252,7 +257,10 @@ def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models:
     the wrong side, which are the optimality conditions.
     """
     schema = "model int, n double, active_sum array<double>, band array<double>, band_rows long"
-    parts = rows.mapInPandas(_partition(w, mu, d), schema).toPandas()
+    parts = reduce_partials(
+        rows.mapInPandas(_partition(w, mu, d), schema), ["model"], sums=["n", "band_rows"],
+        array_sums=["active_sum"], concats=["band"], two_level=False, tasks=tasks,
+    ).toPandas()
     count = np.zeros(len(w))
     active_sum = np.zeros_like(w)
     band: dict[int, list] = {}
@@ -260,11 +268,13 @@ def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models:
     for rec in parts.to_dict("records"):
         m = rec["model"]
         count[m] += rec["n"]
-        active_sum[m] += np.asarray(rec["active_sum"])
-        if rec["band_rows"] > BAND_LIMIT * d:
+        if rec["active_sum"] is not None and len(rec["active_sum"]):
+            active_sum[m] += np.asarray(rec["active_sum"])
+        rows_in_band = np.asarray(rec["band"], dtype=float).reshape(-1, d)
+        if rec["band_rows"] > BAND_LIMIT * d or len(rows_in_band) != rec["band_rows"]:
             too_wide.add(m)
         elif rec["band_rows"]:
-            band.setdefault(m, []).append(np.asarray(rec["band"]).reshape(-1, d))
+            band.setdefault(m, []).append(rows_in_band)
     candidates = w.copy()
     tried = np.zeros(len(w), dtype=bool)
     for m in np.nonzero(open_models)[0]:
@@ -279,7 +289,10 @@ def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models:
             tried[m] = True
     if not tried.any():
         return np.zeros(len(w), dtype=bool)
-    checked = rows.mapInPandas(_verify(w, candidates, mu, d, KKT_TOLERANCE), "model int, violations long, hinge double").toPandas()
+    checked = reduce_partials(
+        rows.mapInPandas(_verify(w, candidates, mu, d, KKT_TOLERANCE), "model int, violations long, hinge double"),
+        ["model"], sums=["violations", "hinge"], two_level=False, tasks=tasks,
+    ).toPandas()
     violations = np.zeros(len(w))
     for rec in checked.to_dict("records"):
         violations[rec["model"]] += rec["violations"]
@@ -296,6 +309,7 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
     should pass a materialized table, since it is read a few dozen times.
     """
     rows = rows.select(F.col("model").cast("int"), "features", "label")
+    tasks = rows.rdd.getNumPartitions()
     models = max(lambdas) + 1 if lambdas else 0
     lam = np.zeros(models)
     for m, v in lambdas.items():
@@ -317,13 +331,13 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
             if not active.any():
                 break
             if attempt and attempt % FINISH_EVERY == 0:
-                done = _exact_finish(rows, w, lam, fitted & active, mu, d)
+                done = _exact_finish(rows, w, lam, fitted & active, mu, d, tasks)
                 fitted &= ~done
                 active &= ~done
                 direction[done] = 0.0
                 if not active.any():
                     break
-            count, losses, grad_sum, curv = _pass(rows, w, direction, mu, d, models)
+            count, losses, grad_sum, curv = _pass(rows, w, direction, mu, d, models, tasks)
             safe = np.where(count > 0, count, 1.0)
             for m in np.nonzero(active)[0]:
                 if known[m]:
@@ -359,7 +373,7 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
                     direction[m] = 0.0
                 else:
                     direction[m] = step
-        fitted &= ~_exact_finish(rows, w, lam, fitted, mu, d)
+        fitted &= ~_exact_finish(rows, w, lam, fitted, mu, d, tasks)
     return {m: w[m] for m in lambdas}
 
 
