@@ -345,3 +345,25 @@ SELECT n.network, n.node1 AS feature_id, count(e.weight) AS degree, coalesce(sum
 FROM networks n LEFT JOIN ends e ON e.network = n.network AND e.feature_id = n.node1
 WHERE n.element = 'node'
 GROUP BY n.network, n.node1"""
+
+FOLD_SELECTED_SCREENING = f"""WITH {_FACTS},
+files AS (SELECT DISTINCT sample_file FROM facts),
+numbered AS (
+  SELECT sample_file, row_number() OVER (ORDER BY md5('' || sample_file), sample_file) AS row_index, count(*) OVER () AS n
+  FROM files
+),
+file_folds AS (
+  SELECT sample_file, 1 + CAST((n * 1) // 5 < row_index AS INTEGER) + CAST((n * 2) // 5 < row_index AS INTEGER)
+         + CAST((n * 3) // 5 < row_index AS INTEGER) + CAST((n * 4) // 5 < row_index AS INTEGER) AS fold
+  FROM numbered
+),
+held AS (SELECT unnest([1, 2, 3, 4, 5]) AS fold),
+fold_correlation AS (
+  SELECT h.fold, f.feature_id,
+         greatest(-1.0, least(1.0, covar_pop(f.value, f.label) / (stddev_pop(f.value) * stddev_pop(f.label)))) AS r
+  FROM held h JOIN file_folds ff ON ff.fold <> h.fold JOIN facts f ON f.sample_file = ff.sample_file
+  GROUP BY h.fold, f.feature_id
+  HAVING min(f.value) < max(f.value) AND min(f.label) < max(f.label)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY fold ORDER BY abs(r) DESC, feature_id) AS rk FROM fold_correlation)
+SELECT CAST(fold AS INTEGER) AS fold, feature_id, r FROM ranked WHERE rk <= 100"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from screenwise.plans import jobs
+from screenwise.plans import jobs, validation
 from screenwise.plans import reference_sql as sql
 from screenwise.streaming import streams
 from tests.compare import assert_same, duck
@@ -45,6 +45,7 @@ CASES = {
     "class_balance": (jobs.class_balance, sql.CLASS_BALANCE),
     "fold_class_balance": (jobs.fold_class_balance, sql.FOLD_CLASS_BALANCE),
     "run_auc_summary": (jobs.run_auc_summary, sql.RUN_AUC_SUMMARY),
+    "fold_selected_screening": (validation.fold_selected_screening, sql.FOLD_SELECTED_SCREENING),
     "stream_prediction_auc": (streams.stream_prediction_auc, sql.EVALUATE_PREDICTION_FILES),
     "stream_fact_table": (streams.stream_fact_table, sql.BUILD_FACT_TABLE),
     "stream_label_correlation": (streams.stream_label_correlation, sql.LABEL_CORRELATION),
