@@ -15,8 +15,6 @@ bucket, so ties are exact.  The binned AUC stops at the bucket level.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,8 +70,8 @@ def bucketed_counts(
     The bucket of a score is the number of cut points below it, so buckets
     preserve score order and equal scores share one.  Cut points are
     approximate quantiles of the rows' scores, so apart from a single
-    repeated score no bucket holds more than about 1/buckets of the rows.  The per-bucket table has at most groups x buckets
-    rows and is broadcast.
+    repeated score no bucket holds more than about 1/buckets of the rows.
+    The per-bucket table has at most groups x buckets rows and is broadcast.
     """
     cuts = _bucket_cuts(rows, groups, score, buckets)
     # The number of cuts below the score is the score's first position in the
@@ -202,12 +200,3 @@ def mean_confidence_interval(df: DataFrame, groups: list[str], value: str = "auc
         (F.col("mean") - half).alias("lo"),
         (F.col("mean") + half).alias("hi"),
     )
-
-
-def normal_interval(values: list[float], z: float = Z_95) -> tuple[int, float, float, float, float]:
-    """The same summary for a short list of numbers (used to check published runs)."""
-    n = len(values)
-    mean = sum(values) / n
-    sd = math.sqrt(sum((v - mean) ** 2 for v in values) / (n - 1))
-    half = z * sd / math.sqrt(n)
-    return n, mean, sd, mean - half, mean + half

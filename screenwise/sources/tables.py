@@ -76,12 +76,3 @@ def read_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out prediction scores of cross-validation runs."""
     df = spark.read.parquet(table_path(tables_dir, "fold_scores"))
     return bind_by_position(df, FOLD_SCORE_FIELDS)
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
-
-
-def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of parameter rows (fractions, group names)."""
-    return spark.createDataFrame(rows, schema)
