@@ -151,7 +151,7 @@ class Study:
 
     @cached_property
     def train_system(self) -> tuple[np.ndarray, np.ndarray, float]:
-        moments = linear.moment_sums(self.train, [], width=self.width)
+        moments = linear.moment_sums(self.train, [], shift=self.scaler.mean, width=self.width)
         if not moments:
             d = self.width
             return np.zeros((d + 1, d + 1)), np.zeros(d + 1), 0.0
