@@ -12,6 +12,10 @@ from tests.test_models import _exact_svm
 
 @pytest.fixture(scope="module")
 def holdout(spark, small_dir):
+    return _holdout_arrays(spark, small_dir)
+
+
+def _holdout_arrays(spark, small_dir):
     vectors = {r["sample_file"]: (np.array(r["features"]), r["label"]) for r in jobs.build_feature_vectors(spark, small_dir).collect()}
     split = {r["sample_file"]: r["split"] for r in jobs.holdout_split(spark, small_dir).collect()}
     train = sorted(f for f, s in split.items() if s == "train")
@@ -58,6 +62,17 @@ def test_converged_predictions_are_least_squares(spark, small_dir, holdout):
         assert scores[f] == pytest.approx(w[0] + row @ w[1:], abs=1e-6)
 
 
+def test_converged_fit_is_minimum_norm_when_underdetermined(spark, odd_dir):
+    # The odd tables leave fewer training vectors than weights.
+    arrays = _holdout_arrays(spark, odd_dir)
+    xt = np.hstack([np.ones((len(arrays["y_train"]), 1)), arrays["train"]])
+    assert xt.shape[0] < xt.shape[1]
+    w = np.linalg.pinv(xt) @ arrays["y_train"]
+    scores = {r["sample_file"]: r["score"] for r in jobs.mlr_converged_predictions(spark, odd_dir).collect()}
+    for f, row in zip(arrays["test_files"], arrays["test"]):
+        assert scores[f] == pytest.approx(w[0] + row @ w[1:], abs=1e-8)
+
+
 def test_svm_weights_reach_the_optimum(spark, small_dir, holdout):
     x, y = holdout["train"], holdout["y_train"]
     got = {r["slot"]: r["weight"] for r in jobs.svm_weights(spark, small_dir).collect()}
