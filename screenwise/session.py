@@ -102,6 +102,17 @@ def kept(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'dir', 'file' or None for a path on any Hadoop-supported file system
+    (local, HDFS, object stores), as the cluster sees it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    return "dir" if fs.getFileStatus(hadoop_path).isDirectory() else "file"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 

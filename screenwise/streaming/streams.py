@@ -15,8 +15,9 @@ failure replaces its own output instead of adding to it:
   run from those counts after each batch;
 * the fact table keeps, per batch, the smallest value of each (file, gene)
   key seen in that batch.  Because the kept fact is a minimum, the table is
-  the minimum over all batch files (merge on read), and a replayed or late
-  row can only lower it;
+  the minimum over the batch files (merge on read), and a replayed or late
+  row can only lower it.  Every ``COMPACT_EVERY`` batches the files are
+  folded into a new base version, so reads do not grow with the stream's age;
 * gene correlations are recomputed after each batch for the genes that the
   batch touched, from the current facts; a gene whose r became undefined gets
   a null marker.  The current value of a gene is its row from the latest batch.
@@ -24,7 +25,6 @@ failure replaces its own output instead of adding to it:
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,10 +32,12 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import clinical as clin
 from screenwise.operators import cohort, evaluation, screening
-from screenwise.session import work_root
+from screenwise.session import path_kind, work_root
 from screenwise.sources import tables
 
 PREDICTION_GROUPS = ["model", "regularization", "run"]
+# Batches between compactions of the streamed fact table.
+COMPACT_EVERY = 16
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if os.path.isdir(path):
+    if path_kind(spark, path) == "dir":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
@@ -99,15 +101,52 @@ def _static_covariates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.file_covariates(links)
 
 
+def _latest_base(spark: SparkSession, output: str) -> int | None:
+    marker = f"{output}/base_latest"
+    if path_kind(spark, marker) is None:
+        return None
+    return int(spark.read.parquet(marker).collect()[0]["batch_id"])
+
+
+def current_values(spark: SparkSession, output: str) -> DataFrame:
+    """The smallest value per (file, gene) as of the last committed batch: the
+    latest compacted base and the batch files written after it."""
+    base_id = _latest_base(spark, output)
+    updates = spark.read.parquet(f"{output}/updates")
+    if base_id is None:
+        parts = updates.select("sample_file", "feature_id", "value")
+    else:
+        newer = updates.filter(F.col("batch_id") > base_id).select("sample_file", "feature_id", "value")
+        base = spark.read.parquet(_batch_path(output, "base", base_id)).select("sample_file", "feature_id", "value")
+        parts = base.unionByName(newer)
+    return parts.groupBy("sample_file", "feature_id").agg(F.min("value").alias("value"))
+
+
+def compact(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Fold the base and all batch files up to ``batch_id`` into a new base.
+
+    The new base is written before the pointer moves, so a failure in
+    between leaves the older base, which together with the batch files still
+    gives the same minima; a repeated compaction rewrites the same base.
+    """
+    values = current_values(spark, output)
+    values.write.mode("overwrite").parquet(_batch_path(output, "base", batch_id))
+    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{output}/base_latest")
+
+
 def current_facts(spark: SparkSession, output: str, covariates: DataFrame) -> DataFrame:
-    """The fact table as of the last committed batch: the smallest value per
-    (file, gene) over all batch files, with the file's covariates."""
-    values = spark.read.parquet(f"{output}/updates").groupBy("sample_file", "feature_id").agg(F.min("value").alias("value"))
+    """The fact table as of the last committed batch, with the file's covariates."""
+    values = current_values(spark, output)
     return values.join(covariates, "sample_file").select("sample_file", "feature_id", "value", *clin.COVARIATES)
 
 
 def fact_table_stream(
-    spark: SparkSession, tables_dir: str, output: str, max_files: int | None = None, with_correlations: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    output: str,
+    max_files: int | None = None,
+    with_correlations: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run (or resume) the streaming fact table job writing into ``output``.
 
@@ -130,6 +169,8 @@ def fact_table_stream(
             scores = facts.groupBy("feature_id").agg(screening.pearson(F.col("value"), F.col("label")).alias("r"))
             marked = touched.join(scores, "feature_id", "left")
             marked.write.mode("overwrite").parquet(_batch_path(output, "correlations", batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, output, batch_id)
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge), f"{output}/checkpoint")

@@ -41,9 +41,10 @@ def test_fact_table_and_correlations_resume(spark, odd_dir, tmp_path):
     parts = _split_table(odd_dir, work, "expression_counts", 6)
     output = streams.new_output(spark, "test-facts")
     _arrive(parts[:2], work, "expression_counts")
-    streams.fact_table_stream(spark, work, output, max_files=1, with_correlations=True)
+    streams.fact_table_stream(spark, work, output, max_files=1, with_correlations=True, compact_every=2)
     _arrive(parts[2:], work, "expression_counts")
-    streamed = streams.fact_table_stream(spark, work, output, max_files=1, with_correlations=True)
+    streamed = streams.fact_table_stream(spark, work, output, max_files=1, with_correlations=True, compact_every=2)
+    assert os.path.exists(os.path.join(output, "base_latest"))
 
     records = tables.read_clinical_records(spark, odd_dir)
     links = cohort.link_clinical_to_files(clinical.prepare_clinical(records), tables.read_sample_files(spark, odd_dir))
