@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.functions.arrays import reduce_partials
-from screenwise.session import ship_library
+from screenwise.session import collect_frame, ship_library
 
 MLR_STEPS = 50
 MLR_STEP_SIZE = 0.05
@@ -67,12 +67,11 @@ class Moments:
 
 def slot_means(df: DataFrame, features: str = "features") -> np.ndarray:
     """Mean of every vector slot over all rows (one aggregation)."""
-    rows = (
+    rows = collect_frame(
         df.select(F.posexplode(features).alias("slot", "x"))
         .groupBy("slot")
         .agg(F.avg("x").alias("mean"))
         .orderBy("slot")
-        .toPandas()
     )
     return rows["mean"].to_numpy(dtype=float)
 
@@ -147,9 +146,9 @@ def moment_sums(
     partials = df.select(*keys, features, label).mapInPandas(
         _partial_moments(keys, features, label, shift), ", ".join(key_fields + sums)
     )
-    pdf = reduce_partials(
+    pdf = collect_frame(reduce_partials(
         partials, keys, sums=["n", "sy", "syy"], array_sums=["sx", "sxy", "sxx"], array_mins=["mn"], array_maxs=["mx"]
-    ).toPandas()
+    ))
     out: dict[tuple, Moments] = {}
     for values in pdf.to_dict("records"):
         key = tuple(_native(values[k]) for k in keys)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenwise.session import ship_library
+from screenwise.session import collect_frame, ship_library
 
 from screenwise.operators.linear import moment_sums
 
@@ -131,7 +131,7 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
     spark = facts.sparkSession
     catalogue = facts.groupBy(feature).agg(F.avg(value).alias("_mean"))
     numbered = catalogue.withColumn("_idx", (F.row_number().over(Window.orderBy(feature)) - 1).cast("int"))
-    lookup = numbered.toPandas()
+    lookup = collect_frame(numbered)
     genes = len(lookup)
     if genes < 2:
         return spark.createDataFrame([], f"src int, dst int, n bigint, r double")

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.functions.arrays import reduce_partials
-from screenwise.session import ship_library
+from screenwise.session import collect_frame, ship_library
 
 SMOOTHING_LEVELS = [1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7]
 FINAL_SMOOTHING = SMOOTHING_LEVELS[-1]
@@ -109,10 +109,10 @@ def _pass(rows: DataFrame, weights, directions, mu, d, models, tasks=None):
               "curv array<double>")
     ship_library(rows.sparkSession)
     partials = rows.mapInPandas(_evaluate(weights, directions, mu, d), schema)
-    parts = reduce_partials(
+    parts = collect_frame(reduce_partials(
         partials, ["model", "step"], sums=["n"], array_sums=["losses", "grad", "curv"], concats=["band"],
         two_level=False, tasks=tasks,
-    ).toPandas()
+    ))
     count = np.zeros(models)
     losses = np.zeros((models, len(STEP_LENGTHS)))
     grad = np.zeros((models, MEASURED_STEPS, d))
@@ -257,10 +257,10 @@ def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models:
     the wrong side, which are the optimality conditions.
     """
     schema = "model int, n double, active_sum array<double>, band array<double>, band_rows long"
-    parts = reduce_partials(
+    parts = collect_frame(reduce_partials(
         rows.mapInPandas(_partition(w, mu, d), schema), ["model"], sums=["n", "band_rows"],
         array_sums=["active_sum"], concats=["band"], two_level=False, tasks=tasks,
-    ).toPandas()
+    ))
     count = np.zeros(len(w))
     active_sum = np.zeros_like(w)
     band: dict[int, list] = {}
@@ -289,10 +289,10 @@ def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models:
             tried[m] = True
     if not tried.any():
         return np.zeros(len(w), dtype=bool)
-    checked = reduce_partials(
+    checked = collect_frame(reduce_partials(
         rows.mapInPandas(_verify(w, candidates, mu, d, KKT_TOLERANCE), "model int, violations long, hinge double"),
         ["model"], sums=["violations", "hinge"], two_level=False, tasks=tasks,
-    ).toPandas()
+    ))
     violations = np.zeros(len(w))
     for rec in checked.to_dict("records"):
         violations[rec["model"]] += rec["violations"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from screenwise.operators import clinical as clin
 from screenwise.operators import cohort, features, linear, screening
 from screenwise.operators.svm import fit_linear_svms
-from screenwise.session import kept
+from screenwise.session import collect_frame, kept
 from screenwise.sources import tables
 
 DEFAULT_K = 100
@@ -133,7 +133,7 @@ class Study:
 
     @cached_property
     def scaler(self) -> linear.Scaler:
-        pdf = self.scaler_table.orderBy("slot").toPandas()
+        pdf = collect_frame(self.scaler_table.orderBy("slot"))
         d = self.width
         mean = np.zeros(d)
         sd = np.zeros(d)

@@ -102,6 +102,12 @@ def kept(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def collect_frame(df: DataFrame):
+    """A small, model-sized result as a pandas DataFrame, always through Arrow
+    (independent of the session's Arrow setting), with lists as arrays."""
+    return df.toArrow().to_pandas()
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """'dir', 'file' or None for a path on any Hadoop-supported file system
     (local, HDFS, object stores), as the cluster sees it."""
