@@ -12,6 +12,8 @@ rules.  Other columns of the input, whatever their names, are not read.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,28 +71,20 @@ def fit_likelihood_ratio(docs: DataFrame, trusted: DataFrame) -> list[float]:
     total = sum(r["n"] for r in counts)
     total_trusted = sum(r["n_trusted"] for r in counts)
     ratios = [0.0] * BUCKETS
-    from math import log
-
     for r in counts:
         expected = r["n"] * total_trusted / total
-        ratios[r["bucket"]] = log((r["n_trusted"] + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
+        ratios[r["bucket"]] = math.log((r["n_trusted"] + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
     return ratios
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words covered by windows that occur twice or more, from the hashes of all windows."""
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    return F.sort_array(
-        F.transform(
-            F.filter(
-                F.transform(placed, lambda p, k: F.struct(p["i"].alias("i"), (
-                    F.coalesce(F.get(placed, k - 1)["h"] == p["h"], F.lit(False))
-                    | F.coalesce(F.get(placed, k + 1)["h"] == p["h"], F.lit(False))).alias("again"))),
-                lambda p: p["again"],
-            ),
-            lambda p: p["i"],
-        )
+def _repeated_windows(placed: Column) -> Column:
+    """Places of the windows that occur twice or more, in order, from all
+    windows as (hash, place) in order of hash."""
+    same = F.filter(
+        F.transform(placed, lambda p, k: F.when((F.get(placed, k - 1)["h"] == p["h"]) | (F.get(placed, k + 1)["h"] == p["h"]), p["i"])),
+        lambda i: i.isNotNull(),
     )
+    return F.sort_array(same)
 
 
 def with_quality(docs: DataFrame, ratios: list[float], into: str = "quality") -> DataFrame:
@@ -118,12 +112,14 @@ def with_quality(docs: DataFrame, ratios: list[float], into: str = "quality") ->
         windows.alias("windows"),
         F.aggregate(_ngrams(words), F.lit(0.0), lambda total, b: total + F.get(table, b)).alias("ratio"),
     )
-    repeated = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeated_words(F.col("windows")))
+    # Each array that a lambda looks into is a column of its own, or every element would compute it again.
+    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     row = row.select(
         "row", "n_words", "word_chars", "n_symbols", "ratio",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(repeated, F.expr("array()").cast("array<int>")).alias("again"),
+        F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed).alias("placed"),
     )
+    row = row.withColumn("again", F.coalesce(_repeated_windows(F.col("placed")), F.expr("array()").cast("array<int>")))
     covered = F.aggregate(
         F.transform("again", lambda at, k: F.least(F.lit(WINDOW), F.coalesce(F.get("again", k + 1) - at, F.lit(WINDOW)))),
         F.lit(0), lambda total, n: total + n,
