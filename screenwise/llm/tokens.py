@@ -15,6 +15,7 @@ from itertools import chain
 import numpy as np
 
 _CACHE_LIMIT = 600_000  # words kept per process; beyond it the cache starts anew
+_LEARNED_TOGETHER = 200
 
 
 class Encoder:
@@ -22,10 +23,12 @@ class Encoder:
 
     ``path`` names a file of the tokenizers library whose pre-tokenizer cuts
     before a space, as byte-level and word-end vocabularies do.  Strings that
-    look like special tokens are encoded as ordinary text.
+    look like special tokens are encoded as ordinary text.  With ``places``, it
+    gives the character at which each token starts instead of its id.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, places: bool = False):
+        self._places = places
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -43,13 +46,22 @@ class Encoder:
         get = self._words.__getitem__
         out = []
         for text, own, head in zip(texts, words, heads, strict=True):
-            ids = [head, *map(get, own[1:])]
-            if None in ids or own[0][-1:].isspace():
-                ids = self._whole([text])
-            out.append(b"".join(ids))
+            found = [head, *map(get, own[1:])]
+            if None in found or own[0][-1:].isspace():
+                out += self._whole([text])
+            elif self._places:
+                spaces = np.cumsum([0, *map(len, own[:-1])]) + np.arange(-1, len(own) - 1)
+                spaces[0] = 0
+                counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+                out.append((np.frombuffer(b"".join(found), dtype="<u4") + np.repeat(spaces, counts)).astype("<u4").tobytes())
+            else:
+                out.append(b"".join(found))
         return out
 
     def _whole(self, texts: list[str]) -> list[bytes]:
+        if self._places:
+            encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+            return [np.array([a for a, _ in e.offsets], dtype="<u4").tobytes() for e in encoded]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
@@ -64,14 +76,16 @@ class Encoder:
                 self._words[word] = None
             else:
                 plain.append(word)
-        for at in range(0, len(plain), 200):
-            part = plain[at : at + 200]
+        for at in range(0, len(plain), _LEARNED_TOGETHER):
+            part = plain[at : at + _LEARNED_TOGETHER]
             encoded = self._tokenizer.encode(" " + "\n ".join(part) + "\n", add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4")
             token_starts = np.fromiter(chain.from_iterable(encoded.offsets), dtype=np.int64, count=2 * len(ids))[::2]
             ends = np.cumsum([len(word) + 2 for word in part]) - 1  # where the line feeds are
             stops = np.searchsorted(token_starts, ends)
             starts = np.searchsorted(token_starts, np.concatenate([[0], ends[:-1] + 1]))
+            if self._places:
+                ids = (token_starts - np.repeat(np.concatenate([[0], ends[:-1] + 1]), np.diff(starts, append=len(ids)))).astype("<u4")
             data = ids.tobytes()
             for word, a, b in zip(part, (4 * starts).tolist(), (4 * stops).tolist(), strict=True):
                 self._words[word] = data[a:b]
