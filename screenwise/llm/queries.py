@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenwise.llm import embedding_dedup, near_dedup, quality_rules, secret_scan, token_files
+from screenwise.llm import (
+    embedding_dedup,
+    html_extraction,
+    mixing,
+    near_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    token_counts,
+    token_files,
+)
 from screenwise.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -46,3 +57,29 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its cell, tokens, and whether the mix draws it."""
+    mixed = mixing.with_mix(_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text"))
+    return mixed.select("doc_id", "source", "lang", "mix.*")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The byte network's probability of good quality for every document."""
+    return quality_classifier.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing.pack(packing.cut_pieces(_table(spark, tables_dir, "documents"), tokenizer_path(WORD_TOKENIZER)))
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of the heading, tables and body of every document."""
+    return token_counts.count_by_section(_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
