@@ -28,8 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Documents that the quality rules keep."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     ratios = quality_rules.fit_likelihood_ratio(docs, quality_rules.trusted_sample(labels))
-    name = _free_name(docs, "quality")
-    return quality_rules.with_quality(docs, ratios, into=name).where(F.col(name)["kept"]).drop(name)
+    return quality_rules.good_documents(docs, ratios)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

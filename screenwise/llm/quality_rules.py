@@ -31,6 +31,8 @@ MIN_SCORE = -0.18
 #: The trusted model is fitted on at most this many labelled documents, chosen by hash.
 TRUSTED_DOCUMENTS = 50_000
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
+
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
@@ -87,12 +89,8 @@ def _repeated_windows(placed: Column) -> Column:
     return F.sort_array(same)
 
 
-def with_quality(docs: DataFrame, ratios: list[float], into: str = "quality") -> DataFrame:
-    """``docs`` with a struct column ``into``: the measures, ``score`` and ``kept``.
-
-    An existing column of that name is replaced.
-    """
-    columns = [c for c in docs.columns if c != into]
+def _judged(docs: DataFrame, columns: list[str], ratios: list[float]) -> DataFrame:
+    """The given columns as struct ``row``, the measures, ``score`` and ``kept``."""
     text = F.coalesce("text", F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     row = docs.select(F.struct(*columns).alias("row"), text.alias("text"))
@@ -129,12 +127,18 @@ def with_quality(docs: DataFrame, ratios: list[float], into: str = "quality") ->
     row = row.withColumn("base_failed", failed)
     score = F.col("ratio") / F.greatest(2 * F.col("n_words") - 1, F.lit(1))
     row = row.withColumn("score", score)
-    kept = ~F.col("base_failed") & (F.col("score") >= MIN_SCORE)
-    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return row.select(*[F.col("row")[c].alias(c) for c in columns], F.struct(*measures, "score", kept.alias("kept")).alias(into))
+    return row.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))
+
+
+def good_documents(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    # A filter would be pushed below the columns that the verdict needs and compute them anew for each use.
+    kept = _judged(docs, docs.columns, ratios).select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return kept.select("row.*")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, the measures, ``score`` and ``kept``."""
     ratios = fit_likelihood_ratio(docs, trusted_sample(labels))
-    return with_quality(docs.select("doc_id", "text"), ratios).select("doc_id", "quality.*")
+    judged = _judged(docs, ["doc_id"], ratios)
+    return judged.select("row.doc_id", *MEASURES)
