@@ -78,7 +78,7 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
         for d, (code, _) in codes.items():
             now = np.bincount(code, weights=weight, minlength=len(wanted[d]))
             worst = max(worst, float(np.abs(now - wanted[d]).max(initial=0)))
-            weight = weight * np.divide(wanted[d], now, out=np.zeros_like(now), where=now > 0)[code]
+            weight = weight * np.divide(wanted[d], now, out=np.zeros(len(now)), where=now > 0)[code]
         if worst < TOLERANCE:
             break
     return weight
@@ -87,7 +87,7 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
 def probabilities(cells: pd.DataFrame, weight: np.ndarray, keep_share: float = KEEP_SHARE) -> np.ndarray:
     """Probability of each cell's documents, so that ``keep_share`` of all tokens is expected."""
     tokens = cells["n_tokens"].to_numpy(float)
-    ratio = np.divide(weight * tokens.sum(), tokens, out=np.zeros_like(weight), where=tokens > 0)
+    ratio = np.divide(weight * tokens.sum(), tokens, out=np.zeros(len(weight)), where=tokens > 0)
     low, high = 0.0, 1.0 / max(ratio[ratio > 0].min(initial=1.0), 1e-12)
     for _ in range(100):
         scale = (low + high) / 2

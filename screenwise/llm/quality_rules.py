@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
 
@@ -37,8 +36,12 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _ngrams(words: Column) -> Column:
@@ -64,7 +67,7 @@ def fit_likelihood_ratio(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
     counts = (
-        marked.select(_word_hashes(F.col("text")).alias("words"), F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"))
+        marked.select(_hashes(_words(F.col("text"))).alias("words"), F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"))
         .select("is_trusted", F.explode(_ngrams(F.col("words"))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.sum("is_trusted").alias("n_trusted"))
@@ -94,7 +97,8 @@ def _judged(docs: DataFrame, columns: list[str], ratios: list[float]) -> DataFra
     text = F.coalesce("text", F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     row = docs.select(F.struct(*columns).alias("row"), text.alias("text"))
-    row = row.select("row", "text", _word_hashes(F.col("text")).alias("words"))
+    row = row.select("row", "text", _words(F.col("text")).alias("plain"))
+    row = row.select("row", "text", F.length(F.array_join("plain", "")).cast("long").alias("word_chars"), _hashes(F.col("plain")).alias("words"))
     words = F.col("words")
     windows = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))),
@@ -104,7 +108,7 @@ def _judged(docs: DataFrame, columns: list[str], ratios: list[float]) -> DataFra
     row = row.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
-        (F.length("text") - F.regexp_count("text", F.lit(SPACE))).cast("long").alias("word_chars"),
+        "word_chars",
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         lines.alias("lines"),
         windows.alias("windows"),

@@ -2,8 +2,9 @@
 
 The ids of all documents, each with an end id, form one stream in ascending
 ``doc_id`` order, cut into sequences of equal length.  A file holds one range of
-documents.  Its record batches have two columns of fixed-size lists: ``ids`` and
-``mask`` (0 padding, 1 token, 2 last token of a document).  All batches but the
+documents.  Its record batches have three columns of fixed-size lists: ``ids``
+(16 bits each, which vocabularies of up to 65,536 tokens fit), ``mask`` (false for
+padding) and ``last`` (true for the last token of a document).  All batches but the
 last have the same number of sequences and so the same size in bytes, which
 lets a reader map a file into memory and reach any sequence without copying.
 
@@ -29,11 +30,10 @@ from screenwise.session import ship_library, work_root, written
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 64
 END_ID = 0
-PADDING, TOKEN, LAST = 0, 1, 2
 
 
 def file_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("ids", pa.list_(pa.uint16(), length)), ("mask", pa.list_(pa.bool_(), length)), ("last", pa.list_(pa.bool_(), length))])
 
 
 class SequenceWriter:
@@ -43,30 +43,32 @@ class SequenceWriter:
         self.length, self.schema = length, file_schema(length)
         self._stream = pa.ipc.new_stream(sink, self.schema)
         self._room = length * BATCH_SEQUENCES
-        self._ids, self._mask, self._waiting = [], [], 0
+        self._parts: list[tuple[np.ndarray, ...]] = []
+        self._waiting = 0
 
     def append(self, ids: np.ndarray) -> None:
-        mask = np.full(len(ids), TOKEN, dtype=np.uint8)
-        mask[-1] = LAST
-        self._ids.append(ids)
-        self._mask.append(mask)
-        self._waiting += len(ids)
+        if ids.max() >= 2**16:
+            raise ValueError("token ids need 16 bits at most")
+        last = np.zeros(len(ids), dtype=bool)
+        last[-1] = True
+        self._add(ids.astype(np.uint16), np.ones(len(ids), dtype=bool), last)
         if self._waiting >= self._room:
             self._flush(self._waiting // self._room * self._room)
 
+    def _add(self, *part: np.ndarray) -> None:
+        self._parts.append(part)
+        self._waiting += len(part[0])
+
     def _flush(self, size: int) -> None:
-        ids, mask = np.concatenate(self._ids), np.concatenate(self._mask)
+        columns = [np.concatenate(c) for c in zip(*self._parts, strict=True)]
         for at in range(0, size, self._room):
-            part = [pa.array(x[at : min(at + self._room, size)]) for x in (ids, mask)]
-            lists = [pa.FixedSizeListArray.from_arrays(x, self.length) for x in part]
+            lists = [pa.FixedSizeListArray.from_arrays(pa.array(c[at : min(at + self._room, size)]), self.length) for c in columns]
             self._stream.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
-        self._ids, self._mask, self._waiting = [ids[size:]], [mask[size:]], len(ids) - size
+        self._parts, self._waiting = [tuple(c[size:] for c in columns)], len(columns[0]) - size
 
     def close(self) -> None:
         if short := -self._waiting % self.length:
-            self._ids.append(np.zeros(short, np.uint32))
-            self._mask.append(np.full(short, PADDING, np.uint8))
-            self._waiting += short
+            self._add(np.zeros(short, np.uint16), np.zeros(short, dtype=bool), np.zeros(short, dtype=bool))
         if self._waiting:
             self._flush(self._waiting)
         self._stream.close()
@@ -87,13 +89,13 @@ class SequenceFile:
     def open(cls, path: str) -> SequenceFile:
         return cls(pa.memory_map(path).read_buffer())
 
-    def sequence(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, k: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of sequence ``k``, as views of the file."""
         batch, row = divmod(k, BATCH_SEQUENCES)
         message = pa.ipc.read_message(pa.BufferReader(self._buffer.slice(self._start + batch * self._step)))
         part = pa.ipc.read_record_batch(message, self._schema)
         length = part.schema.field("ids").type.list_size
-        return tuple(c.flatten().to_numpy()[row * length : (row + 1) * length] for c in part.columns)
+        return part.column(0).values.slice(row * length, length), part.column(1).values.slice(row * length, length)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -149,10 +151,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 store, place = fs.FileSystem.from_uri(path)
                 with store.open_input_stream(place) as source, pa.ipc.open_stream(source) as stream:
                     for part in stream:
-                        ids, mask = (c.flatten().to_numpy() for c in part.columns)
-                        ids = ids[mask != PADDING]
+                        ids, mask, last = (c.values.to_numpy(zero_copy_only=False) for c in part.columns)
+                        ids = ids[mask].astype("<u4")
                         at = 0
-                        for stop in (np.flatnonzero(mask == LAST) + 1).tolist():
+                        for stop in (np.flatnonzero(last) + 1).tolist():
                             sums.append(zlib.crc32(ids[at:stop], crc))
                             sizes.append(size + stop - at)
                             at, crc, size = stop, 0, 0
