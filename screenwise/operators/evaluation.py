@@ -27,7 +27,7 @@ Z_95 = 1.959963984540054
 # about 1 / (2 * BINNED_BUCKETS) for balanced classes.
 SCORE_BUCKETS = 64
 BINNED_BUCKETS = 1024
-QUANTILE_ACCURACY = 100000
+ACCURACY_PER_BUCKET = 10  # rank error of a cut point: a tenth of a bucket
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -57,7 +57,7 @@ def score_counts(df: DataFrame, groups: list[str], score: str = "score", label:
 def _bucket_cuts(rows: DataFrame, groups: list[str], score: str, buckets: int) -> DataFrame:
     fractions = [j / buckets for j in range(1, buckets)]
     return rows.filter(F.col(score).isNotNull()).groupBy(*groups).agg(
-        F.percentile_approx(score, F.array(*[F.lit(f) for f in fractions]), QUANTILE_ACCURACY).alias("_cuts")
+        F.percentile_approx(score, F.array(*[F.lit(f) for f in fractions]), ACCURACY_PER_BUCKET * buckets).alias("_cuts")
     )
 
 
@@ -67,17 +67,19 @@ def bucketed_counts(
     """Distinct-score counts tagged with a value bucket and the class totals
     below that bucket and in the whole group.
 
-    The bucket of a score is the number of cut points below it, so buckets
-    preserve score order and equal scores share one.  Cut points are
-    approximate quantiles of the rows' scores, so apart from a single
-    repeated score no bucket holds more than about 1/buckets of the rows.
-    The per-bucket table has at most groups x buckets rows and is broadcast.
+    The bucket of a score follows from the number of cut points below it, so
+    buckets preserve score order and equal scores share one.  A score that is
+    itself a cut point has a bucket of its own, as it may be repeated very
+    often.  Cut points are approximate quantiles of the rows' scores, so no
+    other bucket holds more than about 1/buckets of the rows.  The per-bucket
+    table has at most 2 x groups x buckets rows and is broadcast.
     """
     cuts = _bucket_cuts(rows, groups, score, buckets)
     # The number of cuts below the score is the score's first position in the
     # sorted cuts-plus-score array, minus one; both steps are native array
     # expressions, so this costs no per-cut lambda call.
     placed = F.array_position(F.sort_array(F.concat("_cuts", F.array(F.col(score)))), F.col(score)) - 1
+    placed = 2 * placed + F.array_contains("_cuts", F.col(score)).cast("int")
     tagged = join_null_safe(counts, F.broadcast(cuts), groups).withColumn("_bucket", placed.cast("int")).drop("_cuts")
     per_bucket = tagged.groupBy(*groups, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     order = Window.partitionBy(*groups).orderBy("_bucket")
@@ -137,7 +139,7 @@ def auc_from_ranks(ranks: DataFrame, groups: list[str]) -> DataFrame:
         *groups,
         (F.col("P") + F.col("N")).cast("bigint").alias("n"),
         F.col("P").cast("bigint").alias("positives"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_wins") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_wins") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
     )
 
 
@@ -155,7 +157,7 @@ def binned_roc_auc(df: DataFrame, groups: list[str], score: str = "score", label
         *groups,
         (F.col("P") + F.col("N")).cast("bigint").alias("n"),
         F.col("P").cast("bigint").alias("positives"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_wins") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_wins") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
     )
 
 

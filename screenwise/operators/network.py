@@ -230,8 +230,10 @@ def network_degree(networks: DataFrame) -> DataFrame:
 def write_gdf(networks: DataFrame, path: str) -> None:
     """Write one GDF graph per network under ``path/network=<name>/``, replacing
     earlier output.  Lines are ordered by section (node header, nodes, edge
-    header, edges) and node id; each network is one file."""
-    names = networks.select("network").distinct()
+    header, edges) and node id; each network is one file.  Both the positive and
+    the negative network get one, even without nodes."""
+    always = networks.sparkSession.sql("SELECT explode(array('positive', 'negative')) AS network")
+    names = networks.select("network").union(always).distinct()
     headers = names.select(
         "network", F.lit(0).alias("_section"), F.lit(None).cast("int").alias("_a"), F.lit(None).cast("int").alias("_b"),
         F.lit(GDF_NODE_HEADER).alias("value"),

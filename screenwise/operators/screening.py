@@ -19,14 +19,14 @@ RANK_DECIMALS = 12
 def pearson(x: Column, y: Column) -> Column:
     """Pearson r with population moments; null when either side is constant.
 
-    Spark's centred moment aggregates give an exact zero deviation for a
-    constant column, so undefined correlations are detected exactly rather
-    than through a tolerance.  The result is clamped to [-1, 1].
+    A side is constant when its minimum equals its maximum.  Its deviation does
+    not tell: merging partial aggregates can leave rounding noise in it.  The
+    result is clamped to [-1, 1].
     """
-    sd_x = F.stddev_pop(x)
-    sd_y = F.stddev_pop(y)
-    r = F.try_divide(F.covar_pop(x, y), sd_x * sd_y)
-    defined = (sd_x > 0) & (sd_y > 0)
+    both = x.isNotNull() & y.isNotNull()
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y)))
+    varies = [F.min(F.when(both, side)) < F.max(F.when(both, side)) for side in (x, y)]
+    defined = varies[0] & varies[1]
     return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 

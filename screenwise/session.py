@@ -13,7 +13,6 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on: AQE re-plans joins and partition counts from
@@ -93,13 +92,12 @@ def work_root(spark: SparkSession) -> str:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """Persist ``df`` in memory and on local disk for reuse within a job.
+    """``df`` as a table of its own in the work folder, for reuse within a job.
 
-    Lost blocks are recomputed from the lineage, so a lost executor costs
-    time, not correctness; use ``written`` where the result is a deliverable
-    or the lineage is long.
+    A cached plan would also serve later jobs that read the same paths, even
+    after the files there have changed; a new table cannot.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return written(df, "kept")
 
 
 def collect_frame(df: DataFrame):

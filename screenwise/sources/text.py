@@ -61,14 +61,14 @@ def scan_sample_map(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.col("c0").alias("sample_file"), F.col("c1").alias("sample_barcode"))
 
 
-def scan_expression_dir(spark: SparkSession, directory: str, suffix: str = "normalized_results") -> DataFrame:
+def scan_expression_dir(spark: SparkSession, directory: str, suffix: str = "genes.normalized_results") -> DataFrame:
     """All expression files of ``directory`` ending in ``suffix``, in one scan.
 
     Each file has one header line and (gene key, count) columns; rows carry
     the base name of their file.  Listing is done by the file source, not by
     a loop on the driver.
     """
-    raw = _read_tsv(spark, directory, 2, header=True, pathGlobFilter=f"*{suffix}", recursiveFileLookup="true")
+    raw = _read_tsv(spark, directory, 2, header=True, pathGlobFilter=f"*{suffix}")
     return raw.select(
         F.col("_metadata.file_name").alias("sample_file"),
         F.col("c0").alias("gene_key"),
@@ -77,6 +77,9 @@ def scan_expression_dir(spark: SparkSession, directory: str, suffix: str = "norm
     )
 
 
+GROUP_TYPES = {"run": "int", "fold": "int", "regularization": "double"}
+
+
 def write_predictions(predictions: DataFrame, path: str, label: str = "label", score: str = "score") -> None:
     """Headerless tab-separated (label, score) lines; replaces earlier output."""
     predictions.select(label, score).write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
@@ -98,11 +101,14 @@ def write_fold_predictions(predictions: DataFrame, path: str, groups: list[str],
 
 def scan_fold_predictions(spark: SparkSession, path: str, groups: list[str]) -> DataFrame:
     """Read prediction files written by ``write_fold_predictions``; every line
-    is a row (no header is assumed) and group values come from the folders."""
+    is a row (no header is assumed).  Group values come from the folders: run and
+    fold as integers, regularization as a number or null."""
     schema = T.StructType(
         [T.StructField("label", T.DoubleType()), T.StructField("score", T.DoubleType())]
     )
     df = spark.read.schema(schema).option("sep", "\t").option("header", "false").csv(path)
     for name in groups:
-        df = df.withColumn(name, F.regexp_extract(F.col("_metadata.file_path"), f"{name}=([^/]*)", 1))
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"{name}=([^/]*)", 1)
+        value = F.when(value != "__HIVE_DEFAULT_PARTITION__", value)
+        df = df.withColumn(name, value.cast(GROUP_TYPES.get(name, "string")))
     return df

@@ -70,3 +70,9 @@ def test_all_pairs_is_pairwise_complete(spark):
     got = {(r["src"], r["dst"]): (r["n"], r["r"]) for r in network.all_pairs_correlation(facts).collect()}
     assert got[(1, 3)][0] == 2 and got[(1, 3)][1] == pytest.approx(1.0)
     assert (1, 4) not in got and (3, 4) not in got
+
+
+def test_constant_sides_have_no_correlation(spark):
+    rows = [(1, 1.1, float(i % 3 == 0)) for i in range(1000)] + [(2, i / 7, 1.0) for i in range(1000)] + [(3, float(i), float(i % 2)) for i in range(1000)]
+    facts = spark.createDataFrame(rows, "feature_id int, value double, label double").repartition(13)
+    assert [r["feature_id"] for r in screening.label_correlation(facts).collect()] == [3]

@@ -111,3 +111,10 @@ def test_interval_reproduces_published_summary(spark):
         0.703975, 0.015476, 0.695219, 0.712731)
     single = evaluation.mean_confidence_interval(df.limit(1), ["g"]).collect()[0]
     assert single["sd"] is None and single["lo"] is None
+
+
+def test_binned_auc_with_few_positives_beside_a_repeated_score(spark):
+    rows = [("m", 0.5, 0.0)] * 3000 + [("m", 0.4999 - i / 1e6, 0.0) for i in range(1500)] + [("m", 0.49995, 1.0), ("m", 0.5, 1.0), ("m", 0.9, 1.0)]
+    scores = spark.createDataFrame(rows, "model string, score double, label double")
+    exact = evaluation.roc_auc(scores, ["model"]).first()["auc"]
+    assert evaluation.binned_roc_auc(scores, ["model"]).first()["auc"] == pytest.approx(exact, abs=0.002)
