@@ -2,23 +2,21 @@
 
 Map tasks that fold their rows into partial sums (moment matrices, SVM
 gradients and curvature) emit one row per task and group, with the sums in
-array columns.  ``reduce_partials`` adds those rows inside Spark when there
-are many tasks, so the driver receives a bounded number of rows per group
-however many tasks there were.  Each reducing group is bounded: with two
-levels, a first group holds the partial rows of about ``FAN_IN`` tasks and a
-second one at most ``FAN_IN`` rows.  The additions are NumPy sums over the
-group's Arrow batch.
+array columns.  ``reduce_partials`` adds those rows inside Spark, so the driver
+receives one row per group however many tasks there were.  It adds in two
+levels, each over about the square root of the number of tasks.  The additions
+are NumPy sums over the group's Arrow batch.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FAN_IN = 64
-
 
 def _stack(values) -> np.ndarray | None:
     arrays = [np.asarray(v, dtype=float) for v in values if v is not None and len(v) > 0]
@@ -50,32 +48,26 @@ def reduce_partials(
     array_mins: list[str] = (),
     array_maxs: list[str] = (),
     concats: list[str] = (),
-    two_level: bool = True,
     tasks: int | None = None,
 ) -> DataFrame:
-    """At most ``FAN_IN`` rows per key from per-task partial rows; callers add
-    the rows of a key.  Stages with up to ``FAN_IN`` tasks pass through as
-    they are, larger ones are reduced inside Spark to one row per key.
+    """One row per key from per-task partial rows.
 
     Scalars in ``sums`` are added; arrays in ``array_sums`` are added
     element-wise (empty arrays count as absent, a key with none gets null);
     ``array_mins`` and ``array_maxs`` take element-wise extremes; arrays in
-    ``concats`` are concatenated.  With ``two_level`` the rows of each key are
-    first combined in groups of about ``FAN_IN`` tasks.  ``tasks`` is the
-    task count of the producing stage when the caller already knows it.
+    ``concats`` are concatenated.  ``tasks`` is the task count of the producing
+    stage when the caller already knows it; each task has at most one row per
+    key, so the rows of a single task need no adding.
     """
     columns = [*keys, *sums, *array_sums, *array_mins, *array_maxs, *concats]
-    if (partials.rdd.getNumPartitions() if tasks is None else tasks) <= FAN_IN:
-        # At most FAN_IN partial rows per key: already bounded, and the caller
-        # adds rows of the same key.
-        return partials.select(*columns)
-    schema = partials.select(*columns).schema
-    combine = _combiner(list(keys), list(sums), list(array_sums), list(array_mins), list(array_maxs), list(concats), columns)
     rows = partials.select(*columns)
-    if two_level:
-        spread = rows.withColumn("_fan", F.pmod(F.spark_partition_id(), F.lit(FAN_IN)))
-        inner = _combiner([*keys, "_fan"], list(sums), list(array_sums), list(array_mins), list(array_maxs),
-                          list(concats), [*keys, "_fan", *columns[len(keys):]])
-        fan_schema = spread.select(*keys, "_fan", *columns[len(keys):]).schema
-        rows = spread.groupBy(*keys, "_fan").applyInPandas(inner, fan_schema).drop("_fan")
-    return rows.groupBy(*keys).applyInPandas(combine, schema)
+    tasks = partials.rdd.getNumPartitions() if tasks is None else tasks
+    if tasks <= 1:
+        return rows
+    kinds = [list(c) for c in (sums, array_sums, array_mins, array_maxs, concats)]
+    # With up to three tasks, the first level would have a task's row for itself.
+    if (groups := math.isqrt(tasks)) > 1:
+        spread = rows.select(*keys, F.pmod(F.spark_partition_id(), F.lit(groups)).alias("_part"), *columns[len(keys):])
+        inner = _combiner([*keys, "_part"], *kinds, spread.columns)
+        rows = spread.groupBy(*keys, "_part").applyInPandas(inner, spread.schema).drop("_part")
+    return rows.groupBy(*keys).applyInPandas(_combiner(list(keys), *kinds, columns), partials.select(*columns).schema)

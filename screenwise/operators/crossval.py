@@ -8,15 +8,13 @@ the rows of fold f.
 All models of all groups come from the same distributed passes: one pass
 gives moment sums per (group, fold), from which every training set's scaler
 and, for the regression, its Gram matrix follow by adding the other folds'
-sums.  SVMs need their rows: each training row is paired with the models it
-trains (a broadcast table of at most groups x folds rows), standardized with
-that model's statistics, and all SVMs are fitted together.  Scoring joins the
-rows with the same broadcast model table.
+sums.  SVMs need their rows: these are stored once, with their fold in every
+group, and all SVMs are fitted together in passes over them.  Scoring joins the
+rows with a broadcast table of at most groups x folds x settings models.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,14 +23,7 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import linear
 from screenwise.operators.evaluation import join_null_safe
-from screenwise.operators.svm import fit_linear_svms
-from screenwise.session import kept
-
-
-# Training rows of one SVM per task when a model's rows are split over tasks.
-# Rows are grouped by model so that each SVM pass returns curvature sums for
-# the few models of a task, not for every model from every task.
-SVM_ROWS_PER_TASK = 200_000
+from screenwise.operators.svm import FoldTraining, fit_linear_svms
 
 
 @dataclass
@@ -76,50 +67,30 @@ def fit_fold_regressions(rows: DataFrame, groups: list[str], d: int, converged:
     return models
 
 
-def fit_fold_svms(rows: DataFrame, groups: list[str], d: int, settings: dict[tuple, list[float]] | None = None,
-                  lambdas: list[float] | None = None, keep=None) -> list[FoldModel]:
+def fit_fold_svms(rows: DataFrame, vectors: DataFrame, groups: list[str], d: int, settings: dict[tuple, list[float]],
+                  keep=None) -> list[FoldModel]:
     """Linear SVMs for every group, held-out fold and regularization.
 
-    ``lambdas`` applies to every group; ``settings`` maps a group to its own
-    list of regularizations instead; ``keep`` limits the (group..., fold) keys.
+    ``settings`` maps each group to its regularizations.  ``vectors`` is a
+    written table of the same rows, each with ``folds``: its fold in every group, in the
+    order of ``settings``, 0 where it is not in the group.  ``keep`` limits the
+    (group..., fold) keys.
     """
-    spark = rows.sparkSession
-    fitted = fold_scalers(rows, groups, d)
-    scalers = {k: s for k, (s, _) in fitted.items()}
-    entries = []
-    for key, scaler in scalers.items():
-        if keep is not None and not keep(key):
-            continue
-        for lam in (settings.get(key[:-1], []) if settings is not None else (lambdas or [1.0])):
-            entries.append((key, lam, scaler))
+    places = {group: i for i, group in enumerate(settings)}
+    entries = [
+        (key, lam, scaler)
+        for key, (scaler, _) in fold_scalers(rows, groups, d).items()
+        if keep is None or keep(key)
+        for lam in settings.get(key[:-1], [])
+    ]
     if not entries:
         return []
-    fields = [f"`{g}` {rows.schema[g].dataType.simpleString()}" for g in groups]
-    table_rows = [
-        (i, *key[:-1], int(key[-1]), [float(v) for v in sc.mean], [float(v) for v in sc.scale])
-        for i, (key, lam, sc) in enumerate(entries)
+    trainings = [FoldTraining(places[key[:-1]], int(key[-1]), sc.mean, sc.scale) for key, _, sc in entries]
+    weights = fit_linear_svms(vectors, {i: lam for i, (_, lam, _) in enumerate(entries)}, d, trainings)
+    return [
+        FoldModel(key[:-1], key[-1], linear.LinearModel(scaler, weights[i], 0.0), lam)
+        for i, (key, lam, scaler) in enumerate(entries)
     ]
-    schema = ", ".join(["model int", *fields, "_model_fold int", "_mean array<double>", "_scale array<double>"])
-    table = F.broadcast(spark.createDataFrame(table_rows, schema))
-    paired = join_null_safe(rows.select(*groups, "fold", "sample_file", "features", "label"), table, groups)
-    largest = max(fitted[key][1].n for key, _, _ in entries)
-    salts = max(1, math.ceil(largest / SVM_ROWS_PER_TASK))
-    training = (
-        paired.filter(F.col("fold") != F.col("_model_fold"))
-        .select(
-            "model",
-            F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_scale", lambda x, s: x / s).alias("features"),
-            "label",
-            F.pmod(F.xxhash64("sample_file"), F.lit(salts)).alias("_salt"),
-        )
-        .repartition(min(len(entries) * salts, 2 * spark.sparkContext.defaultParallelism), "model", "_salt")
-        .drop("_salt")
-    )
-    weights = fit_linear_svms(kept(training), {i: e[1] for i, e in enumerate(entries)}, d)
-    out = []
-    for i, (key, lam, scaler) in enumerate(entries):
-        out.append(FoldModel(key[:-1], key[-1], linear.LinearModel(scaler, weights[i], 0.0), lam))
-    return out
 
 
 def score_fold_models(rows: DataFrame, models: list[FoldModel], groups: list[str], with_regularization: bool = False) -> DataFrame:

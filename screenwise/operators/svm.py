@@ -7,19 +7,18 @@ Each model m minimizes
 over its own training rows, with s = 2 label - 1 and no intercept.  The
 objective is strictly convex, so the optimum is unique.
 
-The rows of all models (every fold of every cross-validation run and
-setting) live in one DataFrame with a model id.  Every Spark pass visits the
-rows once and returns, per model, the losses at a few step lengths along the
+Each row is stored once, however many models it trains: a row carries its fold
+in every cross-validation run, and a model's description says which folds it
+learns from and how it scales them.  Every Spark pass visits the
+rows once and returns, per open model, the losses at a few step lengths along the
 current Newton direction, and the gradient and curvature of a smoothed hinge
 at the longest of those steps.  Map tasks compute these with NumPy on their
 Arrow batches and Spark adds them per model, so only sums of model size come
-back (the curvature as a d x d matrix, or as the few rows inside the
-smoothing band when there are fewer than d).  The driver
-then takes damped Newton steps for all models together; when one of the
+back.  The driver then takes damped Newton steps for all models together; when one of the
 measured steps is accepted, the same pass already holds the next gradient,
 so a Newton iteration usually costs one pass.
 
-After each smoothing level, the margin band names the candidate support
+Once few rows are left in it, the margin band names the candidate support
 vectors of the exact (unsmoothed) problem; solving the small system they
 define and checking the optimality conditions in one more pass finishes a
 model exactly, usually after the second or third level.
@@ -28,11 +27,15 @@ The hinge is smoothed quadratically over a margin band of width mu
 (Huber-style), which changes the objective by at most mu / 2.  mu shrinks
 tenfold per level, each level starting from the previous solution, down to
 ``FINAL_SMOOTHING``, where the objective is within 5e-8 of the hinge optimum
-and the weights within sqrt(mu / lambda).
+and the weights within sqrt(mu / lambda).  A model that has not converged there
+raises an error.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,160 +55,171 @@ NEWTON_PASSES_PER_LEVEL = 40
 FINISH_EVERY = 3
 ARMIJO = 1e-4
 DECREMENT_TOLERANCE = 1e-13
+# Largest Newton decrement, relative to the objective, of a finished model whose
+# last steps were lost in rounding.
+CONVERGED = 1e-8
+
+
+@dataclass(frozen=True)
+class FoldTraining:
+    """The training rows of one model: those with a fold other than
+    ``held_out`` at place ``group`` of their ``folds`` (0: not in that group),
+    scaled as (x - mean) / scale."""
+
+    group: int
+    held_out: int
+    mean: np.ndarray
+    scale: np.ndarray
+
+
+def _training_rows(
+    pdf: pd.DataFrame, d: int, trainings: list[FoldTraining] | None, wanted: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per wanted model: its id, its rows of the batch and their signs."""
+    if pdf.empty:
+        return
+    x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), d)
+    s = 2.0 * pdf["label"].to_numpy(dtype=float) - 1.0
+    if trainings is None:
+        for model, idx in pdf.groupby("model", sort=False).indices.items():
+            if wanted[model]:
+                yield model, x[idx], s[idx]
+        return
+    folds = np.stack(pdf["folds"].to_numpy())
+    for model in np.flatnonzero(wanted).tolist():
+        t = trainings[model]
+        own = folds[:, t.group]
+        idx = np.flatnonzero((own > 0) & (own != t.held_out))
+        if len(idx):
+            yield model, (x[idx] - t.mean) / t.scale, s[idx]
 
 
 def _smoothed_hinge(z: np.ndarray, mu: float) -> np.ndarray:
     return np.where(z <= 0, 0.0, np.where(z < mu, z * z / (2 * mu), z - mu / 2))
 
 
-def _evaluate(weights: np.ndarray, directions: np.ndarray, mu: float, d: int):
+def _evaluate(weights: np.ndarray, directions: np.ndarray, mu: float, d: int, trainings, wanted: np.ndarray):
     steps = np.asarray(STEP_LENGTHS)
+    triangle = np.triu_indices(d)
 
     def run(batches):
         acc: dict[int, list] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), d)
-            s = 2.0 * pdf["label"].to_numpy(dtype=float) - 1.0
-            for model, idx in pdf.groupby("model", sort=False).indices.items():
-                xm, sm = x[idx], s[idx]
+            for model, xm, sm in _training_rows(pdf, d, trainings, wanted):
                 margin = sm * (xm @ weights[model])
                 change = sm * (xm @ directions[model])
                 losses = _smoothed_hinge(1.0 - margin[None, :] - steps[:, None] * change[None, :], mu).sum(axis=1)
                 part = acc.setdefault(model, [0.0, np.zeros(len(steps)), np.zeros((MEASURED_STEPS, d)),
-                                              [[] for _ in range(MEASURED_STEPS)]])
-                part[0] += len(idx)
+                                              np.zeros((MEASURED_STEPS, d, d)), np.zeros(MEASURED_STEPS)])
+                part[0] += len(xm)
                 part[1] += losses
                 for k in range(MEASURED_STEPS):
                     z = 1.0 - margin - steps[k] * change
                     slope = np.where(z <= 0, 0.0, np.where(z < mu, z / mu, 1.0))
-                    part[2][k] += -(xm.T @ (sm * slope))
-                    part[3][k].append(xm[(z > 0) & (z < mu)])
-        if not acc:
-            return
-        models = sorted(acc)
-        out = {"model": [], "step": [], "n": [], "losses": [], "grad": [], "band": [], "curv": []}
-        for m in models:
-            for k in range(MEASURED_STEPS):
-                band = np.concatenate(acc[m][3][k])
-                small = len(band) < d
-                out["model"].append(m)
-                out["step"].append(k)
-                out["n"].append(acc[m][0] if k == 0 else 0.0)
-                out["losses"].append(acc[m][1] if k == 0 else np.zeros(0))
-                out["grad"].append(acc[m][2][k])
-                out["band"].append(band.reshape(-1) if small else np.zeros(0))
-                out["curv"].append(np.zeros(0) if small else (band.T @ band).reshape(-1))
-        out["model"] = np.asarray(out["model"], dtype=np.int32)
-        out["step"] = np.asarray(out["step"], dtype=np.int32)
-        yield pd.DataFrame(out)
+                    part[2][k] -= xm.T @ (sm * slope)
+                    band = xm[(z > 0) & (z < mu)]
+                    part[3][k] += band.T @ band
+                    part[4][k] += np.count_nonzero(np.abs(z) < mu)
+        if acc:
+            models = sorted(acc)
+            yield pd.DataFrame(
+                {
+                    "model": np.asarray(models, dtype=np.int32),
+                    "n": [acc[m][0] for m in models],
+                    "losses": [acc[m][1] for m in models],
+                    "grad": [acc[m][2].reshape(-1) for m in models],
+                    "curv": [np.concatenate([c[triangle] for c in acc[m][3]]) for m in models],
+                    "near": [acc[m][4] for m in models],
+                }
+            )
 
     return run
 
 
-def _pass(rows: DataFrame, weights, directions, mu, d, models, tasks=None):
-    schema = ("model int, step int, n double, losses array<double>, grad array<double>, band array<double>, "
-              "curv array<double>")
+def _pass(rows: DataFrame, weights, directions, mu, d, trainings, wanted, tasks=None):
+    """Sums over the training rows of every wanted model: their count, the losses
+    per step length and, per measured step, the gradient, the curvature and the
+    number of rows within mu of the margin."""
+    schema = "model int, n double, losses array<double>, grad array<double>, curv array<double>, near array<double>"
     ship_library(rows.sparkSession)
-    partials = rows.mapInPandas(_evaluate(weights, directions, mu, d), schema)
+    partials = rows.mapInPandas(_evaluate(weights, directions, mu, d, trainings, wanted), schema)
     parts = collect_frame(reduce_partials(
-        partials, ["model", "step"], sums=["n"], array_sums=["losses", "grad", "curv"], concats=["band"],
-        two_level=False, tasks=tasks,
+        partials, ["model"], sums=["n"], array_sums=["losses", "grad", "curv", "near"], tasks=tasks,
     ))
+    models = len(weights)
     count = np.zeros(models)
     losses = np.zeros((models, len(STEP_LENGTHS)))
     grad = np.zeros((models, MEASURED_STEPS, d))
     curv = np.zeros((models, MEASURED_STEPS, d, d))
+    near = np.zeros((models, MEASURED_STEPS))
+    upper = np.triu_indices(d)
     for rec in parts.to_dict("records"):
-        m, k = rec["model"], rec["step"]
-        count[m] += rec["n"]
-        if k == 0 and rec["losses"] is not None and len(rec["losses"]):
-            losses[m] += np.asarray(rec["losses"])
-        grad[m, k] += np.asarray(rec["grad"])
-        band = np.asarray(rec["band"], dtype=float) if rec["band"] is not None else np.zeros(0)
-        if band.size:
-            band = band.reshape(-1, d)
-            curv[m, k] += band.T @ band
-        if rec["curv"] is not None and len(rec["curv"]):
-            curv[m, k] += np.asarray(rec["curv"], dtype=float).reshape(d, d)
-    return count, losses, grad, curv / mu
-
-
-def _partition(weights: np.ndarray, mu: float, d: int):
+        m = rec["model"]
+        count[m] = rec["n"]
+        losses[m] = rec["losses"]
+        grad[m] = np.asarray(rec["grad"]).reshape(MEASURED_STEPS, d)
+        near[m] = rec["near"]
+        for k, half in enumerate(np.asarray(rec["curv"]).reshape(MEASURED_STEPS, -1)):
+            curv[m, k][upper] = half
+            curv[m, k].T[upper] = half
+    return count, losses, grad, curv / mu, near
+
+
+def _partition(weights: np.ndarray, mu: float, d: int, trainings, wanted: np.ndarray):
     """Per model at the given weights: the sum of s x over rows with
     z = 1 - s w.x >= mu (hinge active), and the rows with |z| < mu (candidate
-    margin support vectors) when there are at most BAND_LIMIT * d of them."""
+    margin support vectors)."""
 
     def run(batches):
         acc: dict[int, list] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), d)
-            s = 2.0 * pdf["label"].to_numpy(dtype=float) - 1.0
-            for model, idx in pdf.groupby("model", sort=False).indices.items():
-                xm, sm = x[idx], s[idx]
+            for model, xm, sm in _training_rows(pdf, d, trainings, wanted):
                 z = 1.0 - sm * (xm @ weights[model])
                 part = acc.setdefault(model, [0.0, np.zeros(d), []])
-                part[0] += len(idx)
+                part[0] += len(xm)
                 active = z >= mu
                 part[1] += xm[active].T @ sm[active]
                 band = np.abs(z) < mu
                 part[2].append(sm[band][:, None] * xm[band])
-        if not acc:
-            return
-        models = sorted(acc)
-        bands = [np.concatenate(acc[m][2]) for m in models]
-        yield pd.DataFrame(
-            {
-                "model": np.asarray(models, dtype=np.int32),
-                "n": [acc[m][0] for m in models],
-                "active_sum": [acc[m][1] for m in models],
-                "band": [b.reshape(-1) if len(b) <= BAND_LIMIT * d else np.zeros(0) for b in bands],
-                "band_rows": [len(b) for b in bands],
-            }
-        )
+        if acc:
+            models = sorted(acc)
+            yield pd.DataFrame(
+                {
+                    "model": np.asarray(models, dtype=np.int32),
+                    "n": [acc[m][0] for m in models],
+                    "active_sum": [acc[m][1] for m in models],
+                    "band": [np.concatenate(acc[m][2]).reshape(-1) for m in models],
+                }
+            )
 
     return run
 
 
-def _verify(weights: np.ndarray, candidates: np.ndarray, mu: float, d: int, tolerance: float):
-    """Per model: rows whose side of the margin differs between the smoothed
-    solution and the candidate (KKT violations), and the candidate's hinge sum."""
+def _verify(weights: np.ndarray, candidates: np.ndarray, mu: float, d: int, tolerance: float, trainings, wanted: np.ndarray):
+    """Per model: the number of rows whose side of the margin differs between
+    the smoothed solution and the candidate (KKT violations)."""
 
     def run(batches):
-        acc: dict[int, list] = {}
+        violations: dict[int, int] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), d)
-            s = 2.0 * pdf["label"].to_numpy(dtype=float) - 1.0
-            for model, idx in pdf.groupby("model", sort=False).indices.items():
-                xm, sm = x[idx], s[idx]
+            for model, xm, sm in _training_rows(pdf, d, trainings, wanted):
                 z = 1.0 - sm * (xm @ weights[model])
                 zc = 1.0 - sm * (xm @ candidates[model])
                 bad = ((z >= mu) & (zc < -tolerance)) | ((z <= -mu) & (zc > tolerance))
-                part = acc.setdefault(model, [0, 0.0])
-                part[0] += int(bad.sum())
-                part[1] += float(np.maximum(zc, 0.0).sum())
-        if acc:
-            models = sorted(acc)
-            yield pd.DataFrame(
-                {
-                    "model": np.asarray(models, dtype=np.int32),
-                    "violations": [acc[m][0] for m in models],
-                    "hinge": [acc[m][1] for m in models],
-                }
-            )
+                violations[model] = violations.get(model, 0) + int(bad.sum())
+        if violations:
+            models = sorted(violations)
+            yield pd.DataFrame({"model": np.asarray(models, dtype=np.int32), "violations": [violations[m] for m in models]})
 
     return run
 
 
 KKT_TOLERANCE = 1e-9
-# Candidate band rows per model, as a multiple of the width d, and rounds of
-# partition refinement on the driver.
-BAND_LIMIT = 4
+# At the optimum, d rows in general position lie on the margin.  A model is tried
+# for the exact finish once at most this many times d rows are near it; until
+# then the band goes on narrowing.  All of these rows are used.
+NEAR_ROWS = 4
+# Rounds of partition refinement on the driver.
 REFINE_ROUNDS = 25
 
 
@@ -245,70 +259,61 @@ def _solve_partition(band_rows: np.ndarray, active_sum: np.ndarray, scale: float
     return None
 
 
-def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, open_models: np.ndarray, mu: float, d: int, tasks=None):
-    """Try to finish open models exactly; returns the models that finished.
+def _exact_finish(rows: DataFrame, w: np.ndarray, lam: np.ndarray, ready: np.ndarray, mu: float, d: int, trainings, tasks=None):
+    """Try to finish the ``ready`` models exactly; returns the models that finished.
 
     With A the rows past the band and E the band rows at the current
     weights, the hinge optimum (if the partition is right) is
     w = (sum_A s x + sum_E alpha_i s_i x_i) / (lambda n) with every E row
     exactly on the margin, a linear system in alpha_E; the driver refines
-    the partition of the band rows it holds.  A candidate is accepted only
+    the partition of the band rows it holds, at most ``NEAR_ROWS`` * d for each
+    model.  A candidate is accepted only
     when every alpha lies in [0, 1] and one more pass finds no other row on
     the wrong side, which are the optimality conditions.
     """
-    schema = "model int, n double, active_sum array<double>, band array<double>, band_rows long"
+    finished = np.zeros(len(w), dtype=bool)
+    if not ready.any():
+        return finished
     parts = collect_frame(reduce_partials(
-        rows.mapInPandas(_partition(w, mu, d), schema), ["model"], sums=["n", "band_rows"],
-        array_sums=["active_sum"], concats=["band"], two_level=False, tasks=tasks,
+        rows.mapInPandas(_partition(w, mu, d, trainings, ready), "model int, n double, active_sum array<double>, band array<double>"),
+        ["model"], sums=["n"], array_sums=["active_sum"], concats=["band"], tasks=tasks,
     ))
-    count = np.zeros(len(w))
-    active_sum = np.zeros_like(w)
-    band: dict[int, list] = {}
-    too_wide = set()
-    for rec in parts.to_dict("records"):
-        m = rec["model"]
-        count[m] += rec["n"]
-        if rec["active_sum"] is not None and len(rec["active_sum"]):
-            active_sum[m] += np.asarray(rec["active_sum"])
-        rows_in_band = np.asarray(rec["band"], dtype=float).reshape(-1, d)
-        if rec["band_rows"] > BAND_LIMIT * d or len(rows_in_band) != rec["band_rows"]:
-            too_wide.add(m)
-        elif rec["band_rows"]:
-            band.setdefault(m, []).append(rows_in_band)
     candidates = w.copy()
     tried = np.zeros(len(w), dtype=bool)
-    for m in np.nonzero(open_models)[0]:
-        if m in too_wide or count[m] == 0:
-            continue
-        rows_m = np.concatenate(band[m]) if m in band else np.zeros((0, d))
-        if len(rows_m) > BAND_LIMIT * d:
-            continue
-        found = _solve_partition(rows_m, active_sum[m], lam[m] * count[m])
+    for rec in parts.to_dict("records"):
+        m = rec["model"]
+        band = np.asarray(rec["band"], dtype=float).reshape(-1, d)
+        found = _solve_partition(band, np.asarray(rec["active_sum"]), lam[m] * rec["n"])
         if found is not None:
             candidates[m] = found
             tried[m] = True
     if not tried.any():
-        return np.zeros(len(w), dtype=bool)
+        return finished
     checked = collect_frame(reduce_partials(
-        rows.mapInPandas(_verify(w, candidates, mu, d, KKT_TOLERANCE), "model int, violations long, hinge double"),
-        ["model"], sums=["violations", "hinge"], two_level=False, tasks=tasks,
+        rows.mapInPandas(_verify(w, candidates, mu, d, KKT_TOLERANCE, trainings, tried), "model int, violations long"),
+        ["model"], sums=["violations"], tasks=tasks,
     ))
-    violations = np.zeros(len(w))
     for rec in checked.to_dict("records"):
-        violations[rec["model"]] += rec["violations"]
-    finished = tried & (violations == 0)
+        finished[rec["model"]] = rec["violations"] == 0
     w[finished] = candidates[finished]
     return finished
 
 
-def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[int, np.ndarray]:
+def fit_linear_svms(
+    rows: DataFrame, lambdas: dict[int, float], d: int, trainings: list[FoldTraining] | None = None
+) -> dict[int, np.ndarray]:
     """Weights of every model id in ``lambdas``.
 
-    ``rows`` has columns model int (0 .. max id), features array<double> of
-    width d (already standardized) and label double (0 or 1).  The caller
-    should pass a materialized table, since it is read a few dozen times.
+    ``rows`` has columns features array<double> of width d and label double (0
+    or 1).  With ``trainings``, one for each model id from 0, it also has folds
+    array<int>, and a row trains every model whose description it meets.
+    Without, column model int names the one model that a row trains, and the
+    features are already standardized.  The caller should pass a written
+    table, since it is read a few dozen times.  A model without rows gets zero
+    weights.
     """
-    rows = rows.select(F.col("model").cast("int"), "features", "label")
+    member = F.col("model").cast("int") if trainings is None else F.col("folds")
+    rows = rows.select(member.alias("model" if trainings is None else "folds"), "features", "label")
     tasks = rows.rdd.getNumPartitions()
     models = max(lambdas) + 1 if lambdas else 0
     lam = np.zeros(models)
@@ -326,18 +331,18 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
         # State at the current weights: known only after a pass with a zero direction.
         known = np.zeros(models, dtype=bool)
         objective = np.zeros(models)
-        decrement = np.zeros(models)
+        decrement = np.full(models, np.inf)
+        near = np.zeros(models)
         for attempt in range(NEWTON_PASSES_PER_LEVEL):
             if not active.any():
                 break
             if attempt and attempt % FINISH_EVERY == 0:
-                done = _exact_finish(rows, w, lam, fitted & active, mu, d, tasks)
+                done = _exact_finish(rows, w, lam, active & known & (near <= NEAR_ROWS * d), mu, d, trainings, tasks)
                 fitted &= ~done
                 active &= ~done
-                direction[done] = 0.0
                 if not active.any():
                     break
-            count, losses, grad_sum, curv = _pass(rows, w, direction, mu, d, models, tasks)
+            count, losses, grad_sum, curv, near_rows = _pass(rows, w, direction, mu, d, trainings, active, tasks)
             safe = np.where(count > 0, count, 1.0)
             for m in np.nonzero(active)[0]:
                 if known[m]:
@@ -350,7 +355,6 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
                             break
                     if chosen is None:
                         active[m] = False
-                        direction[m] = 0.0
                         continue
                     j, t, value = chosen
                     w[m] = w[m] + t * direction[m]
@@ -364,16 +368,19 @@ def fit_linear_svms(rows: DataFrame, lambdas: dict[int, float], d: int) -> dict[
                     j = 0
                     objective[m] = 0.5 * lam[m] * w[m] @ w[m] + losses[m, 0] / safe[m]
                     known[m] = True
+                near[m] = near_rows[m, j]
                 grad = lam[m] * w[m] + grad_sum[m, j] / safe[m]
                 hess = lam[m] * np.eye(d) + curv[m, j] / safe[m]
                 step = -np.linalg.solve(hess, grad)
                 decrement[m] = -grad @ step
+                direction[m] = step
                 if decrement[m] <= DECREMENT_TOLERANCE * max(1.0, abs(objective[m])):
                     active[m] = False
-                    direction[m] = 0.0
-                else:
-                    direction[m] = step
-        fitted &= ~_exact_finish(rows, w, lam, fitted, mu, d, tasks)
+        fitted &= ~_exact_finish(rows, w, lam, fitted & known & (near <= NEAR_ROWS * d), mu, d, trainings, tasks)
+    # What is left has the smoothed optimum of the last level.
+    lost = fitted & (decrement > CONVERGED * np.maximum(1.0, np.abs(objective))) if fitted.any() else fitted
+    if lost.any():
+        raise RuntimeError(f"{int(lost.sum())} of {len(lambdas)} support-vector machines did not converge")
     return {m: w[m] for m in lambdas}
 
 

@@ -27,11 +27,27 @@ MLR_RUNS = 8
 SVM_SETTINGS = {1.0: 12, 10.0: 5}
 
 
+def with_run_folds(vectors: DataFrame, runs: list[int], folds: int = FOLDS) -> DataFrame:
+    """Vectors with ``folds``, their fold in each of the runs (salt = run
+    number).  Only the file names are repeated and numbered."""
+    files = vectors.select("sample_file", F.explode(F.array(*[F.lit(r) for r in runs])).alias("run"))
+    indexed = features.index_rows(files, key="sample_file", groups=["run"], salt_col="run")
+    assigned = features.kfold_split(indexed, folds).groupBy("sample_file").agg(
+        F.map_from_entries(F.collect_list(F.struct("run", "fold"))).alias("_fold")
+    )
+    in_order = F.array(*[F.col("_fold")[r] for r in runs])
+    return vectors.join(assigned, "sample_file").withColumn("folds", in_order).drop("_fold")
+
+
+def per_run(vectors: DataFrame, runs: list[int]) -> DataFrame:
+    """One row per run and vector, with the run's fold, from ``with_run_folds``."""
+    pairs = F.arrays_zip(F.array(*[F.lit(r) for r in runs]).alias("run"), F.col("folds").alias("fold"))
+    return vectors.select(*[c for c in vectors.columns if c != "folds"], F.inline(pairs).alias("run", "fold"))
+
+
 def run_folds(vectors: DataFrame, runs: list[int], folds: int = FOLDS) -> DataFrame:
-    """Vectors repeated once per run, with the run's fold (salt = run number)."""
-    repeated = vectors.select("*", F.explode(F.array(*[F.lit(r) for r in runs])).alias("run"))
-    indexed = features.index_rows(repeated, key="sample_file", groups=["run"], salt_col="run")
-    return features.kfold_split(indexed, folds).drop("row_index", "n")
+    """Vectors repeated once per run, with the run's fold."""
+    return per_run(with_run_folds(vectors, runs, folds), runs)
 
 
 def pooled_and_per_fold_auc(predictions: DataFrame) -> DataFrame:
@@ -50,21 +66,20 @@ class Validation:
         self.study = study
         self.spark = study.spark
 
-    def run_rows(self, runs: list[int]) -> DataFrame:
-        return kept(run_folds(self.study.vectors, runs))
-
     def mlr_predictions(self, runs: int = MLR_RUNS, converged: bool = False) -> DataFrame:
-        rows = self.run_rows(list(range(1, runs + 1)))
+        numbers = list(range(1, runs + 1))
+        rows = per_run(kept(with_run_folds(self.study.vectors, numbers)), numbers)
         models = crossval.fit_fold_regressions(rows, ["run"], self.study.width, converged=converged)
         scored = crossval.score_fold_models(rows, models, ["run"])
         return scored.select(F.col("run").cast("int"), "sample_file", F.col("fold").cast("int"), "label", "score")
 
     def svm_predictions(self, settings: dict[float, int] | None = None) -> DataFrame:
         settings = SVM_SETTINGS if settings is None else settings
-        most = max(settings.values())
-        rows = self.run_rows(list(range(1, most + 1)))
-        per_run = {(r,): [lam for lam, runs in settings.items() if r <= runs] for r in range(1, most + 1)}
-        models = crossval.fit_fold_svms(rows, ["run"], self.study.width, settings=per_run)
+        numbers = list(range(1, max(settings.values()) + 1))
+        vectors = kept(with_run_folds(self.study.vectors, numbers))
+        rows = per_run(vectors, numbers)
+        of_run = {(r,): [lam for lam, runs in settings.items() if r <= runs] for r in numbers}
+        models = crossval.fit_fold_svms(rows, vectors, ["run"], self.study.width, of_run)
         scored = crossval.score_fold_models(rows, models, ["run"], with_regularization=True)
         return scored.select(
             "regularization", F.col("run").cast("int"), "sample_file", F.col("fold").cast("int"), "label", "score"
@@ -94,8 +109,9 @@ class Validation:
 
     def fold_selected_rows(self) -> tuple[DataFrame, int]:
         """Per held-out fold g, vectors of that fold's genes for files that have
-        all of them, with each file's own fold.  The gene table has at most
-        folds x k rows and is broadcast."""
+        all of them, with each file's own fold.  Where a fold has fewer genes than
+        another, zeros fill its vectors: a constant slot has no weight.  The gene
+        table has at most folds x k rows and is broadcast."""
         genes = kept(self.fold_selected_genes())
         sizes = {int(r["fold"]): int(r["k"]) for r in genes.groupBy("fold").agg(F.count(F.lit(1)).alias("k")).collect()}
         width = max(sizes.values()) if sizes else 0
@@ -109,7 +125,8 @@ class Validation:
             "gene_fold",
             "sample_file",
             F.concat(
-                F.array(*[F.col(c) for c in features.VECTOR_COVARIATES]), F.transform("genes", lambda g: g["value"])
+                F.array(*[F.col(c) for c in features.VECTOR_COVARIATES]), F.transform("genes", lambda g: g["value"]),
+                F.array_repeat(F.lit(0.0), (F.lit(width) - F.col("_k")).cast("int")),
             ).alias("features"),
             "label",
         )
@@ -125,7 +142,9 @@ class Validation:
         if model == "mlr":
             models = crossval.fit_fold_regressions(rows, ["gene_fold"], d, keep=own)
         else:
-            models = crossval.fit_fold_svms(rows, ["gene_fold"], d, lambdas=[1.0], keep=own)
+            own_fold = [F.when(F.col("gene_fold") == g, F.col("fold")).otherwise(0) for g in range(1, FOLDS + 1)]
+            settings = {(g,): [1.0] for g in range(1, FOLDS + 1)}
+            models = crossval.fit_fold_svms(rows, rows.withColumn("folds", F.array(*own_fold)), ["gene_fold"], d, settings, keep=own)
         scored = crossval.score_fold_models(rows, models, ["gene_fold"])
         return scored.filter(F.col("gene_fold") == F.col("fold"))
 
