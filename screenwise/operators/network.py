@@ -2,9 +2,9 @@
 
 Pairwise Pearson correlations are computed from co-moment sums rather than
 by joining every sample's values with themselves, which would emit all
-feature pairs of every sample as rows.  Each map task instead multiplies its
-block of samples with NumPy (a BLAS matrix product) and emits one row of
-partial sums per feature pair it saw; Spark adds them per pair.
+feature pairs of every sample as rows.  For all pairs, the features are cut into
+blocks.  One task takes a pair of blocks, streams the samples through it as
+NumPy matrix products, and emits each of its feature pairs once.
 
 Two networks are built from the selected features: the features positively
 correlated with the label and those negatively correlated.  A node's size is
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenwise.session import collect_frame, ship_library
+from screenwise.session import ship_library
 
 from screenwise.operators.linear import moment_sums
 
@@ -33,12 +33,10 @@ EDGE_THRESHOLD = 0.5
 GDF_NODE_HEADER = "nodedef>name Int,pearsCorCoef DOUBLE,signum INT"
 GDF_EDGE_HEADER = "edgedef>node1 Int,node2 Int,weight DOUBLE"
 
-# Gene blocks per map task for the all-pairs sums; bounds task memory to a
-# few BLOCK x BLOCK matrices whatever the catalogue size.
+# Features per block and samples per matrix product of the all-pairs sums.  A task
+# holds about ten matrices of a block by a block, whatever the number of features or samples.
 BLOCK = 512
-# A side whose centred sum of squares is below this share of its raw sum of
-# squares is treated as constant over the pair's samples.
-CONSTANT_TOLERANCE = 1e-10
+SAMPLES_AT_ONCE = 256
 
 
 def vector_pair_correlation(spark: SparkSession, vectors: DataFrame, ids: list[int], offset: int = 5) -> DataFrame:
@@ -72,86 +70,112 @@ def vector_pair_correlation(spark: SparkSession, vectors: DataFrame, ids: list[i
     return spark.createDataFrame(rows, "src int, dst int, r double")
 
 
-def _pair_sums(shift: np.ndarray, genes: int, block: int):
+class _BlockSums:
+    """Sums over the samples that have both features, for every feature of one
+    block with every feature of another."""
+
+    def __init__(self, size: int):
+        self.ids = np.zeros((2, size), dtype=np.int64)
+        self.shift = np.full((2, size), np.nan)
+        self.n, self.sx, self.sy, self.sxx, self.syy, self.sxy = np.zeros((6, size, size))
+        self.low = np.full((2, size, size), np.inf)
+        self.high = np.full((2, size, size), -np.inf)
+
+    def add(self, samples: pd.DataFrame) -> None:
+        x, there = [], []
+        for side, name in enumerate("ab"):
+            values = np.full((len(samples), self.ids.shape[1]), np.nan)
+            for row, block in enumerate(samples[name]):
+                place = np.asarray(block["place"])
+                values[row, place] = block["value"]
+                self.ids[side][place] = block["id"]
+            # Sums are taken about a typical value, which keeps them free of cancellation.
+            new = np.isnan(self.shift[side]) & ~np.isnan(values).all(axis=0)
+            self.shift[side][new] = np.nanmedian(values[:, new], axis=0) if new.any() else 0.0
+            x.append(values - self.shift[side])
+            there.append(~np.isnan(values))
+        for side in range(2):
+            low, high = _shared_extremes(x[side], there[side], there[1 - side])
+            self.low[side] = np.minimum(self.low[side], low if side == 0 else low.T)
+            self.high[side] = np.maximum(self.high[side], high if side == 0 else high.T)
+        (a, b), (in_a, in_b) = (np.nan_to_num(v) for v in x), (m.astype(float) for m in there)
+        self.n += in_a.T @ in_b
+        self.sx += a.T @ in_b
+        self.sy += in_a.T @ b
+        self.sxx += (a * a).T @ in_b
+        self.syy += in_a.T @ (b * b)
+        self.sxy += a.T @ b
+
+    def correlations(self, same_block: bool) -> pd.DataFrame:
+        defined = (self.n >= 2) & (self.low < self.high).all(axis=0)
+        i, j = np.nonzero(np.triu(defined, 1) if same_block else defined)
+        n, sx, sy = self.n[i, j], self.sx[i, j], self.sy[i, j]
+        # A spread of s has a sum of squares of at least s^2 / 2, whatever is lost in rounding.
+        least = (self.high[:, i, j] - self.low[:, i, j]) ** 2 / 2
+        var_x = np.maximum(self.sxx[i, j] - sx * sx / n, least[0])
+        var_y = np.maximum(self.syy[i, j] - sy * sy / n, least[1])
+        r = (self.sxy[i, j] - sx * sy / n) / np.sqrt(var_x) / np.sqrt(var_y)
+        return pd.DataFrame({"src": self.ids[0][i], "dst": self.ids[1][j], "n": n.astype(np.int64), "r": np.clip(r, -1.0, 1.0)})
+
+
+def _shared_extremes(x: np.ndarray, there: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest and largest value of each column of ``x`` over the rows that each
+    column of ``others`` has too.  Columns present in the same rows share the work."""
+    patterns, which = np.unique(others, axis=1, return_inverse=True)
+    low, high = np.where(there, x, np.inf), np.where(there, x, -np.inf)
+    lows = np.stack([low[rows].min(axis=0, initial=np.inf) for rows in patterns.T], axis=1)
+    highs = np.stack([high[rows].max(axis=0, initial=-np.inf) for rows in patterns.T], axis=1)
+    return lows[:, which.reshape(-1)], highs[:, which.reshape(-1)]
+
+
+def _correlate_blocks(size: int):
+    """Correlations of each pair of blocks, from rows in order of the pair."""
+
     def run(batches):
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        f = len(pdf)
-        x = np.zeros((f, genes))
-        m = np.zeros((f, genes))
-        for row, (idx, val) in enumerate(zip(pdf["idx"], pdf["val"])):
-            idx = np.asarray(idx, dtype=np.int64)
-            x[row, idx] = np.asarray(val, dtype=float) - shift[idx]
-            m[row, idx] = 1.0
-        x2 = x * x
-        for lo_i in range(0, genes, block):
-            hi_i = min(lo_i + block, genes)
-            for lo_j in range(lo_i, genes, block):
-                hi_j = min(lo_j + block, genes)
-                n = m[:, lo_i:hi_i].T @ m[:, lo_j:hi_j]
-                ii, jj = np.nonzero(n)
-                gi, gj = ii + lo_i, jj + lo_j
-                keep = gi < gj
-                if not keep.any():
-                    continue
-                ii, jj, gi, gj = ii[keep], jj[keep], gi[keep], gj[keep]
-                sx = (x[:, lo_i:hi_i].T @ m[:, lo_j:hi_j])[ii, jj]
-                sy = (m[:, lo_i:hi_i].T @ x[:, lo_j:hi_j])[ii, jj]
-                sxx = (x2[:, lo_i:hi_i].T @ m[:, lo_j:hi_j])[ii, jj]
-                syy = (m[:, lo_i:hi_i].T @ x2[:, lo_j:hi_j])[ii, jj]
-                sxy = (x[:, lo_i:hi_i].T @ x[:, lo_j:hi_j])[ii, jj]
-                yield pd.DataFrame(
-                    {
-                        "i": gi.astype(np.int32),
-                        "j": gj.astype(np.int32),
-                        "n": n[ii, jj].astype(np.int64),
-                        "sx": sx,
-                        "sy": sy,
-                        "sxx": sxx,
-                        "syy": syy,
-                        "sxy": sxy,
-                    }
-                )
+        pair, sums = None, None
+        for pdf in batches:
+            for key, samples in pdf.groupby(["block_a", "block_b"]):
+                if key != pair:
+                    if sums is not None:
+                        yield sums.correlations(pair[0] == pair[1])
+                    pair, sums = key, _BlockSums(size)
+                for at in range(0, len(samples), SAMPLES_AT_ONCE):
+                    sums.add(samples.iloc[at : at + SAMPLES_AT_ONCE])
+        if sums is not None:
+            yield sums.correlations(pair[0] == pair[1])
 
     return run
 
 
-def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: str = "feature_id", value: str = "value") -> DataFrame:
+def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: str = "feature_id", value: str = "value",
+                          block: int = BLOCK) -> DataFrame:
     """Pairwise-complete Pearson r for every pair of features src < dst.
 
     For each pair, r is taken over the samples that have both features; n is
-    their number, and pairs with fewer than two such samples or a constant
-    side have no row.  Values are centred by their feature's overall mean
-    before the sums are formed.  Feature ids are numbered densely over the
-    catalogue (bounded by the number of genes, not by the data) and samples
-    are gathered into one row each, holding at most one value per gene.
+    their number, and pairs with fewer than two such samples or a side whose
+    smallest value there equals its largest have no row.  ``facts`` has at most
+    one value per sample and feature, none of them null.
     """
-    spark = facts.sparkSession
-    catalogue = facts.groupBy(feature).agg(F.avg(value).alias("_mean"))
-    numbered = catalogue.withColumn("_idx", (F.row_number().over(Window.orderBy(feature)) - 1).cast("int"))
-    lookup = collect_frame(numbered)
-    genes = len(lookup)
-    if genes < 2:
-        return spark.createDataFrame([], f"src int, dst int, n bigint, r double")
-    shift = lookup.sort_values("_idx")["_mean"].to_numpy(dtype=float)
-    index = F.broadcast(numbered.select(feature, "_idx"))
-    rows = facts.join(index, feature).groupBy(key).agg(F.collect_list("_idx").alias("idx"), F.collect_list(value).alias("val"))
-    schema = "i int, j int, n bigint, sx double, sy double, sxx double, syy double, sxy double"
-    ship_library(rows.sparkSession)
-    partial = rows.select("idx", "val").mapInPandas(_pair_sums(shift, genes, BLOCK), schema)
-    sums = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
-    n = F.col("n").cast("double")
-    var_x = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    var_y = n * F.col("syy") - F.col("sy") * F.col("sy")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    varying = (var_x > CONSTANT_TOLERANCE * n * F.col("sxx")) & (var_y > CONSTANT_TOLERANCE * n * F.col("syy"))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(var_x * var_y)))
-    result = sums.filter((F.col("n") >= 2) & varying).select("i", "j", "n", r.alias("r"))
-    ids = F.broadcast(numbered.select(F.col("_idx").alias("i"), F.col(feature).cast("int").alias("src")))
-    ids2 = F.broadcast(numbered.select(F.col("_idx").alias("j"), F.col(feature).cast("int").alias("dst")))
-    return result.join(ids, "i").join(ids2, "j").select("src", "dst", F.col("n").cast("bigint"), "r")
+    ship_library(facts.sparkSession)
+    place = F.row_number().over(Window.orderBy(feature)) - 1
+    numbered = facts.select(feature).distinct().withColumn("_place", place)
+    blocks = (
+        facts.join(numbered, feature)
+        .groupBy(key, F.floor(F.col("_place") / block).cast("int").alias("block"))
+        .agg(
+            F.collect_list((F.col("_place") % block).cast("int")).alias("place"),
+            F.collect_list(F.col(feature).cast("int")).alias("id"),
+            F.collect_list(F.col(value).cast("double")).alias("value"),
+        )
+    )
+    samples = blocks.groupBy(key).agg(F.collect_list(F.struct("block", "place", "id", "value")).alias("blocks"))
+    pairs = (
+        samples.select("blocks", F.explode("blocks").alias("a"))
+        .select("a", F.explode(F.filter("blocks", lambda b: b["block"] >= F.col("a.block"))).alias("b"))
+        .select(F.col("a.block").alias("block_a"), F.col("b.block").alias("block_b"), "a", "b")
+    )
+    dealt = pairs.repartition("block_a", "block_b").sortWithinPartitions("block_a", "block_b")
+    return dealt.mapInPandas(_correlate_blocks(block), "src int, dst int, n bigint, r double")
 
 
 def network_nodes(groups: DataFrame, offset: float = NODE_OFFSET, scale: float = NODE_SCALE) -> DataFrame:

@@ -47,6 +47,35 @@ def label_correlation(df: DataFrame, key: str = "feature_id", x: str = "value",
     return df.groupBy(key).agg(pearson(F.col(x), F.col(y)).alias("r")).filter(F.col("r").isNotNull())
 
 
+def correlation_without_fold(df: DataFrame, folds: int, fold: str = "fold", key: str = "feature_id", x: str = "value", y: str = "label") -> DataFrame:
+    """Per fold and key, Pearson r of ``x`` with ``y`` over the rows of all other folds.
+
+    The rows are aggregated once, per key and own fold; each held-out fold then
+    combines the moments of the others.  An undefined r has no row.
+    """
+    a, b = F.col(x), F.col(y)
+    per_fold = df.where(a.isNotNull() & b.isNotNull()).groupBy(key, F.col(fold).alias("own")).agg(
+        F.count("*").cast("double").alias("n"), F.avg(a).alias("x"), F.avg(b).alias("y"),
+        F.var_pop(a).alias("xx"), F.var_pop(b).alias("yy"), F.covar_pop(a, b).alias("xy"),
+        F.min(a).alias("x0"), F.max(a).alias("x1"), F.min(b).alias("y0"), F.max(b).alias("y1"),
+    )
+    by_key = per_fold.groupBy(key).agg(F.collect_list(F.struct(*per_fold.columns[1:])).alias("parts"))
+    held_out = by_key.select(key, "parts", F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold"))
+    rest = held_out.select("fold", key, F.filter("parts", lambda p: p["own"] != F.col("fold")).alias("parts"))
+
+    def total(term) -> Column:
+        return F.aggregate("parts", F.lit(0.0), lambda so_far, p: so_far + p["n"] * term(p))
+
+    n = total(lambda p: F.lit(1.0))
+    centred = rest.withColumn("mx", F.try_divide(total(lambda p: p["x"]), n)).withColumn("my", F.try_divide(total(lambda p: p["y"]), n))
+    dx, dy = (lambda p: p["x"] - F.col("mx")), (lambda p: p["y"] - F.col("my"))
+    xx, yy = total(lambda p: p["xx"] + dx(p) * dx(p)), total(lambda p: p["yy"] + dy(p) * dy(p))
+    xy = total(lambda p: p["xy"] + dx(p) * dy(p))
+    varies = [F.array_min(F.col(f"parts.{c}0")) < F.array_max(F.col(f"parts.{c}1")) for c in "xy"]
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy))))
+    return centred.select("fold", key, F.when(varies[0] & varies[1], r).alias("r")).where("r IS NOT NULL")
+
+
 def top_k_features(scores: DataFrame, k: int = 100, key: str = "feature_id") -> DataFrame:
     """The k rows with the largest abs(r); ties go to the lower key.
 

@@ -96,15 +96,11 @@ class Validation:
     def fold_selected_genes(self, k: int | None = None) -> DataFrame:
         """Top-k genes per held-out fold, screened on the other folds' files.
 
-        Each fact row feeds the correlation of every fold it is not in, so a
-        single aggregation by (held-out fold, gene) gives all five screens.
+        One aggregation by own fold and gene serves all five screens.
         """
         k = self.study.k if k is None else k
-        assigned = self.study.facts.join(self.fact_folds.withColumnRenamed("fold", "_own"), "sample_file")
-        others = F.filter(F.array(*[F.lit(f) for f in range(1, FOLDS + 1)]), lambda f: f != F.col("_own"))
-        spread = assigned.select(F.explode(others).alias("fold"), "feature_id", "value", "label")
-        scores = spread.groupBy("fold", "feature_id").agg(screening.pearson(F.col("value"), F.col("label")).alias("r"))
-        top = screening.top_k_per_group(scores.filter(F.col("r").isNotNull()), "fold", k)
+        scores = screening.correlation_without_fold(self.study.facts.join(self.fact_folds, "sample_file"), FOLDS)
+        top = screening.top_k_per_group(scores, "fold", k)
         return top.select(F.col("fold").cast("int"), F.col("feature_id").cast("int"), "r")
 
     def fold_selected_rows(self) -> tuple[DataFrame, int]:

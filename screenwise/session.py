@@ -117,6 +117,16 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "dir" if fs.getFileStatus(hadoop_path).isDirectory() else "file"
 
 
+def newest_complete(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Batch id and path of the newest table below ``folder/batch_id=N/`` whose
+    write has ended, or None.  Spark marks the end of a write with a file, so no
+    pointer is needed that could itself be half written."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = [status.getPath().getParent().toString() for status in found or []]
+    return max(((int(p.rpartition("batch_id=")[2].partition("/")[0]), p) for p in paths), default=None)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 

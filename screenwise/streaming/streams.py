@@ -7,8 +7,9 @@ checkpoint folder under the shared work folder; a stopped query restarted
 with the same output folder resumes from its last committed batch.
 
 Every sink is a ``foreachBatch`` function whose writes are keyed by the batch
-id and overwrite any earlier attempt of that id, so a batch replayed after a
-failure replaces its own output instead of adding to it:
+id, so a batch replayed after a
+failure replaces its own output instead of adding to it.  Tables that replace
+earlier ones always go to a new folder, and readers take the newest complete one:
 
 * the prediction AUC keeps per-score class counts in a streaming
   aggregation (Spark's state store) and recomputes the exact AUC of every
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import clinical as clin
 from screenwise.operators import cohort, evaluation, screening
-from screenwise.session import path_kind, work_root
+from screenwise.session import newest_complete, path_kind, work_root
 from screenwise.sources import tables
 
 PREDICTION_GROUPS = ["model", "regularization", "run"]
@@ -79,17 +80,16 @@ def prediction_auc_stream(spark: SparkSession, tables_dir: str, output: str, max
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         result = evaluation.auc_from_counts(batch, PREDICTION_GROUPS)
-        result.write.mode("overwrite").parquet(_batch_path(output, "auc", batch_id))
-        latest = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id bigint")
-        latest.write.mode("overwrite").parquet(f"{output}/latest")
+        result.write.parquet(f"{_batch_path(output, 'auc', batch_id)}/{uuid.uuid4().hex}")
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{output}/checkpoint")
     return current_prediction_auc(spark, output)
 
 
 def current_prediction_auc(spark: SparkSession, output: str) -> DataFrame:
-    latest = spark.read.parquet(f"{output}/latest").collect()[0]["batch_id"]
-    return spark.read.parquet(_batch_path(output, "auc", latest))
+    """The AUC table of the newest batch."""
+    _, path = newest_complete(spark, f"{output}/auc")
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- facts and correlations
@@ -101,37 +101,28 @@ def _static_covariates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.file_covariates(links)
 
 
-def _latest_base(spark: SparkSession, output: str) -> int | None:
-    marker = f"{output}/base_latest"
-    if path_kind(spark, marker) is None:
-        return None
-    return int(spark.read.parquet(marker).collect()[0]["batch_id"])
-
-
 def current_values(spark: SparkSession, output: str) -> DataFrame:
     """The smallest value per (file, gene) as of the last committed batch: the
     latest compacted base and the batch files written after it."""
-    base_id = _latest_base(spark, output)
+    base = newest_complete(spark, f"{output}/base")
     updates = spark.read.parquet(f"{output}/updates")
-    if base_id is None:
+    if base is None:
         parts = updates.select("sample_file", "feature_id", "value")
     else:
-        newer = updates.filter(F.col("batch_id") > base_id).select("sample_file", "feature_id", "value")
-        base = spark.read.parquet(_batch_path(output, "base", base_id)).select("sample_file", "feature_id", "value")
-        parts = base.unionByName(newer)
+        batch_id, path = base
+        newer = updates.filter(F.col("batch_id") > batch_id).select("sample_file", "feature_id", "value")
+        parts = spark.read.parquet(path).select("sample_file", "feature_id", "value").unionByName(newer)
     return parts.groupBy("sample_file", "feature_id").agg(F.min("value").alias("value"))
 
 
 def compact(spark: SparkSession, output: str, batch_id: int) -> None:
     """Fold the base and all batch files up to ``batch_id`` into a new base.
 
-    The new base is written before the pointer moves, so a failure in
-    between leaves the older base, which together with the batch files still
-    gives the same minima; a repeated compaction rewrites the same base.
+    The new base gets a folder of its own.  Until it is complete, the older base
+    and the batch files give the same minima; a repeated compaction adds
+    another base with the same content.
     """
-    values = current_values(spark, output)
-    values.write.mode("overwrite").parquet(_batch_path(output, "base", batch_id))
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{output}/base_latest")
+    current_values(spark, output).write.parquet(f"{_batch_path(output, 'base', batch_id)}/{uuid.uuid4().hex}")
 
 
 def current_facts(spark: SparkSession, output: str, covariates: DataFrame) -> DataFrame:

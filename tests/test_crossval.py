@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from screenwise.operators import crossval
-from screenwise.plans.validation import run_folds
+from screenwise.operators.features import VECTOR_COVARIATES
+from screenwise.plans.validation import Validation, run_folds
+from tests.test_models import _exact_svm
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +74,41 @@ def test_converged_fit_is_least_squares(spark, vectors):
         for s in names:
             if fold_of[s] == held:
                 assert scored[s] == pytest.approx(w[0] + ((x[index[s]] - mean) / sd) @ w[1:], abs=1e-8)
+
+
+@pytest.mark.parametrize("model", ["mlr", "svm"])
+def test_folds_may_select_different_numbers_of_genes(spark, vectors, model):
+    _, names, x, y = vectors
+    fold_of = _folds(names, "")
+    # Gene 4 varies within fold 2 only, so it is undefined when that fold is held out.
+    x = np.column_stack([x[:, :3], [x[i, 3] if fold_of[n] == 2 else 1.0 for i, n in enumerate(names)]])
+    covariates = [float(c) for c in range(len(VECTOR_COVARIATES))]
+    rows = [(n, g + 1, float(x[i, g]), float(y[i]), *covariates) for i, n in enumerate(names) for g in range(4)]
+    columns = ", ".join(f"{c} double" for c in VECTOR_COVARIATES)
+    facts = spark.createDataFrame(rows, f"sample_file string, feature_id int, value double, label double, {columns}")
+    validation = Validation(SimpleNamespace(spark=spark, facts=facts, k=4))
+
+    genes = {(r["fold"], r["feature_id"]): r["r"] for r in validation.fold_selected_genes().collect()}
+    assert {f: sum(k[0] == f for k in genes) for f in range(1, 6)} == {1: 4, 2: 3, 3: 4, 4: 4, 5: 4}
+    for (fold, gene), r in genes.items():
+        train = [i for i, n in enumerate(names) if fold_of[n] != fold]
+        assert r == pytest.approx(np.corrcoef(x[train, gene - 1], y[train])[0, 1], abs=1e-9)
+
+    scored = {r["sample_file"]: r["score"] for r in validation.fold_selected_predictions(model).collect()}
+    assert set(scored) == set(names)
+    for held in range(1, 6):
+        own = [g for g in range(4) if (held, g + 1) in genes]
+        train = np.array([i for i, n in enumerate(names) if fold_of[n] != held])
+        mean, sd = x[train][:, own].mean(axis=0), x[train][:, own].std(axis=0)
+        z = (x[:, own] - mean) / sd
+        if model == "mlr":
+            xt = np.hstack([np.ones((len(train), 1)), z[train]])
+            w = np.zeros(xt.shape[1])
+            for t in range(1, 51):
+                w = w - (0.05 / np.sqrt(t)) * xt.T @ (xt @ w - y[train]) / len(train)
+            want = w[0] + z @ w[1:]
+        else:
+            want = z @ _exact_svm(z[train], y[train], 1.0)
+        for i, n in enumerate(names):
+            if fold_of[n] == held:
+                assert scored[n] == pytest.approx(want[i], abs=1e-6)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from screenwise.operators import features, network, screening
@@ -76,3 +77,29 @@ def test_constant_sides_have_no_correlation(spark):
     rows = [(1, 1.1, float(i % 3 == 0)) for i in range(1000)] + [(2, i / 7, 1.0) for i in range(1000)] + [(3, float(i), float(i % 2)) for i in range(1000)]
     facts = spark.createDataFrame(rows, "feature_id int, value double, label double").repartition(13)
     assert [r["feature_id"] for r in screening.label_correlation(facts).collect()] == [3]
+
+
+def test_pairs_are_constant_only_over_their_shared_samples(spark):
+    # Made-up facts: feature 1 has one huge value in a sample without feature 2, and is constant where feature 3 is.
+    first = {"a": 0.001, "b": 0.002, "c": 0.004, "d": 1e9, "e": 0.001, "f": 0.001}
+    second = {"a": 5.0, "b": 7.0, "c": 6.0}
+    third = {"a": 1.0, "e": 2.0, "f": 3.0}
+    rows = [(k, i, v) for i, values in ((1, first), (2, second), (3, third)) for k, v in values.items()]
+    facts = spark.createDataFrame(rows, "sample_file string, feature_id int, value double")
+    got = {(r["src"], r["dst"]): r["r"] for r in network.all_pairs_correlation(facts).collect()}
+    assert set(got) == {(1, 2)}
+    assert got[(1, 2)] == pytest.approx(np.corrcoef([0.001, 0.002, 0.004], [5.0, 7.0, 6.0])[0, 1])
+
+
+@pytest.mark.parametrize("block", [5, 512])
+def test_all_pairs_match_numpy(spark, block):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40, 12)) * 10.0 ** rng.integers(-3, 6, size=12)
+    x[rng.random(x.shape) < 0.2] = np.nan
+    rows = [(f"s{i}", 10 * j, float(x[i, j])) for i in range(40) for j in range(12) if not np.isnan(x[i, j])]
+    facts = spark.createDataFrame(rows, "sample_file string, feature_id int, value double")
+    got = network.all_pairs_correlation(facts, block=block).toPandas().set_index(["src", "dst"])["r"]
+    assert len(got) == 66
+    for (i, j), r in got.items():
+        both = ~np.isnan(x[:, i // 10]) & ~np.isnan(x[:, j // 10])
+        assert r == pytest.approx(np.corrcoef(x[both, i // 10], x[both, j // 10])[0, 1], abs=1e-9)

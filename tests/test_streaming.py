@@ -8,6 +8,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from screenwise.operators import clinical, cohort, evaluation, screening
+from screenwise.session import newest_complete
 from screenwise.sources import tables
 from screenwise.streaming import streams
 from tests.compare import assert_same
@@ -44,7 +45,16 @@ def test_fact_table_and_correlations_resume(spark, odd_dir, tmp_path):
     streams.fact_table_stream(spark, work, output, max_files=1, with_correlations=True, compact_every=2)
     _arrive(parts[2:], work, "expression_counts")
     streamed = streams.fact_table_stream(spark, work, output, max_files=1, with_correlations=True, compact_every=2)
-    assert os.path.exists(os.path.join(output, "base_latest"))
+    assert newest_complete(spark, f"{output}/base")[0] == 5
+
+    # Stopped in the middle of a compaction: files without the mark of a complete write.
+    torn = os.path.join(output, "base", "batch_id=7", "torn")
+    os.makedirs(torn)
+    with open(os.path.join(torn, "part-00000.parquet"), "wb") as f:
+        f.write(b"PAR1")
+    streamed = streams.current_facts(spark, output, streams._static_covariates(spark, work))
+    # Stopped after a compaction but before its batch was committed: it runs again.
+    streams.compact(spark, output, 5)
 
     records = tables.read_clinical_records(spark, odd_dir)
     links = cohort.link_clinical_to_files(clinical.prepare_clinical(records), tables.read_sample_files(spark, odd_dir))
