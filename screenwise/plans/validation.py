@@ -103,6 +103,22 @@ class Validation:
         top = screening.top_k_per_group(scores, "fold", k)
         return top.select(F.col("fold").cast("int"), F.col("feature_id").cast("int"), "r")
 
+    def selection_stability(self, runs: int = MLR_RUNS) -> DataFrame:
+        """Per gene selected at least once, the number of (run, held-out fold)
+        pairs and of runs that select it.  Facts are repeated per run only as
+        input of a partial aggregation, not shuffled as such."""
+        numbers = list(range(1, runs + 1))
+        files = with_run_folds(self.study.facts.select("sample_file").distinct(), numbers)
+        facts = per_run(self.study.facts.join(files, "sample_file"), numbers)
+        facts = facts.select(F.struct("run", "feature_id").alias("gene"), "fold", "value", "label")
+        scores = screening.correlation_without_fold(facts, FOLDS, key="gene").select(
+            F.struct("gene.run", "fold").alias("screen"), "gene.feature_id", "r"
+        )
+        top = screening.top_k_per_group(scores, "screen", self.study.k)
+        return top.groupBy(F.col("feature_id").cast("int")).agg(
+            F.count("*").alias("folds"), F.count_distinct("screen.run").alias("runs")
+        ).toDF("feature_id", "folds", "runs")
+
     def fold_selected_rows(self) -> tuple[DataFrame, int]:
         """Per held-out fold g, vectors of that fold's genes for files that have
         all of them, with each file's own fold.  Where a fold has fewer genes than
@@ -215,3 +231,9 @@ def fold_selected_cross_validation_svm(spark: SparkSession, tables_dir: str) ->
     """Cross-validated SVM AUC with genes reselected inside each training fold."""
     preds = Validation(Study(spark, tables_dir)).fold_selected_predictions("svm")
     return pooled_and_per_fold_auc(preds)
+
+
+def gene_selection_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each gene is among the top 100 of the training files, over eight
+    repeated five-fold splits."""
+    return Validation(Study(spark, tables_dir)).selection_stability()

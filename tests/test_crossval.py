@@ -10,7 +10,8 @@ import pytest
 
 from screenwise.operators import crossval
 from screenwise.operators.features import VECTOR_COVARIATES
-from screenwise.plans.validation import Validation, run_folds
+from screenwise.plans import jobs
+from screenwise.plans.validation import Validation, gene_selection_stability, run_folds
 from tests.test_models import _exact_svm
 
 
@@ -112,3 +113,24 @@ def test_folds_may_select_different_numbers_of_genes(spark, vectors, model):
         for i, n in enumerate(names):
             if fold_of[n] == held:
                 assert scored[n] == pytest.approx(want[i], abs=1e-6)
+
+
+def test_selection_stability_counts_folds_and_runs(spark, tiny_dir):
+    facts = jobs.build_fact_table(spark, tiny_dir).select("sample_file", "feature_id", "value", "label").toPandas()
+    label = facts.groupby("sample_file")["label"].first()
+    values = facts.pivot(index="sample_file", columns="feature_id", values="value")
+    folds, runs = {}, {}
+    for run in range(1, 9):
+        fold = values.index.map(_folds(list(values.index), run))
+        for held in range(1, 6):
+            train, y = values[fold != held], label[values.index][fold != held]
+            found = []
+            for gene in train:
+                x = train[gene].dropna()
+                if x.nunique() > 1 and y[x.index].nunique() > 1:
+                    found.append((-round(abs(np.corrcoef(x, y[x.index])[0, 1]), 12), gene))
+            for _, gene in sorted(found)[:100]:
+                folds[gene] = folds.get(gene, 0) + 1
+                runs.setdefault(gene, set()).add(run)
+    got = {r["feature_id"]: (r["folds"], r["runs"]) for r in gene_selection_stability(spark, tiny_dir).collect()}
+    assert got == {gene: (n, len(runs[gene])) for gene, n in folds.items()}
