@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenwise.session import ship_library
-
+from screenwise.operators.components import connected_components
 from screenwise.operators.linear import moment_sums
+from screenwise.session import ship_library
 
 # Node size: (abs(r) - NODE_OFFSET) * NODE_SCALE.
 NODE_OFFSET = 0.16
@@ -251,9 +251,17 @@ def network_degree(networks: DataFrame) -> DataFrame:
     )
 
 
+def gene_modules(pairs: DataFrame, threshold: float = EDGE_THRESHOLD) -> DataFrame:
+    """Connected groups of genes over all pairs with abs(r) above ``threshold``,
+    named by their lowest gene; genes without such a pair have no row."""
+    links = pairs.where(F.abs("r") > threshold).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    modules = connected_components(links).toDF("feature_id", "module")
+    return modules.join(modules.groupBy("module").agg(F.count("*").alias("size")), "module").select("feature_id", "module", "size")
+
+
 def write_gdf(networks: DataFrame, path: str) -> None:
-    """Write one GDF graph per network under ``path/network=<name>/``, replacing
-    earlier output.  Lines are ordered by section (node header, nodes, edge
+    """Write one GDF graph per network under ``path/network=<name>/``;
+    ``path`` must be new.  Lines are ordered by section (node header, nodes, edge
     header, edges) and node id; each network is one file.  Both the positive and
     the negative network get one, even without nodes."""
     always = networks.sparkSession.sql("SELECT explode(array('positive', 'negative')) AS network")
@@ -280,7 +288,7 @@ def write_gdf(networks: DataFrame, path: str) -> None:
         lines.repartition("network")
         .sortWithinPartitions("network", "_section", "_a", "_b")
         .select("network", "value")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("network")
         .text(path)
     )

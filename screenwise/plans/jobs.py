@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.operators import clinical as clin
-from screenwise.operators import cohort, evaluation, features, linear, network, screening
+from screenwise.operators import calibration, cohort, comparison, evaluation, features, linear, network, screening
 from screenwise.plans.study import Study
-from screenwise.session import work_root, written
+from screenwise.session import new_folder, written
 from screenwise.sources import tables, text
 
 # ---------------------------------------------------------------- cleaning and linking
@@ -192,7 +192,7 @@ def mlr_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_and_return(predictions: DataFrame, name: str) -> DataFrame:
     stored = written(predictions, name)
-    text.write_predictions(stored, f"{work_root(stored.sparkSession)}/predictions/{name}")
+    text.write_predictions(stored, new_folder(stored.sparkSession, f"predictions-{name}"))
     return stored
 
 
@@ -256,7 +256,8 @@ def pairwise_correlation_all_features(spark: SparkSession, tables_dir: str) -> D
     return network.all_pairs_correlation(Study(spark, tables_dir).facts)
 
 
-def _networks(study: Study) -> DataFrame:
+def study_networks(study: Study) -> DataFrame:
+    """Node and edge rows of both networks of a study."""
     groups = screening.sign_groups(study.selected)
     pairs = network.vector_pair_correlation(study.spark, study.vectors, study.selected_ids, len(features.VECTOR_COVARIATES))
     return network.gene_networks(groups, pairs)
@@ -264,19 +265,24 @@ def _networks(study: Study) -> DataFrame:
 
 def export_gene_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node and edge rows of both networks; also written as one GDF file each."""
-    networks = written(_networks(Study(spark, tables_dir)), "networks")
-    network.write_gdf(networks, f"{work_root(spark)}/networks")
+    networks = written(study_networks(Study(spark, tables_dir)), "networks")
+    network.write_gdf(networks, new_folder(spark, "networks"))
     return networks
 
 
+def gene_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of genes linked directly or through others by strong correlation."""
+    return network.gene_modules(pairwise_correlation_all_features(spark, tables_dir))
+
+
 def network_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges and summed absolute edge weight of every node of both networks."""
-    return network.network_degree(_networks(Study(spark, tables_dir)))
+    return network.network_degree(study_networks(Study(spark, tables_dir)))
 
 
 def network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node and edge counts of the positive and negative networks."""
-    return network.network_counts(_networks(Study(spark, tables_dir)))
+    return network.network_counts(study_networks(Study(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- prediction files
@@ -318,3 +324,13 @@ def run_auc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def binned_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate pooled AUC from value buckets, without sorting scores."""
     return evaluation.binned_roc_auc(tables.read_fold_scores(spark, tables_dir), SETTING)
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed risk per range of scores, rising with the score, per model setting."""
+    return calibration.calibrate_scores(tables.read_fold_scores(spark, tables_dir), ["model", "regularization"])
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired AUC difference of every two model settings per run, with a 95% interval."""
+    return comparison.compare_settings(tables.read_fold_scores(spark, tables_dir))

@@ -367,3 +367,46 @@ fold_correlation AS (
 ),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY fold ORDER BY abs(r) DESC, feature_id) AS rk FROM fold_correlation)
 SELECT CAST(fold AS INTEGER) AS fold, feature_id, r FROM ranked WHERE rk <= 100"""
+
+GENE_MODULES = f"""WITH RECURSIVE pairs AS ({PAIRWISE_CORRELATION_ALL_FEATURES}),
+links AS (
+  SELECT src AS a, dst AS b FROM pairs WHERE abs(r) > 0.5
+  UNION ALL SELECT dst, src FROM pairs WHERE abs(r) > 0.5
+),
+reached(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+modules AS (SELECT a AS feature_id, min(b) AS module FROM reached GROUP BY a)
+SELECT feature_id, module, count(*) OVER (PARTITION BY module) AS size FROM modules"""
+
+COMPARE_MODELS = """WITH scored AS (
+  SELECT run, sample_file, model, regularization, min(label) AS label, min(score) AS score
+  FROM fold_scores WHERE score IS NOT NULL
+  GROUP BY run, sample_file, model, regularization HAVING count(*) = 1
+),
+pairs AS (
+  SELECT a.run, a.sample_file, a.model AS model_a, a.regularization AS regularization_a, b.model AS model_b,
+         b.regularization AS regularization_b, a.label = 1 AS positive, a.score AS score_a, b.score AS score_b,
+         concat_ws('|', a.run, a.model, coalesce(CAST(a.regularization AS VARCHAR), '-'), b.model,
+                   coalesce(CAST(b.regularization AS VARCHAR), '-')) AS pair
+  FROM scored a JOIN scored b ON a.run = b.run AND a.sample_file = b.sample_file AND a.label = b.label
+   AND (a.model < b.model OR (a.model = b.model AND b.regularization IS NOT NULL
+        AND (a.regularization IS NULL OR a.regularization < b.regularization)))
+),
+shares AS (
+  SELECT x.*,
+         avg(CASE WHEN y.pair IS NULL THEN NULL WHEN x.score_a = y.score_a THEN 0.5
+                  WHEN (x.score_a > y.score_a) = x.positive THEN 1.0 ELSE 0.0 END) AS share_a,
+         avg(CASE WHEN y.pair IS NULL THEN NULL WHEN x.score_b = y.score_b THEN 0.5
+                  WHEN (x.score_b > y.score_b) = x.positive THEN 1.0 ELSE 0.0 END) AS share_b
+  FROM pairs x LEFT JOIN pairs y ON x.pair = y.pair AND x.positive <> y.positive
+  GROUP BY ALL
+),
+summed AS (
+  SELECT run, model_a, regularization_a, model_b, regularization_b, count(*) AS n,
+         avg(share_a) FILTER (positive) AS auc_a, avg(share_b) FILTER (positive) AS auc_b,
+         1.959963984540054 * sqrt(var_samp(share_a - share_b) FILTER (positive) / count(*) FILTER (positive)
+              + var_samp(share_a - share_b) FILTER (NOT positive) / count(*) FILTER (NOT positive)) AS half
+  FROM shares GROUP BY run, model_a, regularization_a, model_b, regularization_b
+)
+SELECT run, model_a, regularization_a, model_b, regularization_b, n, auc_a, auc_b, auc_a - auc_b AS difference,
+       auc_a - auc_b - half AS lo, auc_a - auc_b + half AS hi
+FROM summed"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import crossval, evaluation, features, screening
 from screenwise.plans.study import FOLDS, Study
-from screenwise.session import kept, work_root, written
+from screenwise.session import kept, new_folder, written
 from screenwise.sources import text
 
 MLR_RUNS = 8
@@ -163,7 +163,7 @@ class Validation:
 
 def _written_with_files(predictions: DataFrame, name: str, groups: list[str]) -> DataFrame:
     stored = written(predictions, name)
-    text.write_fold_predictions(stored, f"{work_root(stored.sparkSession)}/predictions/{name}", groups)
+    text.write_fold_predictions(stored, new_folder(stored.sparkSession, f"predictions-{name}"), groups)
     return stored
 
 

@@ -127,6 +127,11 @@ def newest_complete(spark: SparkSession, folder: str) -> tuple[int, str] | None:
     return max(((int(p.rpartition("batch_id=")[2].partition("/")[0]), p) for p in paths), default=None)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the work folder that no other run uses, for output files."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 
@@ -134,6 +139,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     because its input is files on shared storage rather than cached blocks.
     """
     spark = df.sparkSession
-    path = f"{work_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, f"tables/{name}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

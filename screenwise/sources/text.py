@@ -81,17 +81,17 @@ GROUP_TYPES = {"run": "int", "fold": "int", "regularization": "double"}
 
 
 def write_predictions(predictions: DataFrame, path: str, label: str = "label", score: str = "score") -> None:
-    """Headerless tab-separated (label, score) lines; replaces earlier output."""
-    predictions.select(label, score).write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+    """Headerless tab-separated (label, score) lines in a new folder."""
+    predictions.select(label, score).write.mode("errorifexists").option("sep", "\t").option("header", "false").csv(path)
 
 
 def write_fold_predictions(predictions: DataFrame, path: str, groups: list[str], label: str = "label", score: str = "score") -> None:
     """One headerless (label, score) file per group (e.g. run and fold) under
-    ``path/<group>=<value>/``; replaces earlier output."""
+    ``path/<group>=<value>/``; ``path`` must be new."""
     (
         predictions.select(*groups, label, score)
         .repartition(*groups)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("sep", "\t")
         .option("header", "false")
         .partitionBy(*groups)

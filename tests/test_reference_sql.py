@@ -38,6 +38,8 @@ CASES = {
     "pairwise_correlation_all_features": (jobs.pairwise_correlation_all_features, sql.PAIRWISE_CORRELATION_ALL_FEATURES),
     "export_gene_networks": (jobs.export_gene_networks, sql.EXPORT_GENE_NETWORKS),
     "network_counts": (jobs.network_counts, sql.NETWORK_COUNTS),
+    "gene_modules": (jobs.gene_modules, sql.GENE_MODULES),
+    "compare_models": (jobs.compare_models, sql.COMPARE_MODELS),
     "network_degree": (jobs.network_degree, sql.NETWORK_DEGREE),
     "evaluate_prediction_files": (jobs.evaluate_prediction_files, sql.EVALUATE_PREDICTION_FILES),
     "fold_auc": (jobs.fold_auc, sql.FOLD_AUC),

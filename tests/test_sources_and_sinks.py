@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from screenwise.operators import network
@@ -48,7 +50,8 @@ def test_fold_predictions_round_trip_every_line(spark, tmp_path):
     )
     out = str(tmp_path / "preds")
     text.write_fold_predictions(preds, out, ["run", "fold"])
-    text.write_fold_predictions(preds, out, ["run", "fold"])
+    with pytest.raises(AnalysisException):  # files of an earlier run are never removed
+        text.write_fold_predictions(preds.limit(1), out, ["run", "fold"])
     back = text.scan_fold_predictions(spark, out, ["run", "fold"])
     got = sorted((int(r["run"]), int(r["fold"]), r["label"], r["score"]) for r in back.collect())
     assert got == sorted(tuple(r) for r in preds.collect())
