@@ -257,7 +257,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     order = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
     numbered = pieces.withColumn("rank", F.row_number().over(order) - 1).join(sizes.select("length", "part", "before"), ["length", "part"])
-    numbered = numbered.withColumn("number", F.col("rank") + F.col("before")).join(runs, "length")
+    # The plan has one row for each length at most; a join by length would put all full pieces into one task.
+    numbered = numbered.withColumn("number", F.col("rank") + F.col("before")).join(F.broadcast(runs), "length")
     run = F.filter("runs", lambda r: (r["low"] <= F.col("number")) & (F.col("number") < r["high"]))[0]
     placed = numbered.withColumn("run", run).withColumn("at", F.col("number") - F.col("run.low"))
     sequence = F.col("run.first_sequence") + F.floor(F.col("at") / F.col("run.each"))
