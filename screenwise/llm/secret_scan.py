@@ -30,12 +30,18 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# name, operator, value; each name is tried from its first character only
+# name, type between a colon and an equals sign, operator, and a quoted value or
+# the place of a bare one; each name is tried from its first character only
 _PAIR = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[\x20\t]*+(?:=>|:=|[:=])[\x20\t]*+"""
-    r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s,;"'#()\[\]{}]++))""",
+    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[\x20\t]*+"""
+    r"""(?::[\x20\t]*+((?:[\w.|?&*'\x20\t]|<[^=:\n]*>|\[[^=:\n]*\])++)(?==(?![=>])))?+(?:=>|:=|[:=])[\x20\t]*+"""
+    r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|(?=[^\s,;"'#()\[\]{}])())""",
     re.ASCII,
 )
+_BARE = re.compile(r"""[^\s,;"'#()\[\]{}]*+""")
+_BARE_PART = re.compile(r"""[^\s,;"'#()\[\]{}&]*+""")
+#: Words after a colon that name the type of a value, never a constant.
+TYPE_NAMES = {"any", "byte", "bytes", "char", "charsequence", "object", "str", "string", "text", "varchar"}
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 _PLACEHOLDER = re.compile(r"^(?:\$|<|\{|%)|^(?:changeme|example|placeholder|undefined|redacted)$|^(.)\1*$", re.IGNORECASE)
@@ -47,6 +53,8 @@ NAME_WEIGHTS = {
     "encryption": 0.4, "bearer": 0.8, "pass": 0.7,
 }
 MIN_SCORE = 0.6
+#: A value within another one is judged by its beginning, as thousands of them can share one end.
+JUDGED_CHARS = 200
 
 
 def _name_weight(name: str) -> float:
@@ -65,17 +73,33 @@ def _literal_weight(literal: str) -> float:
 
 def _named_literals(text: str) -> Iterator[tuple[int, int]]:
     constants: dict[str, tuple[int, int]] = {}
-    for pair in _PAIR.finditer(text):
-        group = pair.lastindex
+    at = bare_start = bare_end = part_end = 0
+    while pair := _PAIR.search(text, at):
+        name, group = pair[1], pair.lastindex
         start, end = pair.span(group)
-        value = pair[group]
-        if group == 4 and value in constants:
-            start, end = constants[value]
-            value = text[start:end]
-        elif group == 4 and _IDENTIFIER.fullmatch(value) and not any(c.isdigit() for c in value):
-            continue
-        constants[pair[1]] = (start, end)
-        if _name_weight(pair[1]) * _literal_weight(value) >= MIN_SCORE:
+        at = pair.start(2) if pair[2] else pair.end()  # the type may be the name, and the name a label
+        if group == 5:
+            # A bare value may itself be a name with a value, which then ends at "&" as in a query string.
+            if start >= bare_end:
+                bare_start, bare_end = start, _BARE.match(text, start).end()
+            if start == bare_start:
+                end = bare_end
+            else:
+                if start >= part_end:
+                    part_end = _BARE_PART.match(text, start).end()
+                end = part_end
+            word = _IDENTIFIER.match(text, start, end)
+            if word and word.end() == end:
+                if word[0] in constants:
+                    start, end = constants[word[0]]
+                elif not any(c.isdigit() for c in word[0]):
+                    continue
+        if name.lower() not in TYPE_NAMES:
+            constants[name] = (start, end)
+        weight = _name_weight(name)
+        judged = min(end, start + JUDGED_CHARS) if bare_start < start < bare_end else end
+        if weight >= MIN_SCORE and weight * _literal_weight(text[start:judged]) >= MIN_SCORE:
+            at = max(at, end) if group == 5 else at
             yield start, end
 
 
