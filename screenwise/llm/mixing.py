@@ -2,11 +2,12 @@
 
 The tokens of each cell (source, language, topic) are raked by iterative
 proportional fitting: cell weights are scaled to meet the target shares of each
-dimension in turn until all hold.  The ratio of a cell's raked weight to its
-tokens says how much more or less of it the mix wants.  Scaled to the wanted
-size of the mix and capped at 1, it is the probability with which each document
-of the cell is drawn, by a hash of its id, so the same corpus always gives the
-same sample.
+dimension in turn until all hold.  No cell can give more than all its tokens:
+one that is full is held there while the others are raked on.  Where the targets
+cannot be met at the wanted size, the mix shrinks until they can.  A cell's share
+in the mix, as a part of its tokens, is the probability with which each of its
+documents is drawn, by a hash of its id, so the same corpus always gives the same
+sample.
 
 Topics come from a small model: spherical k-means over hashed words, fitted on
 a bounded sample.  Tokens are counted as words.  Null sources and languages are
@@ -26,11 +27,13 @@ from screenwise.session import ship_library
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent that flattens the observed shares of cells into target shares.
 TEMPER = 0.7
-#: Share of all tokens that the mix should hold.
+#: Share of all tokens that the mix should hold, or less if its targets cannot be met at that size.
 KEEP_SHARE = 0.8
 TOPICS, FEATURES, SAMPLE_DOCUMENTS, SAMPLE_CHARS = 8, 512, 2_000, 20_000
 MAX_CELLS = 200_000
 ROUNDS, TOLERANCE = 1_000, 1e-9
+#: Error of a target share, as a part of it, up to which it counts as met, and steps of the search for the largest mix.
+MET, SEARCH_STEPS = 1e-3, 12
 
 
 def _profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,21 +70,69 @@ def tempered_targets(cells: pd.DataFrame, temper: float = TEMPER) -> dict[str, p
     return {d: flat.groupby(cells[d], dropna=False).sum() for d in DIMENSIONS}
 
 
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
-    """Shares of the cells that meet the target shares of every dimension."""
+def _marginals(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each dimension, the number of each cell's value and the target share of each value."""
+    codes = [(targets[d], *pd.factorize(cells[d], use_na_sentinel=False)) for d in targets]
+    return [(code, target.reindex(values, fill_value=0.0).to_numpy(float)) for target, code, values in codes]
+
+
+def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], keep_share: float = 0.0) -> np.ndarray:
+    """Shares of the cells that meet the target shares of every dimension.
+
+    No share is larger than the cell can fill in a mix of ``keep_share`` of all
+    tokens.  If the targets cannot be met so, the shares come near them only.
+    """
     weight = cells["n_tokens"].to_numpy(float)
     weight = weight / max(weight.sum(), 1e-300)
-    codes = {d: pd.factorize(cells[d], use_na_sentinel=False) for d in targets}
-    wanted = {d: targets[d].reindex(values, fill_value=0.0).to_numpy(float) for d, (_, values) in codes.items()}
+    most = weight / keep_share if keep_share else np.full(len(weight), np.inf)
+    marginals = _marginals(cells, targets)
+    wish = weight  # what a cell would get if it could not be full
     for _ in range(ROUNDS):
         worst = 0.0
-        for d, (code, _) in codes.items():
-            now = np.bincount(code, weights=weight, minlength=len(wanted[d]))
-            worst = max(worst, float(np.abs(now - wanted[d]).max(initial=0)))
-            weight = weight * np.divide(wanted[d], now, out=np.zeros(len(now)), where=now > 0)[code]
+        for code, wanted in marginals:
+            now = np.bincount(code, weights=np.minimum(wish, most), minlength=len(wanted))
+            worst = max(worst, float(np.abs(now - wanted).max(initial=0)))
+            full = np.zeros(len(wish), dtype=bool)
+            while True:
+                free = np.bincount(code, weights=np.where(full, 0.0, wish), minlength=len(wanted))
+                left = np.maximum(wanted - np.bincount(code, weights=np.where(full, most, 0.0), minlength=len(wanted)), 0.0)
+                factor = np.divide(left, free, out=np.ones(len(free)), where=free > 0)
+                more = ~full & (wish * factor[code] > most)
+                if not more.any():
+                    break
+                full |= more
+            wish = np.where(full, np.maximum(wish * factor[code], most), wish * factor[code])
         if worst < TOLERANCE:
             break
-    return weight
+    return np.minimum(wish, most)
+
+
+def largest_mix(cells: pd.DataFrame, targets: dict[str, pd.Series], keep_share: float = KEEP_SHARE) -> tuple[float, np.ndarray]:
+    """The largest size up to ``keep_share`` at which the targets can be met, and the cells' shares in that mix."""
+    tokens = cells["n_tokens"].to_numpy(float)
+    marginals = _marginals(cells, targets)
+    high = keep_share
+    for code, wanted in marginals:
+        there = np.bincount(code, weights=tokens, minlength=len(wanted)) / max(tokens.sum(), 1e-300)
+        high = min(high, (there[wanted > 0] / wanted[wanted > 0]).min(initial=high))
+
+    def met(weight: np.ndarray) -> bool:
+        return all((np.abs(np.bincount(code, weights=weight, minlength=len(wanted)) - wanted) <= MET * wanted).all() for code, wanted in marginals)
+
+    weight = rake(cells, targets, high)
+    if met(weight):
+        return high, weight
+    # Without full cells the targets can always be met, in a mix as small as the scarcest cell allows.
+    weight = rake(cells, targets)
+    low = min(high, (tokens[weight > 0] / weight[weight > 0]).min(initial=np.inf) / max(tokens.sum(), 1e-300))
+    for _ in range(SEARCH_STEPS):
+        middle = (low * high) ** 0.5
+        trial = rake(cells, targets, middle)
+        if met(trial):
+            low, weight = middle, trial
+        else:
+            high = middle
+    return low, weight
 
 
 def probabilities(cells: pd.DataFrame, weight: np.ndarray, keep_share: float = KEEP_SHARE) -> np.ndarray:
@@ -126,7 +177,8 @@ def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix")
     if len(cells) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic")
     cells = cells.sort_values(list(DIMENSIONS), ignore_index=True)
-    chance = probabilities(cells, rake(cells, tempered_targets(cells)), keep_share)
+    share, weight = largest_mix(cells, tempered_targets(cells), keep_share)
+    chance = probabilities(cells, weight, share)
     table = [(None if pd.isna(s) else s, None if pd.isna(g) else g, int(t), float(p)) for s, g, t, p in zip(cells["source"], cells["lang"], cells["topic"], chance, strict=True)]
     kinds = dict(rows.dtypes)
     drawn = spark.createDataFrame(table, f"s {kinds['source']}, g {kinds['lang']}, t int, probability double")
