@@ -9,27 +9,36 @@ in the mix, as a part of its tokens, is the probability with which each of its
 documents is drawn, by a hash of its id, so the same corpus always gives the same
 sample.
 
-Topics come from a small model: spherical k-means over hashed words, fitted on
-a bounded sample.  Tokens are counted as words.  Null sources and languages are
-values of their own; a null or empty text has no tokens and topic -1.
+Topics come from spherical k-means over the hashed words of all documents.  The
+vectors have whole numbers, so sums are exact and do not depend on the order of
+rows.  Tokens are counted as words.  Null sources and languages are values of
+their own; a null or empty text has no tokens and topic -1.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.functions.arrays import reduce_partials
 from screenwise.llm.shingles import word_hashes
-from screenwise.session import ship_library
+from screenwise.session import collect_frame, ship_library, written
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent that flattens the observed shares of cells into target shares.
 TEMPER = 0.7
 #: Share of all tokens that the mix should hold, or less if its targets cannot be met at that size.
 KEEP_SHARE = 0.8
-TOPICS, FEATURES, SAMPLE_DOCUMENTS, SAMPLE_CHARS = 8, 512, 2_000, 20_000
+TOPICS, FEATURES = 8, 512
+#: Length of the vectors of documents and topics, in whole numbers of 16 bits.
+LENGTH = 32_767
+#: Most passes over all documents to fit the topics, and the cosine between old and new centres at which they end.
+TOPIC_PASSES, SETTLED = 20, 0.9999
 MAX_CELLS = 200_000
 ROUNDS, TOLERANCE = 1_000, 1e-9
 #: Error of a target share, as a part of it, up to which it counts as met, and steps of the search for the largest mix.
@@ -37,26 +46,57 @@ MET, SEARCH_STEPS = 1e-3, 12
 
 
 def _profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of hashed words, and the number of words."""
+    """Vectors of hashed words, and the number of words."""
     words, counts = word_hashes(texts)
     row = np.repeat(np.arange(len(texts)), counts)
     flat = np.bincount(row * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64), minlength=len(texts) * FEATURES)
-    vectors = np.sqrt(flat.reshape(len(texts), FEATURES))
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12), counts
+    return _scaled(np.sqrt(flat.reshape(len(texts), FEATURES))).astype("<i2"), counts
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(vectors * (LENGTH / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)))
+
+
+def _unpacked(vectors: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), dtype="<i2").reshape(-1, FEATURES).astype(float)
 
 
-def fit_topics(texts: list[str | None], seed: int = 3) -> np.ndarray:
-    """Centres of ``TOPICS`` groups of texts with like words."""
-    vectors, counts = _profiles(texts)
-    vectors = vectors[counts > 0]
-    if not len(vectors):
+def fit_topics(vectors: DataFrame) -> np.ndarray:
+    """Centres of up to ``TOPICS`` groups of documents with like words.
+
+    ``vectors`` has one column of packed vectors, null for documents without
+    words.  Every pass reads all of them; one sum for each topic reaches the driver.
+    """
+    vectors = vectors.toDF("vector").where("vector IS NOT NULL")
+    turns = vectors.select(F.xxhash64("vector").alias("turn")).distinct().orderBy("turn").limit(TOPICS)
+    turns = [row["turn"] for row in turns.collect()]
+    if not turns:
         return np.zeros((1, FEATURES))
-    rng = np.random.default_rng(seed)
-    centres = vectors[rng.choice(len(vectors), min(TOPICS, len(vectors)), replace=False)]
-    for _ in range(20):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    first = vectors.withColumn("turn", F.xxhash64("vector")).where(F.col("turn").isin(turns))
+    first = first.groupBy("turn").agg(F.min("vector").alias("vector")).orderBy("turn")
+    centres = _unpacked([bytes(row["vector"]) for row in first.collect()])
+    tasks = vectors.rdd.getNumPartitions()
+    for _ in range(TOPIC_PASSES):
+
+        def add(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(centres.shape)
+            for batch in batches:
+                for at in range(0, batch.num_rows, 2_000):
+                    part = _unpacked(batch.column(0).slice(at, 2_000).to_pylist())
+                    nearest = (part @ centres.T).argmax(axis=1)
+                    sums += (nearest == np.arange(len(centres))[:, None]).astype(float) @ part
+            used = np.flatnonzero(sums.any(axis=1))
+            columns = [pa.array(used, pa.int32()), pa.array(sums[used].tolist(), pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["topic", "total"])
+
+        partials = vectors.mapInArrow(add, "topic int, total array<double>")
+        sums = collect_frame(reduce_partials(partials, ["topic"], array_sums=["total"], tasks=tasks))
+        moved = centres.copy()
+        moved[sums["topic"].to_numpy()] = _scaled(np.stack(sums["total"]))
+        settled = (moved * centres).sum(axis=1).min() >= SETTLED * LENGTH**2
+        centres = moved
+        if settled:
+            break
     return centres
 
 
@@ -158,21 +198,29 @@ def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix")
     spark = docs.sparkSession
     ship_library(spark)
     columns = [c for c in docs.columns if c != into]
-    sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    centres = fit_topics(sample.limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].to_pylist())
 
-    @F.pandas_udf("topic int, n_tokens long")
+    @F.pandas_udf("vector binary, n_tokens long")
     def profile(texts: pd.Series) -> pd.DataFrame:
-        topic, tokens = np.full(len(texts), -1), np.zeros(len(texts), dtype=np.int64)
+        packed, tokens = [], []
         values = texts.tolist()
         for at in range(0, len(values), 500):
             vectors, counts = _profiles(values[at : at + 500])
-            tokens[at : at + 500] = counts
-            topic[at : at + 500] = np.where(counts > 0, (vectors @ centres.T).argmax(axis=1), -1)
-        return pd.DataFrame({"topic": topic, "n_tokens": tokens})
-
-    rows = docs.select(F.struct(*columns).alias("row"), "source", "lang", profile("text").alias("profile"))
-    rows = rows.select("row", "source", "lang", "profile.topic", "profile.n_tokens")
+            packed += [v.tobytes() if n else None for v, n in zip(vectors, counts, strict=True)]
+            tokens += counts.tolist()
+        return pd.DataFrame({"vector": pd.Series(packed, dtype=object), "n_tokens": pd.Series(tokens, dtype="int64")})
+
+    # Written, as every pass for the topics reads the vectors again.
+    profiled = written(docs.select(F.struct(*columns).alias("row"), profile("text").alias("profile")), "profiles")
+    centres = fit_topics(profiled.select("profile.vector"))
+
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        topic = np.full(len(vectors), -1)
+        there = vectors.notna().to_numpy()
+        topic[there] = (_unpacked(vectors[there].tolist()) @ centres.T).argmax(axis=1)
+        return pd.Series(topic)
+
+    rows = profiled.select("row", "row.source", "row.lang", nearest("profile.vector").alias("topic"), "profile.n_tokens")
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")).limit(MAX_CELLS + 1).toPandas()
     if len(cells) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic")
