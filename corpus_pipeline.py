@@ -45,7 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def draw_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics get their target weights."""
     name = _free_name(docs, "mix")
-    return mixing.with_mix(docs, into=name).where(F.col(name)["kept"]).drop(name)
+    return mixing.with_mix(docs, into=name, tokenizer=tokenizer_path(WORD_TOKENIZER)).where(F.col(name)["kept"]).drop(name)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

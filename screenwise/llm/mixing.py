@@ -11,8 +11,10 @@ sample.
 
 Topics come from spherical k-means over the hashed words of all documents.  The
 vectors have whole numbers, so sums are exact and do not depend on the order of
-rows.  Tokens are counted as words.  Null sources and languages are values of
-their own; a null or empty text has no tokens and topic -1.
+rows.  Tokens are those of a tokenizer file, as words say little about the length
+of code or of languages without spaces; without a file, words are counted.  Null
+sources and languages are values of their own; a null or empty text has no tokens,
+and a text without words has topic -1.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from screenwise.functions.arrays import reduce_partials
 from screenwise.llm.shingles import word_hashes
+from screenwise.llm.tokens import Encoder
 from screenwise.session import collect_frame, ship_library, written
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -189,7 +192,7 @@ def probabilities(cells: pd.DataFrame, weight: np.ndarray, keep_share: float = K
     return np.where(tokens > 0, np.minimum(1, high * ratio), 0.0)
 
 
-def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix") -> DataFrame:
+def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix", tokenizer: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``into``: ``topic``, ``n_tokens``, ``probability``, ``kept``.
 
     An existing column of that name is replaced.  One row for each cell passes
@@ -200,14 +203,17 @@ def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix")
     columns = [c for c in docs.columns if c != into]
 
     @F.pandas_udf("vector binary, n_tokens long")
-    def profile(texts: pd.Series) -> pd.DataFrame:
-        packed, tokens = [], []
-        values = texts.tolist()
-        for at in range(0, len(values), 500):
-            vectors, counts = _profiles(values[at : at + 500])
-            packed += [v.tobytes() if n else None for v, n in zip(vectors, counts, strict=True)]
-            tokens += counts.tolist()
-        return pd.DataFrame({"vector": pd.Series(packed, dtype=object), "n_tokens": pd.Series(tokens, dtype="int64")})
+    def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(tokenizer) if tokenizer else None
+        for texts in batches:
+            packed, tokens = [], []
+            values = texts.tolist()
+            for at in range(0, len(values), 500):
+                part = values[at : at + 500]
+                vectors, counts = _profiles(part)
+                packed += [v.tobytes() if n else None for v, n in zip(vectors, counts, strict=True)]
+                tokens += [len(ids) // 4 for ids in encoder.encode(part)] if encoder else counts.tolist()
+            yield pd.DataFrame({"vector": pd.Series(packed, dtype=object), "n_tokens": pd.Series(tokens, dtype="int64")})
 
     # Written, as every pass for the topics reads the vectors again.
     profiled = written(docs.select(F.struct(*columns).alias("row"), profile("text").alias("profile")), "profiles")
