@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenwise.llm import (
     embedding_dedup,
@@ -12,6 +13,7 @@ from screenwise.llm import (
     mixing,
     near_dedup,
     packing,
+    phrase_index,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -84,3 +86,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of the heading, tables and body of every document."""
     return token_counts.count_by_section(_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in passages of benchmark items, and of which."""
+    index = phrase_index.build_index(_table(spark, tables_dir, "documents"))
+    counted = phrase_index.count_hits(index, phrase_index.find_passages(index, _table(spark, tables_dir, "benchmark")))
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return counted.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated")
+    )

@@ -41,13 +41,14 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words of each text."""
+def word_hashes(texts: list[str | None], is_space: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text.
+    ``is_space`` tells for each byte whether it separates words; a line feed must."""
     parts = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join([*parts, b""]), dtype=np.uint8)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    space = _IS_SPACE[data]
+    space = is_space[data]
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts = edge if space[0] else np.concatenate([[0], edge])
     starts, ends = starts[0::2], starts[1::2]  # every text ends with a line feed
