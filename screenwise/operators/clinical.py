@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.functions.checks import accept_rows
 from screenwise.functions.parsing import N_STAGE_CODES, T_STAGE_CODES, code_lookup, parse_decimal
 
 # The smoking category that means "never smoked", whatever amount is recorded.
@@ -21,6 +22,8 @@ MALE = "Male"
 DAYS_PER_CENTURY = 36525.0
 DAYS_PER_YEAR = 365.25
 PACK_YEAR_SCALE = 100.0
+# Smoking amounts must lie above this; single-digit negative ones are kept as entered.
+LEAST_AMOUNT = -10.0
 
 COVARIATES = ["gender", "tumor_size", "label", "smoking", "age", "tumor_age"]
 
@@ -30,6 +33,7 @@ REJECT_ORDER = ["smoking_amount", "days_to_birth", "age_at_diagnosis", "n_stage"
 
 def _coded_columns(df: DataFrame) -> dict[str, Column]:
     amount = parse_decimal(F.col("smoking_amount"))
+    amount = F.when(amount > LEAST_AMOUNT, amount)
     days = parse_decimal(F.col("days_to_birth"))
     diagnosis_age = parse_decimal(F.col("age_at_diagnosis"))
     non_smoker = F.coalesce(F.col("smoking_category") == NON_SMOKER, F.lit(False))
@@ -70,13 +74,25 @@ def with_checks(records: DataFrame) -> DataFrame:
     )
 
 
-def prepare_clinical(records: DataFrame) -> DataFrame:
-    """One covariate row per record that passes every check; repeats kept."""
-    return (
-        with_checks(records)
-        .filter(F.col("reason").isNull())
-        .select("patient_barcode", *[F.col(f"coded_{name}").alias(name) for name in COVARIATES])
-    )
+def prepare_clinical(records: DataFrame, strict: bool = False) -> DataFrame:
+    """One covariate row per record that passes every check; repeats kept.
+
+    With ``strict``, a record that fails stops the job with an error that names
+    its patient and the check, instead of being left out.
+    """
+    checked = with_checks(records)
+    accepted = accept_rows(F.col("reason"), strict, clinical_record=F.col("patient_barcode"))
+    return checked.filter(accepted).select("patient_barcode", *[F.col(f"coded_{name}").alias(name) for name in COVARIATES])
+
+
+def unstaged_patients(records: DataFrame) -> DataFrame:
+    """Coded covariates of records whose lymph-node stage is unknown but which pass
+    every other check, of patients without any record that passes all."""
+    checked = with_checks(records)
+    staged = checked.filter(F.col("reason").isNull()).select("patient_barcode")
+    unknown = checked.filter((F.col("reason") == "n_stage") & F.col("coded_tumor_size").isNotNull())
+    coded = [F.col(f"coded_{name}").alias(name) for name in COVARIATES if name != "label"]
+    return unknown.join(staged, "patient_barcode", "left_anti").select("patient_barcode", *coded)
 
 
 def clinical_rejects(records: DataFrame) -> DataFrame:

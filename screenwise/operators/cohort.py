@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.functions.checks import accept_rows
 from screenwise.functions.parsing import gene_id, patient_of_barcode
 from screenwise.operators.clinical import COVARIATES
 
@@ -31,6 +32,13 @@ COUNT_SCALE = 10000.0
 # ---------------------------------------------------------------- linking
 
 
+def check_links(sample_files: DataFrame) -> DataFrame:
+    """The file map, stopping the job at the first entry whose barcode is null or too
+    short to name a patient."""
+    reason = F.when(patient_of_barcode(F.col("sample_barcode")).isNull(), F.lit("sample_barcode"))
+    return sample_files.filter(accept_rows(reason, True, file=F.col("sample_file"), barcode=F.col("sample_barcode")))
+
+
 def link_clinical_to_files(clinical: DataFrame, sample_files: DataFrame) -> DataFrame:
     """Re-key coded clinical rows from patient to expression file.
 
@@ -63,14 +71,15 @@ def _expression_checks(rows: DataFrame) -> tuple[Column, Column]:
     return feature, reason
 
 
-def load_expression(rows: DataFrame) -> DataFrame:
+def load_expression(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Gene-level rows with an integer gene id and the count scaled down.
 
     Keeps rows of files ending in the gene-level suffix whose key carries an
-    integer id after the first pipe and whose count is a number.
+    integer id after the first pipe and whose count is a number.  With ``strict``,
+    any other row stops the job with an error that names its file and gene key.
     """
     feature, reason = _expression_checks(rows)
-    return rows.filter(reason.isNull()).select(
+    return rows.filter(accept_rows(reason, strict, file=F.col("sample_file"), gene=F.col("gene_key"))).select(
         "sample_file",
         feature.alias("feature_id"),
         (F.col("normalized_count") / COUNT_SCALE).alias("value"),

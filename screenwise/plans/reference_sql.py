@@ -33,7 +33,7 @@ coded AS (
          WHEN t_stage IN ('T2', 'T2a', 'T2b') THEN 0.5 WHEN t_stage = 'T3' THEN 0.75
          WHEN t_stage = 'T4' THEN 1.0 END AS c_tumor_size,
     CASE WHEN n_stage = 'N0' THEN 0.0 WHEN n_stage IN ('N1', 'N2', 'N3') THEN 1.0 END AS c_label,
-    CASE WHEN smoking_category = 'Lifelong Non-smoker' THEN 0.0 ELSE amount_v / 100.0 END AS c_smoking,
+    CASE WHEN smoking_category = 'Lifelong Non-smoker' THEN 0.0 WHEN amount_v > -10 THEN amount_v / 100.0 END AS c_smoking,
     -days_v / 36525.0 AS c_age,
     -days_v / 365.25 - diag_v AS c_tumor_age
   FROM parsed

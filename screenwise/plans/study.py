@@ -30,11 +30,12 @@ FOLDS = 5
 class Study:
     """Lazily built tables of one study, read from ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str | None, k: int = DEFAULT_K, materialize: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, k: int = DEFAULT_K, materialize: bool = True, strict: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.k = k
         self.materialize = materialize
+        self.strict = strict  # bad input rows stop the job instead of being left out
 
     @classmethod
     def from_frames(
@@ -66,15 +67,16 @@ class Study:
 
     @cached_property
     def clinical(self) -> DataFrame:
-        return clin.prepare_clinical(self.records)
+        return clin.prepare_clinical(self.records, self.strict)
 
     @cached_property
     def links(self) -> DataFrame:
-        return cohort.link_clinical_to_files(self.clinical, self.sample_files)
+        files = cohort.check_links(self.sample_files) if self.strict else self.sample_files
+        return cohort.link_clinical_to_files(self.clinical, files)
 
     @cached_property
     def measurements(self) -> DataFrame:
-        return cohort.load_expression(self.expression_rows)
+        return cohort.load_expression(self.expression_rows, self.strict)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -62,6 +62,39 @@ def test_rejects_name_the_first_failing_check(records):
     }
 
 
+def test_negative_smoking_amounts(spark):
+    made_up = [("A", "Smoker", "-10"), ("B", "Smoker", "-9"), ("C", "Lifelong Non-smoker", "-20"), ("D", None, " -1e1 "), ("E", "Smoker", "-9.99")]
+    rows = [(p, "Male", "T1", "N0", category, amount, "-21915", "59", None) for p, category, amount in made_up]
+    records = spark.createDataFrame(rows, RECORD)
+    assert {r["patient_barcode"]: r["smoking"] for r in clinical.prepare_clinical(records).collect()} == {"B": -0.09, "C": 0.0, "E": -0.0999}
+    assert {(r["patient_barcode"], r["reason"]) for r in clinical.clinical_rejects(records).collect()} == {("A", "smoking_amount"), ("D", "smoking_amount")}
+
+
+@pytest.mark.parametrize("patient,reason", [("P4", "t_stage"), ("P5", "n_stage"), ("P6", "smoking_amount"), ("P8", "days_to_birth"), ("P9", "age_at_diagnosis")])
+def test_strict_mode_names_the_failing_record(records, patient, reason):
+    good = clinical.prepare_clinical(records.where("patient_barcode IN ('P1', 'P2', 'P3')"), strict=True)
+    assert good.count() == 4
+    with pytest.raises(Exception, match=f"check of {reason}, clinical_record {patient}"):
+        clinical.prepare_clinical(records.where(F.col("patient_barcode").isin("P1", patient)), strict=True).collect()
+
+
+def test_strict_mode_for_files_and_expression(spark):
+    schema = "sample_file string, gene_key string, normalized_count double"
+    good = ("a.genes.normalized_results", "G|1", 2.0)
+    assert cohort.load_expression(spark.createDataFrame([good], schema), strict=True).count() == 1
+    for bad, reason in ((("b.txt", "G|1", 1.0), "suffix"), (good[:1] + ("G", 1.0), "gene_key"), (good[:2] + (None,), "count")):
+        with pytest.raises(Exception, match=f"check of {reason}, file {bad[0]}, gene"):
+            cohort.load_expression(spark.createDataFrame([good, bad], schema), strict=True).collect()
+    files = spark.createDataFrame([("a", "PATIENT00001-01A"), ("b", "short")], "sample_file string, sample_barcode string")
+    with pytest.raises(Exception, match="check of sample_barcode, file b, barcode short"):
+        cohort.check_links(files).collect()
+
+
+def test_strict_checks_share_the_scan(records):
+    plan = clinical.prepare_clinical(records, strict=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == 1
+
+
 def test_kept_and_rejected_partition_the_input(records):
     kept = clinical.prepare_clinical(records).count()
     rejected = clinical.clinical_rejects(records).count()
