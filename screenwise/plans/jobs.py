@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.operators import clinical as clin
-from screenwise.operators import calibration, cohort, comparison, evaluation, features, linear, network, screening
+from screenwise.operators import association, calibration, cohort, comparison, evaluation, features, linear, network, screening
 from screenwise.plans.study import Study
 from screenwise.session import new_folder, written
 from screenwise.sources import tables, text
@@ -103,6 +103,11 @@ def sign_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.sign_groups(Study(spark, tables_dir).selected)
 
 
+def gene_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gene's correlation with the label beyond the clinical factors, tested and corrected for their number."""
+    return association.feature_associations(Study(spark, tables_dir, materialize=False).facts)
+
+
 # ---------------------------------------------------------------- vectors and splits
 
 
