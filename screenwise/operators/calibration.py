@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.operators.evaluation import bucketed_counts, score_counts
-from screenwise.session import ship_library
+from screenwise.session import collect_frame, ship_library
 
 RANGE = ["min_score", "max_score", "n", "positives"]
 
@@ -65,3 +67,18 @@ def calibrate_scores(df: DataFrame, groups: list[str], score: str = "score", lab
     )
     pooled = _pooled(_pooled(each, [*groups, "_bucket"]), groups)
     return pooled.withColumn("probability", F.col("positives") / F.col("n"))
+
+
+def likelihood(ranges: DataFrame, score: Column) -> Column:
+    """The probability of the highest of ``ranges`` that starts at ``score`` or below,
+    or of the lowest one; null without any.  ``ranges`` is one group's calibration,
+    in the order of n ** (2 / 3) rows for n scores, and becomes part of the plan."""
+    table = collect_frame(ranges.select("min_score", "probability").orderBy("min_score"))
+    starts, probabilities = table["min_score"].to_numpy(float), table["probability"].to_numpy(float)
+
+    @F.pandas_udf("double")
+    def look_up(values: pd.Series) -> pd.Series:
+        places = np.searchsorted(starts, values.to_numpy(float), side="right") - 1
+        return pd.Series(probabilities[np.maximum(places, 0)])
+
+    return look_up(score) if len(starts) else F.lit(None).cast("double")

@@ -115,6 +115,18 @@ def build_fact_table(measurements: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def patient_facts(measurements: DataFrame, patients: DataFrame, sample_files: DataFrame) -> DataFrame:
+    """Facts of files linked to ``patients``, who have covariates but no label.
+
+    As in the fact table, the smallest of repeated measurements and of repeated
+    covariate rows counts.  ``patient_barcode`` is kept.
+    """
+    covariates = [c for c in patients.columns if c != "patient_barcode"]
+    files = sample_files.select("sample_file", patient_of_barcode(F.col("sample_barcode")).alias("patient_barcode"))
+    linked = patients.join(files, "patient_barcode").groupBy("sample_file").agg(F.min(F.struct(*covariates, "patient_barcode")).alias("c"))
+    return collapse_repeats(measurements).join(linked.select("sample_file", "c.*"), "sample_file")
+
+
 # ---------------------------------------------------------------- audits
 
 

@@ -250,6 +250,21 @@ SELECT feature_id, r, CASE WHEN r > 0 THEN 'positive' ELSE 'negative' END AS net
 
 BUILD_FEATURE_VECTORS = f"WITH {_VECTORS}\nSELECT * FROM vectors"
 
+UNSTAGED_VECTORS = f"""WITH {_SELECTED},
+unstaged AS (
+  SELECT m.sample_file, c.patient_barcode, e.feature_id, e.value, c.c_gender, c.c_tumor_size, c.c_smoking, c.c_age, c.c_tumor_age,
+         row_number() OVER (PARTITION BY e.sample_file, e.feature_id
+                            ORDER BY e.value, c.c_gender, c.c_tumor_size, c.c_smoking, c.c_age, c.c_tumor_age) AS rn
+  FROM checked c JOIN sample_files m ON length(m.sample_barcode) >= 12 AND substr(m.sample_barcode, 1, 12) = c.patient_barcode
+  JOIN measurements e ON e.sample_file = m.sample_file
+  WHERE c.reason = 'n_stage' AND c.c_tumor_size IS NOT NULL AND c.patient_barcode NOT IN (SELECT patient_barcode FROM clinical)
+)
+SELECT sample_file, patient_barcode,
+       list_concat([c_gender, c_age, c_smoking, c_tumor_size, c_tumor_age], list(value ORDER BY feature_id)) AS features
+FROM unstaged WHERE rn = 1 AND feature_id IN (SELECT feature_id FROM selected)
+GROUP BY sample_file, patient_barcode, c_gender, c_age, c_smoking, c_tumor_size, c_tumor_age
+HAVING count(*) = (SELECT k FROM k)"""
+
 INCOMPLETE_SAMPLES = f"""WITH {_SELECTED},
 present AS (
   SELECT f.sample_file, count(s.feature_id) AS present
