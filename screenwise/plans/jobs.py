@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.operators import clinical as clin
-from screenwise.operators import association, calibration, cohort, comparison, evaluation, features, linear, network, screening
+from screenwise.operators import association, calibration, cohort, comparison, evaluation, features, linear, network, screening, wide
 from screenwise.plans.study import Study
-from screenwise.session import new_folder, written
+from screenwise.session import kept, new_folder, written
 from screenwise.sources import tables, text
 
 # ---------------------------------------------------------------- cleaning and linking
@@ -219,6 +219,20 @@ def holdout_auc_mlr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single_auc(study.predictions(study.mlr_model))
 
 
+def all_gene_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of held-out files by the fifty-step regression on the clinical factors and every gene.
+
+    All files of the fact table take part, also those that lack some genes; the
+    first fifth in the order of ``index_rows`` is held out.
+    """
+    facts = Study(spark, tables_dir).facts
+    split = features.holdout_split(features.index_rows(facts.select("sample_file").distinct())).select("sample_file", "split")
+    rows = kept(wide.long_rows(facts, features.VECTOR_COVARIATES).join(split, "sample_file"))
+    train, test = (rows.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    model = kept(wide.fit_wide_regression(train, kept(wide.feature_scales(train))))
+    return wide.score_wide(test, model)
+
+
 def svm_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the linear SVM (lambda 1) on the standardized training vectors."""
     return _weights_frame(spark, Study(spark, tables_dir).svm_model.weights, "slot")
