@@ -117,14 +117,20 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "dir" if fs.getFileStatus(hadoop_path).isDirectory() else "file"
 
 
-def newest_complete(spark: SparkSession, folder: str) -> tuple[int, str] | None:
-    """Batch id and path of the newest table below ``folder/batch_id=N/`` whose
-    write has ended, or None.  Spark marks the end of a write with a file, so no
-    pointer is needed that could itself be half written."""
+def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """For each batch id below ``folder/batch_id=N/``, the path of one table whose
+    write has ended.  Spark marks the end of a write with a file, so no pointer is
+    needed that could itself be half written; a batch that ran twice counts once."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     paths = [status.getPath().getParent().toString() for status in found or []]
-    return max(((int(p.rpartition("batch_id=")[2].partition("/")[0]), p) for p in paths), default=None)
+    return {int(p.rpartition("batch_id=")[2].partition("/")[0]): p for p in sorted(paths)}
+
+
+def newest_complete(spark: SparkSession, folder: str, before: int | None = None) -> tuple[int, str] | None:
+    """Batch id and path of the newest complete table, or None; with ``before``, among earlier batches only."""
+    found = complete_batches(spark, folder)
+    return max(((i, p) for i, p in found.items() if before is None or i < before), default=None)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

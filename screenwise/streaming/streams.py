@@ -7,38 +7,39 @@ checkpoint folder under the shared work folder; a stopped query restarted
 with the same output folder resumes from its last committed batch.
 
 Every sink is a ``foreachBatch`` function whose writes are keyed by the batch
-id, so a batch replayed after a
-failure replaces its own output instead of adding to it.  Tables that replace
-earlier ones always go to a new folder, and readers take the newest complete one:
+id.  Each write goes to a new folder, and readers take one complete table per
+batch, so a batch replayed after a failure counts once:
 
 * the prediction AUC keeps per-score class counts in a streaming
   aggregation (Spark's state store) and recomputes the exact AUC of every
   run from those counts after each batch;
 * the fact table keeps, per batch, the smallest value of each (file, gene)
   key seen in that batch.  Because the kept fact is a minimum, the table is
-  the minimum over the batch files (merge on read), and a replayed or late
-  row can only lower it.  Every ``COMPACT_EVERY`` batches the files are
-  folded into a new base version, so reads do not grow with the stream's age;
-* gene correlations are recomputed after each batch for the genes that the
-  batch touched, from the current facts; a gene whose r became undefined gets
-  a null marker.  The current value of a gene is its row from the latest batch.
+  the minimum over the batch tables (merge on read), and a late row can only
+  lower it.  Every ``COMPACT_EVERY`` batches the tables are folded into a new
+  base version, so reads do not grow with the stream's age;
+* gene correlations come from one row of sums per gene.  A batch looks up the
+  earlier values of its own keys, in the buckets of its own files only, and takes
+  the replaced ones out of the sums.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.operators import clinical as clin
-from screenwise.operators import cohort, evaluation, screening
-from screenwise.session import newest_complete, path_kind, work_root
+from screenwise.operators import cohort, evaluation, running_moments
+from screenwise.session import complete_batches, newest_complete, path_kind, work_root
 from screenwise.sources import tables
 
 PREDICTION_GROUPS = ["model", "regularization", "run"]
 # Batches between compactions of the streamed fact table.
 COMPACT_EVERY = 16
+# Folders over which stored values are spread by file, so that a batch reads few of them.
+FILE_BUCKETS = 64
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -58,8 +59,8 @@ def _bind(stream: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     return stream.select(*[stream[c].cast(kind).alias(name) for c, (name, kind) in zip(stream.columns, fields)])
 
 
-def _batch_path(root: str, part: str, batch_id: int) -> str:
-    return f"{root}/{part}/batch_id={batch_id}"
+def _new_table(root: str, part: str, batch_id: int) -> str:
+    return f"{root}/{part}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -80,7 +81,7 @@ def prediction_auc_stream(spark: SparkSession, tables_dir: str, output: str, max
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         result = evaluation.auc_from_counts(batch, PREDICTION_GROUPS)
-        result.write.parquet(f"{_batch_path(output, 'auc', batch_id)}/{uuid.uuid4().hex}")
+        result.write.parquet(_new_table(output, "auc", batch_id))
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{output}/checkpoint")
     return current_prediction_auc(spark, output)
@@ -101,28 +102,51 @@ def _static_covariates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.file_covariates(links)
 
 
-def current_values(spark: SparkSession, output: str) -> DataFrame:
-    """The smallest value per (file, gene) as of the last committed batch: the
-    latest compacted base and the batch files written after it."""
-    base = newest_complete(spark, f"{output}/base")
-    updates = spark.read.parquet(f"{output}/updates")
-    if base is None:
-        parts = updates.select("sample_file", "feature_id", "value")
-    else:
-        batch_id, path = base
-        newer = updates.filter(F.col("batch_id") > batch_id).select("sample_file", "feature_id", "value")
-        parts = spark.read.parquet(path).select("sample_file", "feature_id", "value").unionByName(newer)
-    return parts.groupBy("sample_file", "feature_id").agg(F.min("value").alias("value"))
+VALUES = "sample_file string, feature_id int, value double"
+
+
+def current_values(spark: SparkSession, output: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The smallest value per (file, gene): the latest compacted base and the batch
+    tables written after it, up to the batch ``before`` and in some file buckets if given."""
+    base = newest_complete(spark, f"{output}/base", before)
+    since, parts = base or (-1, None)
+    updates = [p for i, p in complete_batches(spark, f"{output}/updates").items() if i > since and (before is None or i < before)]
+    tables_of_values = [spark.read.parquet(p) for p in [*([parts] if parts else []), *updates]]
+    chosen = spark.createDataFrame([], VALUES)
+    for table in tables_of_values:
+        if buckets is not None and "bucket" in table.columns:
+            table = table.where(F.col("bucket").isin(buckets))
+        chosen = chosen.unionByName(table.select("sample_file", "feature_id", "value"))
+    return cohort.collapse_repeats(chosen)
+
+
+def _write_values(values: DataFrame, path: str) -> None:
+    """Values in one folder per bucket of files."""
+    bucket = F.pmod(F.xxhash64("sample_file"), F.lit(FILE_BUCKETS)).cast("int")
+    values.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
 
 
 def compact(spark: SparkSession, output: str, batch_id: int) -> None:
-    """Fold the base and all batch files up to ``batch_id`` into a new base.
+    """Fold the base and all batch tables up to ``batch_id`` into a new base.
 
     The new base gets a folder of its own.  Until it is complete, the older base
-    and the batch files give the same minima; a repeated compaction adds
+    and the batch tables give the same minima; a repeated compaction adds
     another base with the same content.
     """
-    current_values(spark, output).write.parquet(f"{_batch_path(output, 'base', batch_id)}/{uuid.uuid4().hex}")
+    _write_values(current_values(spark, output, batch_id + 1), _new_table(output, "base", batch_id))
+
+
+def update_correlations(spark: SparkSession, output: str, batch_id: int, covariates: DataFrame) -> None:
+    """The sums behind the correlations after a batch, from those before it, the
+    batch's own values and the values that they replace."""
+    own = spark.read.parquet(complete_batches(spark, f"{output}/updates")[batch_id])
+    buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
+    earlier = current_values(spark, output, batch_id, buckets).withColumnRenamed("value", "old")
+    changed = own.join(earlier, ["sample_file", "feature_id"], "left").where("old IS NULL OR value < old")
+    labelled = changed.join(covariates.select("sample_file", "label"), "sample_file").select("feature_id", "label", "value", "old")
+    before = newest_complete(spark, f"{output}/moments", batch_id)
+    state = spark.read.parquet(before[1]) if before else spark.createDataFrame([], running_moments.STATE)
+    running_moments.apply_changes(state, labelled).write.parquet(_new_table(output, "moments", batch_id))
 
 
 def current_facts(spark: SparkSession, output: str, covariates: DataFrame) -> DataFrame:
@@ -142,42 +166,35 @@ def fact_table_stream(
     """Run (or resume) the streaming fact table job writing into ``output``.
 
     Each batch quarantines its rejected rows, writes the smallest value of
-    each (file, gene) key it holds, and optionally refreshes the label
-    correlation of the genes it touched.  Returns the current fact table.
+    each (file, gene) key it holds, and optionally updates the sums behind the
+    label correlations.  Returns the current fact table.
     """
     schema = spark.read.parquet(tables.table_path(tables_dir, "expression_counts")).schema
     stream = _bind(stream_table(spark, tables_dir, "expression_counts", schema, max_files), tables.EXPRESSION_FIELDS)
     covariates = _static_covariates(spark, tables_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        cohort.expression_rejects(batch).write.mode("overwrite").parquet(_batch_path(output, "rejects", batch_id))
-        minima = cohort.collapse_repeats(cohort.load_expression(batch))
-        minima.write.mode("overwrite").parquet(_batch_path(output, "updates", batch_id))
+        cohort.expression_rejects(batch).write.parquet(_new_table(output, "rejects", batch_id))
+        _write_values(cohort.collapse_repeats(cohort.load_expression(batch)), _new_table(output, "updates", batch_id))
         if with_correlations:
-            touched = minima.select("feature_id").distinct()
-            facts = current_facts(batch.sparkSession, output, covariates).join(touched, "feature_id", "left_semi")
-            scores = facts.groupBy("feature_id").agg(screening.pearson(F.col("value"), F.col("label")).alias("r"))
-            marked = touched.join(scores, "feature_id", "left")
-            marked.write.mode("overwrite").parquet(_batch_path(output, "correlations", batch_id))
+            update_correlations(batch.sparkSession, output, batch_id, covariates)
         if (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, output, batch_id)
-        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge), f"{output}/checkpoint")
     return current_facts(spark, output, covariates)
 
 
+def current_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """All rows that were quarantined, each batch once."""
+    return spark.read.parquet(*complete_batches(spark, f"{output}/rejects").values())
+
+
 def current_correlations(spark: SparkSession, output: str) -> DataFrame:
-    """Each gene's correlation from the latest batch that touched it; genes
-    whose latest value is undefined have no row."""
-    rows = spark.read.parquet(f"{output}/correlations").select("feature_id", "r", F.col("batch_id").cast("bigint"))
-    latest = Window.partitionBy("feature_id").orderBy(F.col("batch_id").desc())
-    return (
-        rows.withColumn("_rank", F.row_number().over(latest))
-        .filter((F.col("_rank") == 1) & F.col("r").isNotNull())
-        .select("feature_id", "r")
-    )
+    """Each gene's correlation as of the newest batch; undefined ones have no row."""
+    newest = newest_complete(spark, f"{output}/moments")
+    state = spark.read.parquet(newest[1]) if newest else spark.createDataFrame([], running_moments.STATE)
+    return running_moments.correlations(state)
 
 
 def new_output(spark: SparkSession, name: str) -> str:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 
+import numpy as np
 import pyarrow.parquet as pq
 
-from screenwise.operators import clinical, cohort, evaluation, screening
+from screenwise.operators import clinical, cohort, evaluation, running_moments, screening
 from screenwise.session import newest_complete
 from screenwise.sources import tables
 from screenwise.streaming import streams
@@ -54,6 +55,8 @@ def test_fact_table_and_correlations_resume(spark, odd_dir, tmp_path):
         f.write(b"PAR1")
     streamed = streams.current_facts(spark, output, streams._static_covariates(spark, work))
     # Stopped after a compaction but before its batch was committed: it runs again.
+    covariates = streams._static_covariates(spark, work)
+    streams.update_correlations(spark, output, 5, covariates)
     streams.compact(spark, output, 5)
 
     records = tables.read_clinical_records(spark, odd_dir)
@@ -61,7 +64,7 @@ def test_fact_table_and_correlations_resume(spark, odd_dir, tmp_path):
     batch = cohort.build_fact_table(cohort.load_expression(tables.read_expression_counts(spark, odd_dir)), links)
     assert_same(streamed, batch.toPandas())
     assert_same(streams.current_correlations(spark, output), screening.label_correlation(batch).toPandas())
-    rejects = spark.read.parquet(f"{output}/rejects").drop("batch_id")
+    rejects = streams.current_rejects(spark, output)
     assert rejects.count() == cohort.expression_rejects(tables.read_expression_counts(spark, odd_dir)).count()
 
 
@@ -76,3 +79,37 @@ def test_prediction_auc_resume_counts_rows_once(spark, small_dir, tmp_path):
     streamed = streams.prediction_auc_stream(spark, work, output, max_files=2)
     expected = evaluation.roc_auc(tables.read_fold_scores(spark, small_dir), streams.PREDICTION_GROUPS)
     assert_same(streamed.select(*expected.columns), expected.toPandas())
+
+
+def test_replaced_values_leave_the_sums(spark):
+    """Made-up changes to few genes; some become constant again, which sums alone cannot tell."""
+    rng = np.random.default_rng(8)
+    current: dict[tuple, float] = {}
+    state = spark.createDataFrame([], running_moments.STATE)
+    labels = {f: float(f % 3 == 0) for f in range(20)}
+    for turn in range(4):
+        changes = []
+        for gene in range(8):
+            for file in rng.permutation(20)[: rng.integers(0, 21)].tolist():
+                value = 0.1 if gene < 3 and turn >= 2 - gene else 1e4 + round(float(rng.random()), 8)
+                if gene < 3 and turn == 3:
+                    value = 0.05
+                old = current.get((gene, file))
+                if old is None or value < old:
+                    changes.append((gene, labels[file], value, old))
+                    current[gene, file] = value
+        if turn == 3:  # every file of gene 0 gets the same value in the end
+            for file in range(20):
+                changes += [(0, labels[file], 0.01, current.get((0, file)))]
+                current[0, file] = 0.01
+        rows = spark.createDataFrame(changes, "feature_id int, label double, value double, old double")
+        state = running_moments.apply_changes(state, rows)
+    got = {r["feature_id"]: r["r"] for r in running_moments.correlations(state).collect()}
+    want = {}
+    for gene in range(8):
+        files = [f for f in range(20) if (gene, f) in current]
+        x, y = np.array([current[gene, f] for f in files]), np.array([labels[f] for f in files])
+        if len(set(x)) > 1 and len(set(y)) > 1:
+            want[gene] = np.corrcoef(x, y)[0, 1]
+    assert 0 not in want and set(got) == set(want)
+    assert all(abs(got[g] - r) < 1e-9 for g, r in want.items())
