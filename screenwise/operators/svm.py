@@ -64,12 +64,14 @@ CONVERGED = 1e-8
 class FoldTraining:
     """The training rows of one model: those with a fold other than
     ``held_out`` at place ``group`` of their ``folds`` (0: not in that group),
-    scaled as (x - mean) / scale."""
+    scaled as (x - mean) / scale.  With ``places``, the model uses these places of
+    the features only, and rows with NaN at one of them do not train it."""
 
     group: int
     held_out: int
     mean: np.ndarray
     scale: np.ndarray
+    places: np.ndarray | None = None
 
 
 def _training_rows(
@@ -78,7 +80,7 @@ def _training_rows(
     """Per wanted model: its id, its rows of the batch and their signs."""
     if pdf.empty:
         return
-    x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), d)
+    x = np.stack(pdf["features"].to_numpy()).astype(float).reshape(len(pdf), -1 if trainings and trainings[0].places is not None else d)
     s = 2.0 * pdf["label"].to_numpy(dtype=float) - 1.0
     if trainings is None:
         for model, idx in pdf.groupby("model", sort=False).indices.items():
@@ -90,8 +92,12 @@ def _training_rows(
         t = trainings[model]
         own = folds[:, t.group]
         idx = np.flatnonzero((own > 0) & (own != t.held_out))
+        part = x[idx] if t.places is None else x[np.ix_(idx, t.places)]
+        if t.places is not None:
+            complete = ~np.isnan(part).any(axis=1)
+            idx, part = idx[complete], part[complete]
         if len(idx):
-            yield model, (x[idx] - t.mean) / t.scale, s[idx]
+            yield model, (part - t.mean) / t.scale, s[idx]
 
 
 def _smoothed_hinge(z: np.ndarray, mu: float) -> np.ndarray:
@@ -304,8 +310,8 @@ def fit_linear_svms(
 ) -> dict[int, np.ndarray]:
     """Weights of every model id in ``lambdas``.
 
-    ``rows`` has columns features array<double> of width d and label double (0
-    or 1).  With ``trainings``, one for each model id from 0, it also has folds
+    ``rows`` has columns features array<double> of width d (or wider, if the
+    trainings name their places) and label double (0 or 1).  With ``trainings``, one for each model id from 0, it also has folds
     array<int>, and a row trains every model whose description it meets.
     Without, column model int names the one model that a row trains, and the
     features are already standardized.  The caller should pass a written

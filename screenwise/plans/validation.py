@@ -14,15 +14,18 @@ training fold to measure that effect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenwise.operators import crossval, evaluation, features, screening
+from screenwise.operators import crossval, evaluation, features, nested, screening
 from screenwise.plans.study import FOLDS, Study
 from screenwise.session import kept, new_folder, written
 from screenwise.sources import text
 
 MLR_RUNS = 8
+# Repeated runs of the choice of regularization, and what it chooses from.
+CHOICE_RUNS = 5
+CHOICES = [1.0, 10.0]
 # Regularization -> number of repeated runs.
 SVM_SETTINGS = {1.0: 12, 10.0: 5}
 
@@ -161,6 +164,48 @@ class Validation:
         return scored.filter(F.col("gene_fold") == F.col("fold"))
 
 
+    # ------------------------------------------------------------ repeated and nested
+
+    def repeated_folds(self, runs: int) -> DataFrame:
+        """Fold of every file of the fact table in each run (salt = run number)."""
+        files = self.study.facts.select("sample_file").distinct()
+        numbered = files.select("sample_file", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"))
+        return features.kfold_split(features.index_rows(numbered, groups=["run"], salt_col="run"), FOLDS).select("run", "sample_file", "fold")
+
+    def nested_models(self, files: DataFrame, cvs: int) -> nested.NestedModels:
+        """Models with genes reselected in every training set of ``cvs`` cross-validations."""
+        return nested.NestedModels(self.study.facts, files, features.VECTOR_COVARIATES, cvs, FOLDS, self.study.k)
+
+    def choice_of_regularization(self, runs: int = CHOICE_RUNS, choices: list[float] | None = None) -> DataFrame:
+        """Per run, held-out fold and regularization: the AUC that a cross-validation
+        within the other folds gives it, whether it is the best there, and its AUC on
+        the held-out fold.
+
+        Cross-validation 0 of a run splits all files.  Number f splits those outside
+        fold f anew, as if no others existed, so the choice never sees the fold.
+        """
+        choices = CHOICES if choices is None else choices
+        outer = kept(self.repeated_folds(runs))
+        others = F.explode(F.filter(F.sequence(F.lit(1), F.lit(FOLDS)), lambda f: f != F.col("fold"))).alias("outer")
+        inner = features.kfold_split(features.index_rows(outer.select("run", "sample_file", others), groups=["run", "outer"], salt_col="run"), FOLDS)
+        every = outer.select("run", F.lit(0).alias("outer"), "sample_file", "fold").unionByName(inner.select("run", "outer", "sample_file", "fold"))
+        number = ((F.col("run") - 1) * (FOLDS + 1) + F.col("outer")).cast("int")
+        files = kept(every.select("sample_file", number.alias("cv"), "fold"))
+        scores = kept(self.nested_models(files, runs * (FOLDS + 1)).svm_scores(choices))
+        scores = scores.withColumn("run", F.floor(F.col("cv") / (FOLDS + 1)).cast("int") + 1).withColumn("outer", F.col("cv") % (FOLDS + 1))
+        held_out = evaluation.roc_auc(scores.where("outer = 0"), ["run", "fold", "regularization"]).select("run", "fold", "regularization", "auc")
+        within = evaluation.roc_auc(scores.where("outer > 0"), ["run", "outer", "regularization"]).select(
+            "run", F.col("outer").alias("fold"), "regularization", F.col("auc").alias("inner_auc")
+        )
+        settings = self.spark.createDataFrame([(r, f, c) for r in range(1, runs + 1) for f in range(1, FOLDS + 1) for c in choices], "run int, fold int, regularization double")
+        keys = ["run", "fold", "regularization"]
+        rows = settings.join(within, keys, "left").join(held_out, keys, "left")
+        best = Window.partitionBy("run", "fold").orderBy(F.col("inner_auc").desc_nulls_last(), "regularization")
+        rows = rows.withColumn("chosen", F.row_number().over(best) == 1)
+        mean = F.avg(F.when(F.col("chosen"), F.col("auc"))).over(Window.partitionBy("run"))
+        return rows.select(*keys, "inner_auc", "chosen", "auc", mean.alias("run_auc"))
+
+
 def _written_with_files(predictions: DataFrame, name: str, groups: list[str]) -> DataFrame:
     stored = written(predictions, name)
     text.write_fold_predictions(stored, new_folder(stored.sparkSession, f"predictions-{name}"), groups)
@@ -237,3 +282,20 @@ def gene_selection_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each gene is among the top 100 of the training files, over eight
     repeated five-fold splits."""
     return Validation(Study(spark, tables_dir)).selection_stability()
+
+
+def fold_selected_cross_validation_repeated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean AUC of the regression over eight runs with a normal 95% interval, with genes
+    reselected inside every training fold."""
+    validation = Validation(Study(spark, tables_dir))
+    files = kept(validation.repeated_folds(MLR_RUNS).select("sample_file", (F.col("run") - 1).alias("cv"), "fold"))
+    aucs = evaluation.roc_auc(kept(validation.nested_models(files, MLR_RUNS).regression_scores()), ["cv"])
+    summary = evaluation.mean_confidence_interval(aucs.withColumn("all", F.lit(1)), ["all"])
+    one = spark.range(1).select(F.lit(1).alias("all"))
+    return one.join(summary, "all", "left").select(F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd", "lo", "hi")
+
+
+def choose_regularization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SVM's regularization chosen inside the training files of every fold, and the
+    AUC that this way of choosing reaches on the held-out files."""
+    return Validation(Study(spark, tables_dir)).choice_of_regularization()
