@@ -82,9 +82,22 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("item"), keys], ["item", "buckets"])
 
 
+def _join_groups(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the groups of ``i`` and ``j`` in place; a group is named by its first member."""
+    while True:
+        a, b = group[i], group[j]
+        apart = a != b
+        if not apart.any():
+            return
+        i, j = i[apart], j[apart]
+        np.minimum.at(group, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (group != (above := group[group])).any():
+            group[:] = above
+
+
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each vector of a group: copies in the classes linked to it here, and
-    the first vector of the group that it is linked with, itself if it comes first.
+    the first vector of the group that it reaches over links, itself if it comes first.
 
     A pair that shares several buckets counts in the smallest of them only.
     """
@@ -107,7 +120,7 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             i, j = np.nonzero(vectors[a : a + 256] @ vectors.T >= MIN_COSINE)
             i += a
             i, j = i[i != j], j[i != j]
-            np.minimum.at(first, i, j)
+            _join_groups(first, i, j)
             if split:  # pairs within a block meet in several groups and count in one
                 here = (block[i] != block[j]) | first_pair[i]
                 i, j = i[here], j[here]

@@ -26,8 +26,9 @@ FILTERS, WIDTH = 24, 6
 HALF_CHUNK = 128
 #: Labelled documents that the network is fitted on, for each of the two labels.
 SAMPLE_DOCUMENTS = 1_500
-#: Longer documents are scored like all others but not chosen for the fit.
-SAMPLE_CHARS = 50_000
+#: Characters that a document gives to the fit.  A longer one gives excerpts, spread
+#: evenly over its whole text; scoring always reads all of it.
+SAMPLE_CHARS, EXCERPTS = 50_000, 20
 STEPS, BATCH, RATE, SEED = 700, 96, 0.01, 11
 MIN_SCORE = 0.3
 _SLICE = 64 * HALF_CHUNK
@@ -127,13 +128,21 @@ def in_held_out_fold(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
 
 
+def excerpts(text: Column) -> Column:
+    """The text itself, or equal parts of a long one from its beginning to its end."""
+    size, length = SAMPLE_CHARS // EXCERPTS, F.length(text)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda k: (k * ((length - size) / (EXCERPTS - 1))).cast("int") + 1)
+    parts = F.transform(starts, lambda at: F.substring(text, at, F.lit(size)))
+    return F.when(length > SAMPLE_CHARS, F.array_join(parts, "")).otherwise(text)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score``, ``predicted``."""
     ship_library(docs.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~in_held_out_fold(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    usable = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
+    usable = docs.where(F.length("text") > 0).select("doc_id", excerpts(F.col("text")).alias("text"))
     drawn = None
     for label in (0, 1):
         part = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
