@@ -39,7 +39,9 @@ from screenwise.session import ship_library, written
 CAPACITY = 2048
 END_ID = 0
 #: Pieces longer than this share of a sequence are grouped; shorter ones fill gaps.
-LARGE_SHARE = 1 / 8
+#: The bins are planned for each of these shares, and the plan with the fewest is taken.
+#: At one half, every large piece has a bin of its own, and the rest is plain best fit.
+LARGE_SHARES = (1 / 8, 1 / 4, 1 / 2)
 GROUPS = 40
 MAX_COLUMNS = 400
 
@@ -173,12 +175,18 @@ class _Bins:
 
 def plan_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
     """Bin patterns (lengths that share a sequence) with the number of bins of
-    each, for ``counts`` pieces of each length.  All pieces have a place."""
+    each, for ``counts`` pieces of each length.  All pieces have a place, in no
+    more bins than best fit by falling length needs."""
+    plans = [_plan_bins(counts, capacity, share) for share in LARGE_SHARES]
+    return min(plans, key=lambda plan: sum(n for _, n in plan))
+
+
+def _plan_bins(counts: dict[int, int], capacity: int, large_share: float) -> list[tuple[tuple[int, ...], int]]:
     left = Counter({length: n for length, n in counts.items() if n})
     bins = _Bins(capacity)
     if left[capacity]:
         bins.add((capacity,), left.pop(capacity))
-    large = sorted((length for length in left if length > capacity * LARGE_SHARE), reverse=True)
+    large = sorted((length for length in left if length > capacity * large_share), reverse=True)
     total = sum(left[length] for length in large)
     if large:
         share = -(-total // GROUPS)
