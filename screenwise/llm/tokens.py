@@ -22,18 +22,22 @@ class Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit integers in bytes.
 
     ``path`` names a file of the tokenizers library whose pre-tokenizer cuts
-    before a space, as byte-level and word-end vocabularies do.  Strings that
-    look like special tokens are encoded as ordinary text.  With ``places``, it
-    gives the character at which each token starts instead of its id.
+    before a space, as byte-level and word-end vocabularies do.  A special token
+    written out in a text becomes its id, as the library does by default; with
+    ``specials_as_text``, it is encoded as ordinary text, which is safer where
+    texts come from strangers.  With ``places``, it gives the character at which
+    each token starts instead of its id.
     """
 
-    def __init__(self, path: str, places: bool = False):
+    def __init__(self, path: str, places: bool = False, specials_as_text: bool = False):
         self._places = places
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [] if specials_as_text else [t.content for t in added if t.special]
         self._words: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -47,7 +51,7 @@ class Encoder:
         out = []
         for text, own, head in zip(texts, words, heads, strict=True):
             found = [head, *map(get, own[1:])]
-            if None in found or own[0][-1:].isspace():
+            if None in found or own[0][-1:].isspace() or any(special in (text or "") for special in self._specials):
                 out += self._whole([text])
             elif self._places:
                 spaces = np.cumsum([0, *map(len, own[:-1])]) + np.arange(-1, len(own) - 1)
@@ -66,9 +70,10 @@ class Encoder:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode each word with the space before it, all in one text with a
-        line feed after each.  A word that is empty or has white space at an
-        end could share a piece with its neighbours: its texts are encoded whole.
+        """Encode each word with the space before it.  A word that is empty or has
+        white space at an end could share a piece with its neighbours: its texts
+        are encoded whole.  Where tokens start is only known within a text, so for
+        ``places`` the words are joined, with a line feed after each.
         """
         plain = []
         for word in words:
@@ -76,6 +81,11 @@ class Encoder:
                 self._words[word] = None
             else:
                 plain.append(word)
+        if not self._places:
+            for at in range(0, len(plain), 10_000):
+                part = plain[at : at + 10_000]
+                self._words.update(zip(part, self._whole([" " + word for word in part]), strict=True))
+            return
         for at in range(0, len(plain), _LEARNED_TOGETHER):
             part = plain[at : at + _LEARNED_TOGETHER]
             encoded = self._tokenizer.encode(" " + "\n ".join(part) + "\n", add_special_tokens=False)
@@ -84,8 +94,7 @@ class Encoder:
             ends = np.cumsum([len(word) + 2 for word in part]) - 1  # where the line feeds are
             stops = np.searchsorted(token_starts, ends)
             starts = np.searchsorted(token_starts, np.concatenate([[0], ends[:-1] + 1]))
-            if self._places:
-                ids = (token_starts - np.repeat(np.concatenate([[0], ends[:-1] + 1]), np.diff(starts, append=len(ids)))).astype("<u4")
+            ids = (token_starts - np.repeat(np.concatenate([[0], ends[:-1] + 1]), np.diff(starts, append=len(ids)))).astype("<u4")
             data = ids.tobytes()
             for word, a, b in zip(part, (4 * starts).tolist(), (4 * stops).tolist(), strict=True):
                 self._words[word] = data[a:b]
