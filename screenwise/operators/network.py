@@ -14,6 +14,8 @@ network whose own correlation exceeds 0.5 in absolute value.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from screenwise.operators.components import connected_components
 from screenwise.operators.linear import moment_sums
-from screenwise.session import ship_library
+from screenwise.session import collect_frame, kept, ship_library
 
 # Node size: (abs(r) - NODE_OFFSET) * NODE_SCALE.
 NODE_OFFSET = 0.16
@@ -37,6 +39,9 @@ GDF_EDGE_HEADER = "edgedef>node1 Int,node2 Int,weight DOUBLE"
 # holds about ten matrices of a block by a block, whatever the number of features or samples.
 BLOCK = 512
 SAMPLES_AT_ONCE = 256
+# With few pairs of blocks, the samples of a pair are spread over up to this many
+# tasks, each with this many samples at least.
+MAX_SLICES, SLICE_SAMPLES = 8, 10_000
 
 
 def vector_pair_correlation(spark: SparkSession, vectors: DataFrame, ids: list[int], offset: int = 5) -> DataFrame:
@@ -74,9 +79,10 @@ class _BlockSums:
     """Sums over the samples that have both features, for every feature of one
     block with every feature of another."""
 
-    def __init__(self, size: int):
+    def __init__(self, size: int, typical: list[np.ndarray]):
         self.ids = np.zeros((2, size), dtype=np.int64)
-        self.shift = np.full((2, size), np.nan)
+        # Sums are taken about a typical value of each feature, which keeps them free of cancellation.
+        self.shift = [np.append(t, np.zeros(size - len(t))) for t in typical]
         self.n, self.sx, self.sy, self.sxx, self.syy, self.sxy = np.zeros((6, size, size))
         self.low = np.full((2, size, size), np.inf)
         self.high = np.full((2, size, size), -np.inf)
@@ -89,16 +95,13 @@ class _BlockSums:
                 place = np.asarray(block["place"])
                 values[row, place] = block["value"]
                 self.ids[side][place] = block["id"]
-            # Sums are taken about a typical value, which keeps them free of cancellation.
-            new = np.isnan(self.shift[side]) & ~np.isnan(values).all(axis=0)
-            self.shift[side][new] = np.nanmedian(values[:, new], axis=0) if new.any() else 0.0
-            x.append(values - self.shift[side])
+            x.append(values)
             there.append(~np.isnan(values))
         for side in range(2):
             low, high = _shared_extremes(x[side], there[side], there[1 - side])
             self.low[side] = np.minimum(self.low[side], low if side == 0 else low.T)
             self.high[side] = np.maximum(self.high[side], high if side == 0 else high.T)
-        (a, b), (in_a, in_b) = (np.nan_to_num(v) for v in x), (m.astype(float) for m in there)
+        (a, b), (in_a, in_b) = (np.nan_to_num(v - shift) for v, shift in zip(x, self.shift, strict=True)), (m.astype(float) for m in there)
         self.n += in_a.T @ in_b
         self.sx += a.T @ in_b
         self.sy += in_a.T @ b
@@ -106,6 +109,13 @@ class _BlockSums:
         self.syy += in_a.T @ (b * b)
         self.sxy += a.T @ b
 
+    def merge(self, other: _BlockSums) -> None:
+        """Add the sums of other samples."""
+        self.ids = np.maximum(self.ids, other.ids)
+        for name in ("n", "sx", "sy", "sxx", "syy", "sxy"):
+            setattr(self, name, getattr(self, name) + getattr(other, name))
+        self.low, self.high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+
     def correlations(self, same_block: bool) -> pd.DataFrame:
         defined = (self.n >= 2) & (self.low < self.high).all(axis=0)
         i, j = np.nonzero(np.triu(defined, 1) if same_block else defined)
@@ -128,25 +138,42 @@ def _shared_extremes(x: np.ndarray, there: np.ndarray, others: np.ndarray) -> tu
     return lows[:, which.reshape(-1)], highs[:, which.reshape(-1)]
 
 
-def _correlate_blocks(size: int):
-    """Correlations of each pair of blocks, from rows in order of the pair."""
+def _block_sums(size: int, typical: np.ndarray, result):
+    """``result`` of each pair of blocks and slice of samples and their sums, from rows
+    in their order.  ``typical`` has a value for each feature."""
 
     def run(batches):
-        pair, sums = None, None
+        group, sums = None, None
         for pdf in batches:
-            for key, samples in pdf.groupby(["block_a", "block_b"]):
-                if key != pair:
+            for key, samples in pdf.groupby(["block_a", "block_b", "slice"]):
+                if key != group:
                     if sums is not None:
-                        yield sums.correlations(pair[0] == pair[1])
-                    pair, sums = key, _BlockSums(size)
+                        yield result(group, sums)
+                    group, sums = key, _BlockSums(size, [typical[b * size : (b + 1) * size] for b in key[:2]])
                 for at in range(0, len(samples), SAMPLES_AT_ONCE):
                     sums.add(samples.iloc[at : at + SAMPLES_AT_ONCE])
         if sums is not None:
-            yield sums.correlations(pair[0] == pair[1])
+            yield result(group, sums)
 
     return run
 
 
+def _correlated(group: tuple, sums: _BlockSums) -> pd.DataFrame:
+    return sums.correlations(group[0] == group[1])
+
+
+def _packed(group: tuple, sums: _BlockSums) -> pd.DataFrame:
+    return pd.DataFrame({"block_a": [group[0]], "block_b": [group[1]], "sums": [pickle.dumps(sums)]})
+
+
+def _merged_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Correlations of a pair of blocks from the sums of all its slices."""
+    total = pickle.loads(pdf["sums"].iloc[0])
+    for part in pdf["sums"].iloc[1:]:
+        total.merge(pickle.loads(part))
+    return total.correlations(pdf["block_a"].iloc[0] == pdf["block_b"].iloc[0])
+
+
 def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: str = "feature_id", value: str = "value",
                           block: int = BLOCK) -> DataFrame:
     """Pairwise-complete Pearson r for every pair of features src < dst.
@@ -155,12 +182,20 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
     their number, and pairs with fewer than two such samples or a side whose
     smallest value there equals its largest have no row.  ``facts`` has at most
     one value per sample and feature, none of them null.
+
+    Each pair of blocks has tasks of its own.  Where there are fewer pairs than
+    cores, several tasks share the samples of a pair, and their sums are added up.
     """
-    ship_library(facts.sparkSession)
-    place = F.row_number().over(Window.orderBy(feature)) - 1
-    numbered = facts.select(feature).distinct().withColumn("_place", place)
+    spark = facts.sparkSession
+    ship_library(spark)
+    place = F.row_number().over(Window.orderBy(feature)) - 1  # over one row per feature
+    numbered = kept(facts.groupBy(feature).agg(F.percentile_approx(value, 0.5).alias("typical"), F.count("*").alias("n")).withColumn("_place", place))
+    features = collect_frame(numbered.select("_place", "typical", "n").orderBy("_place"))
+    typical, n_blocks = features["typical"].to_numpy(dtype=float), -(-len(features) // block)
+    cores_per_pair = spark.sparkContext.defaultParallelism // max(1, n_blocks * (n_blocks + 1) // 2)
+    slices = max(1, min(MAX_SLICES, cores_per_pair, int(features["n"].max() // SLICE_SAMPLES) if len(features) else 1))
     blocks = (
-        facts.join(numbered, feature)
+        facts.join(numbered.drop("typical", "n"), feature)
         .groupBy(key, F.floor(F.col("_place") / block).cast("int").alias("block"))
         .agg(
             F.collect_list((F.col("_place") % block).cast("int")).alias("place"),
@@ -170,12 +205,16 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
     )
     samples = blocks.groupBy(key).agg(F.collect_list(F.struct("block", "place", "id", "value")).alias("blocks"))
     pairs = (
-        samples.select("blocks", F.explode("blocks").alias("a"))
-        .select("a", F.explode(F.filter("blocks", lambda b: b["block"] >= F.col("a.block"))).alias("b"))
-        .select(F.col("a.block").alias("block_a"), F.col("b.block").alias("block_b"), "a", "b")
+        samples.select("blocks", F.pmod(F.xxhash64(key), F.lit(slices)).alias("slice"), F.explode("blocks").alias("a"))
+        .select("slice", "a", F.explode(F.filter("blocks", lambda b: b["block"] >= F.col("a.block"))).alias("b"))
+        .select(F.col("a.block").alias("block_a"), F.col("b.block").alias("block_b"), "slice", "a", "b")
     )
-    dealt = pairs.repartition("block_a", "block_b").sortWithinPartitions("block_a", "block_b")
-    return dealt.mapInPandas(_correlate_blocks(block), "src int, dst int, n bigint, r double")
+    order = ["block_a", "block_b", "slice"]
+    dealt, out = pairs.repartition(*order).sortWithinPartitions(*order), "src int, dst int, n bigint, r double"
+    if slices == 1:
+        return dealt.mapInPandas(_block_sums(block, typical, _correlated), out)
+    sums = dealt.mapInPandas(_block_sums(block, typical, _packed), "block_a int, block_b int, sums binary")
+    return sums.groupBy("block_a", "block_b").applyInPandas(_merged_correlations, out)
 
 
 def network_nodes(groups: DataFrame, offset: float = NODE_OFFSET, scale: float = NODE_SCALE) -> DataFrame:

@@ -91,8 +91,9 @@ def test_pairs_are_constant_only_over_their_shared_samples(spark):
     assert got[(1, 2)] == pytest.approx(np.corrcoef([0.001, 0.002, 0.004], [5.0, 7.0, 6.0])[0, 1])
 
 
-@pytest.mark.parametrize("block", [5, 512])
-def test_all_pairs_match_numpy(spark, block):
+@pytest.mark.parametrize("block,slice_samples", [(5, 10_000), (512, 10_000), (512, 10)])
+def test_all_pairs_match_numpy(spark, monkeypatch, block, slice_samples):
+    monkeypatch.setattr(network, "SLICE_SAMPLES", slice_samples)
     rng = np.random.default_rng(3)
     x = rng.normal(size=(40, 12)) * 10.0 ** rng.integers(-3, 6, size=12)
     x[rng.random(x.shape) < 0.2] = np.nan
