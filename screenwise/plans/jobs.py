@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenwise.functions.parsing import patient_of_barcode
 from screenwise.operators import clinical as clin
-from screenwise.operators import association, calibration, cohort, comparison, evaluation, features, linear, network, screening, wide
+from screenwise.operators import association, bootstrap, calibration, cohort, comparison, evaluation, features, linear, network, screening, wide
 from screenwise.plans.study import Study
 from screenwise.session import kept, new_folder, written
 from screenwise.sources import tables, text
@@ -353,3 +354,9 @@ def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paired AUC difference of every two model settings per run, with a 95% interval."""
     return comparison.compare_settings(tables.read_fold_scores(spark, tables_dir))
+
+
+def auc_interval_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean AUC per model setting with a 95% interval over other patients, who bring all their files and runs."""
+    scores = bootstrap.with_patient(tables.read_fold_scores(spark, tables_dir), tables.read_sample_files(spark, tables_dir), patient_of_barcode)
+    return bootstrap.auc_intervals(scores, ["model", "regularization"], "run", "patient")
