@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenwise.operators.evaluation import SCORE_BUCKETS, bucketed_counts, join_null_safe, roc_auc, score_counts
+from screenwise.operators.evaluation import bucketed_counts, join_null_safe, roc_auc, score_counts
 from screenwise.session import kept, ship_library
 
 DRAWS = 1_000
 LEAST_PATIENTS = 10  # with a positive, and with a negative row
+RUN_BUCKETS = 4  # values that each run is cut into; each bucket costs a row of sums per draw
 _ROWS_AT_ONCE = 2_000
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 
@@ -71,7 +72,7 @@ def auc_intervals(scores: DataFrame, groups: list[str], run: str, patient: str)
     ship_library(scores.sparkSession)
     keys = [*groups, run]
     rows = kept(scores.where("score IS NOT NULL").select(*keys, "label", "score", F.xxhash64(patient).alias("patient")))
-    buckets = bucketed_counts(rows, score_counts(rows, keys), keys, buckets=SCORE_BUCKETS).select(*keys, "score", "_bucket")
+    buckets = bucketed_counts(rows, score_counts(rows, keys), keys, buckets=RUN_BUCKETS).select(*keys, "score", "_bucket")
     placed = join_null_safe(rows, buckets, [*keys, "score"])
     key_fields = ", ".join(f"{k} {dict(rows.dtypes)[k]}" for k in keys)
 
