@@ -116,7 +116,7 @@ class _BlockSums:
             setattr(self, name, getattr(self, name) + getattr(other, name))
         self.low, self.high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
 
-    def correlations(self, same_block: bool) -> pd.DataFrame:
+    def correlations(self, same_block: bool, above: float | None = None) -> pd.DataFrame:
         defined = (self.n >= 2) & (self.low < self.high).all(axis=0)
         i, j = np.nonzero(np.triu(defined, 1) if same_block else defined)
         n, sx, sy = self.n[i, j], self.sx[i, j], self.sy[i, j]
@@ -124,8 +124,9 @@ class _BlockSums:
         least = (self.high[:, i, j] - self.low[:, i, j]) ** 2 / 2
         var_x = np.maximum(self.sxx[i, j] - sx * sx / n, least[0])
         var_y = np.maximum(self.syy[i, j] - sy * sy / n, least[1])
-        r = (self.sxy[i, j] - sx * sy / n) / np.sqrt(var_x) / np.sqrt(var_y)
-        return pd.DataFrame({"src": self.ids[0][i], "dst": self.ids[1][j], "n": n.astype(np.int64), "r": np.clip(r, -1.0, 1.0)})
+        r = np.clip((self.sxy[i, j] - sx * sy / n) / np.sqrt(var_x) / np.sqrt(var_y), -1.0, 1.0)
+        pairs = pd.DataFrame({"src": self.ids[0][i], "dst": self.ids[1][j], "n": n.astype(np.int64), "r": r})
+        return pairs if above is None else pairs[np.abs(r) > above]
 
 
 def _shared_extremes(x: np.ndarray, there: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,25 +159,22 @@ def _block_sums(size: int, typical: np.ndarray, result):
     return run
 
 
-def _correlated(group: tuple, sums: _BlockSums) -> pd.DataFrame:
-    return sums.correlations(group[0] == group[1])
-
-
 def _packed(group: tuple, sums: _BlockSums) -> pd.DataFrame:
     return pd.DataFrame({"block_a": [group[0]], "block_b": [group[1]], "sums": [pickle.dumps(sums)]})
 
 
-def _merged_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
+def _merged_correlations(pdf: pd.DataFrame, above: float | None) -> pd.DataFrame:
     """Correlations of a pair of blocks from the sums of all its slices."""
     total = pickle.loads(pdf["sums"].iloc[0])
     for part in pdf["sums"].iloc[1:]:
         total.merge(pickle.loads(part))
-    return total.correlations(pdf["block_a"].iloc[0] == pdf["block_b"].iloc[0])
+    return total.correlations(pdf["block_a"].iloc[0] == pdf["block_b"].iloc[0], above)
 
 
 def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: str = "feature_id", value: str = "value",
-                          block: int = BLOCK) -> DataFrame:
-    """Pairwise-complete Pearson r for every pair of features src < dst.
+                          block: int = BLOCK, above: float | None = None) -> DataFrame:
+    """Pairwise-complete Pearson r for every pair of features src < dst, or for those
+    with abs(r) over ``above`` only: the others then never leave their task.
 
     For each pair, r is taken over the samples that have both features; n is
     their number, and pairs with fewer than two such samples or a side whose
@@ -212,9 +210,9 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
     order = ["block_a", "block_b", "slice"]
     dealt, out = pairs.repartition(*order).sortWithinPartitions(*order), "src int, dst int, n bigint, r double"
     if slices == 1:
-        return dealt.mapInPandas(_block_sums(block, typical, _correlated), out)
+        return dealt.mapInPandas(_block_sums(block, typical, lambda group, sums: sums.correlations(group[0] == group[1], above)), out)
     sums = dealt.mapInPandas(_block_sums(block, typical, _packed), "block_a int, block_b int, sums binary")
-    return sums.groupBy("block_a", "block_b").applyInPandas(_merged_correlations, out)
+    return sums.groupBy("block_a", "block_b").applyInPandas(lambda pdf: _merged_correlations(pdf, above), out)
 
 
 def network_nodes(groups: DataFrame, offset: float = NODE_OFFSET, scale: float = NODE_SCALE) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from screenwise.functions.parsing import patient_of_barcode
 from screenwise.operators import clinical as clin
-from screenwise.operators import association, bootstrap, calibration, cohort, comparison, evaluation, features, linear, network, screening, wide
+from screenwise.operators import activity, association, bootstrap, calibration, cohort, comparison, evaluation, features, linear, network, screening, wide
 from screenwise.plans.study import Study
 from screenwise.session import kept, new_folder, written
 from screenwise.sources import tables, text
@@ -292,7 +292,17 @@ def export_gene_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gene_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of genes linked directly or through others by strong correlation."""
-    return network.gene_modules(pairwise_correlation_all_features(spark, tables_dir))
+    return _modules_of(Study(spark, tables_dir).facts)
+
+
+def _modules_of(facts: DataFrame) -> DataFrame:
+    return network.gene_modules(network.all_pairs_correlation(facts, above=network.EDGE_THRESHOLD))
+
+
+def module_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gene module's common activity tested for association with the label beyond the clinical factors."""
+    facts = Study(spark, tables_dir).facts
+    return activity.module_associations(facts, kept(_modules_of(facts)))
 
 
 def network_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
