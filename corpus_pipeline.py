@@ -43,9 +43,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents drawn so that sources, languages and topics get their target weights."""
+    """Documents drawn so that sources, languages and topics get their target weights;
+    those of scarce ones are repeated."""
     name = _free_name(docs, "mix")
-    return mixing.with_mix(docs, into=name, tokenizer=tokenizer_path(WORD_TOKENIZER)).where(F.col(name)["kept"]).drop(name)
+    mixed = mixing.with_mix(docs, into=name, tokenizer=tokenizer_path(WORD_TOKENIZER))
+    return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))).drop(name)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 The tokens of each cell (source, language, topic) are raked by iterative
 proportional fitting: cell weights are scaled to meet the target shares of each
-dimension in turn until all hold.  No cell can give more than all its tokens:
-one that is full is held there while the others are raked on.  Where the targets
-cannot be met at the wanted size, the mix shrinks until they can.  A cell's share
-in the mix, as a part of its tokens, is the probability with which each of its
-documents is drawn, by a hash of its id, so the same corpus always gives the same
-sample.
+dimension in turn until all hold.  Scarce cells repeat their documents, up to
+``MAX_COPIES`` times: a cell that is full is held there while the others are raked
+on, so a few scarce documents never decide how large the mix is.  A cell's share
+in the mix, as a part of its tokens, is the number of copies expected of each of its
+documents.  A hash of the id decides about the fraction, so the same corpus always
+gives the same sample.
 
 Topics come from spherical k-means over the hashed words of all documents.  The
 vectors have whole numbers, so sums are exact and do not depend on the order of
@@ -35,8 +35,8 @@ from screenwise.session import collect_frame, ship_library, written
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent that flattens the observed shares of cells into target shares.
 TEMPER = 0.7
-#: Share of all tokens that the mix should hold, or less if its targets cannot be met at that size.
-KEEP_SHARE = 0.8
+#: Size of the mix, as a share of all tokens, and how often a document can be in it.
+KEEP_SHARE, MAX_COPIES = 0.8, 4
 TOPICS, FEATURES = 8, 512
 #: Length of the vectors of documents and topics, in whole numbers of 16 bits.
 LENGTH = 32_767
@@ -44,8 +44,6 @@ LENGTH = 32_767
 TOPIC_PASSES, SETTLED = 20, 0.9999
 MAX_CELLS = 200_000
 ROUNDS, TOLERANCE = 1_000, 1e-9
-#: Error of a target share, as a part of it, up to which it counts as met, and steps of the search for the largest mix.
-MET, SEARCH_STEPS = 1e-3, 12
 
 
 def _profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +111,34 @@ def tempered_targets(cells: pd.DataFrame, temper: float = TEMPER) -> dict[str, p
     return {d: flat.groupby(cells[d], dropna=False).sum() for d in DIMENSIONS}
 
 
+def given_targets(cells: pd.DataFrame, given: dict[str, dict], keep_share: float = KEEP_SHARE, copies: int = MAX_COPIES) -> dict[str, pd.Series]:
+    """Target shares of each dimension: the ``given`` weights of its values, or flattened ones without any.
+
+    Values that ``given`` does not list get no share; None stands for null.  A value
+    that cannot fill its share with ``copies`` of all its tokens gets what it can
+    fill, and the others of its dimension share the rest.
+    """
+    if unknown := set(given) - set(DIMENSIONS):
+        raise ValueError(f"no such dimensions to mix by: {sorted(unknown)}")
+    targets, total = tempered_targets(cells), max(float(cells["n_tokens"].sum()), 1e-300)
+    for dimension, target in targets.items():
+        there = cells["n_tokens"].groupby(cells[dimension], dropna=False).sum().reindex(target.index).to_numpy(float)
+        weights = given.get(dimension)
+        wanted = target.to_numpy(float) if weights is None else np.array([weights.get(None if pd.isna(v) else v, 0.0) for v in target.index], float)
+        wanted = np.where(there > 0, wanted, 0.0)
+        if len(wanted) and there.any() and not wanted.any():
+            raise ValueError(f"none of the values to mix by {dimension} has tokens")
+        most, full = there / total * copies / keep_share, np.zeros(len(wanted), dtype=bool)
+        while True:
+            free = wanted[~full].sum()
+            share = np.where(full, most, wanted * (1 - most[full].sum()) / max(free, 1e-300))
+            if not (more := ~full & (share > most)).any():
+                break
+            full |= more
+        targets[dimension] = pd.Series(share, index=target.index)
+    return targets
+
+
 def _marginals(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each dimension, the number of each cell's value and the target share of each value."""
     codes = [(targets[d], *pd.factorize(cells[d], use_na_sentinel=False)) for d in targets]
@@ -122,8 +148,8 @@ def _marginals(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> list[tuple
 def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], keep_share: float = 0.0) -> np.ndarray:
     """Shares of the cells that meet the target shares of every dimension.
 
-    No share is larger than the cell can fill in a mix of ``keep_share`` of all
-    tokens.  If the targets cannot be met so, the shares come near them only.
+    No share is larger than the cell can fill, without repeats, in a mix of
+    ``keep_share`` of all tokens.  If the targets cannot be met so, the shares come near them only.
     """
     weight = cells["n_tokens"].to_numpy(float)
     weight = weight / max(weight.sum(), 1e-300)
@@ -150,52 +176,28 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], keep_share: float =
     return np.minimum(wish, most)
 
 
-def largest_mix(cells: pd.DataFrame, targets: dict[str, pd.Series], keep_share: float = KEEP_SHARE) -> tuple[float, np.ndarray]:
-    """The largest size up to ``keep_share`` at which the targets can be met, and the cells' shares in that mix."""
-    tokens = cells["n_tokens"].to_numpy(float)
-    marginals = _marginals(cells, targets)
-    high = keep_share
-    for code, wanted in marginals:
-        there = np.bincount(code, weights=tokens, minlength=len(wanted)) / max(tokens.sum(), 1e-300)
-        high = min(high, (there[wanted > 0] / wanted[wanted > 0]).min(initial=high))
-
-    def met(weight: np.ndarray) -> bool:
-        return all((np.abs(np.bincount(code, weights=weight, minlength=len(wanted)) - wanted) <= MET * wanted).all() for code, wanted in marginals)
-
-    weight = rake(cells, targets, high)
-    if met(weight):
-        return high, weight
-    # Without full cells the targets can always be met, in a mix as small as the scarcest cell allows.
-    weight = rake(cells, targets)
-    low = min(high, (tokens[weight > 0] / weight[weight > 0]).min(initial=np.inf) / max(tokens.sum(), 1e-300))
-    for _ in range(SEARCH_STEPS):
-        middle = (low * high) ** 0.5
-        trial = rake(cells, targets, middle)
-        if met(trial):
-            low, weight = middle, trial
-        else:
-            high = middle
-    return low, weight
-
-
-def probabilities(cells: pd.DataFrame, weight: np.ndarray, keep_share: float = KEEP_SHARE) -> np.ndarray:
-    """Probability of each cell's documents, so that ``keep_share`` of all tokens is expected."""
+def expected_copies(cells: pd.DataFrame, weight: np.ndarray, keep_share: float = KEEP_SHARE, copies: int = MAX_COPIES) -> np.ndarray:
+    """Copies expected of each cell's documents, ``copies`` at most, so that the mix
+    has ``keep_share`` of all tokens, or as many as the cells with a weight can fill."""
     tokens = cells["n_tokens"].to_numpy(float)
     ratio = np.divide(weight * tokens.sum(), tokens, out=np.zeros(len(weight)), where=tokens > 0)
-    low, high = 0.0, 1.0 / max(ratio[ratio > 0].min(initial=1.0), 1e-12)
+    low, high = 0.0, copies / max(ratio[ratio > 0].min(initial=1.0), 1e-12)
     for _ in range(100):
         scale = (low + high) / 2
-        if (np.minimum(1, scale * ratio) * tokens).sum() < keep_share * tokens.sum():
+        if (np.minimum(copies, scale * ratio) * tokens).sum() < keep_share * tokens.sum():
             low = scale
         else:
             high = scale
-    return np.where(tokens > 0, np.minimum(1, high * ratio), 0.0)
+    return np.where(tokens > 0, np.minimum(copies, high * ratio), 0.0)
 
 
-def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix", tokenizer: str | None = None) -> DataFrame:
-    """``docs`` with a struct column ``into``: ``topic``, ``n_tokens``, ``probability``, ``kept``.
+def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix", tokenizer: str | None = None,
+             targets: dict[str, dict] | None = None, copies: int = MAX_COPIES) -> DataFrame:
+    """``docs`` with a struct column ``into``: ``topic``, ``n_tokens``, ``expected_copies``, ``copies``, ``kept``.
 
-    An existing column of that name is replaced.  One row for each cell passes
+    ``targets`` gives weights to the values of some dimensions, as in
+    ``{"lang": {"en": 3, "de": 1}}``; the others have their flattened shares.
+    An existing column named ``into`` is replaced.  One row for each cell passes
     through the driver, ``MAX_CELLS`` at most.
     """
     spark = docs.sparkSession
@@ -231,13 +233,15 @@ def with_mix(docs: DataFrame, keep_share: float = KEEP_SHARE, into: str = "mix",
     if len(cells) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic")
     cells = cells.sort_values(list(DIMENSIONS), ignore_index=True)
-    share, weight = largest_mix(cells, tempered_targets(cells), keep_share)
-    chance = probabilities(cells, weight, share)
-    table = [(None if pd.isna(s) else s, None if pd.isna(g) else g, int(t), float(p)) for s, g, t, p in zip(cells["source"], cells["lang"], cells["topic"], chance, strict=True)]
+    weight = rake(cells, given_targets(cells, targets or {}, keep_share, copies), keep_share / copies)
+    expected = expected_copies(cells, weight, keep_share, copies)
+    table = [(None if pd.isna(s) else s, None if pd.isna(g) else g, int(t), float(p)) for s, g, t, p in zip(cells["source"], cells["lang"], cells["topic"], expected, strict=True)]
     kinds = dict(rows.dtypes)
-    drawn = spark.createDataFrame(table, f"s {kinds['source']}, g {kinds['lang']}, t int, probability double")
+    drawn = spark.createDataFrame(table, f"s {kinds['source']}, g {kinds['lang']}, t int, expected double")
     match = F.col("source").eqNullSafe(F.col("s")) & F.col("lang").eqNullSafe(F.col("g")) & (F.col("topic") == F.col("t"))
     rows = rows.join(F.broadcast(drawn), match, "left")
-    turn = (F.pmod(F.xxhash64(F.col("row.doc_id"), F.lit(5)), F.lit(2**53)) / F.lit(float(2**53))).alias("turn")
-    kept = turn < F.coalesce("probability", F.lit(0.0))
-    return rows.select(*[F.col("row")[c].alias(c) for c in columns], F.struct("topic", "n_tokens", "probability", kept.alias("kept")).alias(into))
+    turn = (F.pmod(F.xxhash64(F.col("row.doc_id"), F.lit(5)), F.lit(2**53)) / F.lit(float(2**53)))
+    number = F.ceil(F.coalesce("expected", F.lit(0.0)) - F.col("turn")).cast("int")
+    rows = rows.withColumn("turn", turn).withColumn("copies", number)
+    mix = F.struct("topic", "n_tokens", F.coalesce("expected", F.lit(0.0)).alias("expected_copies"), "copies", (F.col("copies") > 0).alias("kept"))
+    return rows.select(*[F.col("row")[c].alias(c) for c in columns], mix.alias(into))

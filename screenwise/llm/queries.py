@@ -67,7 +67,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document, its cell, tokens, and whether the mix draws it."""
+    """For every document, its cell, tokens, and how many copies of it the mix has."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
     mixed = mixing.with_mix(docs, tokenizer=tokenizer_path(WORD_TOKENIZER))
     return mixed.select("doc_id", "source", "lang", "mix.*")
