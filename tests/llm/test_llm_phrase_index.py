@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from screenwise.llm import phrase_index
@@ -86,6 +87,17 @@ def test_slices_of_candidates(monkeypatch):
     assert len(starts(2)) == 5
 
 
+def test_row_groups_stay_small(spark):
+    """Tasks hold a row group at a time, so it must not take in all segments of a partition."""
+    docs = spark.range(0, 600, 1, 1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 2000), i -> id * 2000 + i), ' ') AS text")
+    index = phrase_index.build_index(docs)
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in index.inputFiles()]
+    sizes = [meta.row_group(i).total_byte_size for meta in files for i in range(meta.num_row_groups)]
+    assert index.count() == len(sizes) > 1
+    assert max(sizes) < 16 << 20
+    assert index.selectExpr("sum(size(ids))").first()[0] == 600
+
+
 def test_empty_tables_and_other_columns(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     docs = spark.createDataFrame([(1, "a b", 5, "x")], "doc_id long, text string, segment int, ids string")
