@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.operators.evaluation import Z_95, join_null_safe, score_ranks
+from screenwise.session import kept
 
 
 def paired_scores(df: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def paired_scores(df: DataFrame) -> DataFrame:
     )
 
 
-def _with_share(pairs: DataFrame, side: str) -> DataFrame:
-    """``pairs`` with ``share_<side>``, each file's rank share under that setting."""
+def _with_share(shares: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """``shares`` with ``share_<side>``, each file's rank share among ``pairs`` under that setting."""
     groups, score = ["run", "pair"], f"score_{side}"
     ranks = score_ranks(pairs, groups, score).select(
         *groups, score,
@@ -43,16 +44,18 @@ def _with_share(pairs: DataFrame, side: str) -> DataFrame:
         F.try_divide(F.col("P") - F.col("pos_below") - 0.5 * F.col("pos"), F.col("P")).alias("_as_negative"),
     )
     share = F.when(F.col("label") == 1, F.col("_as_positive")).otherwise(F.col("_as_negative"))
-    return join_null_safe(pairs, ranks, [*groups, score]).withColumn(f"share_{side}", share).drop("_as_positive", "_as_negative")
+    return join_null_safe(shares, ranks, [*groups, score]).withColumn(f"share_{side}", share).drop("_as_positive", "_as_negative")
 
 
 def compare_settings(df: DataFrame) -> DataFrame:
     """AUC difference of every two settings per run, with a 95% interval.
 
     The AUCs are null without both classes, the interval with fewer than two
-    files of either class.
+    files of either class.  The paired scores are written once, as the ranks
+    under both settings read them several times.
     """
-    shares = _with_share(_with_share(paired_scores(df), "a"), "b")
+    pairs = kept(paired_scores(df))
+    shares = _with_share(_with_share(pairs, pairs, "a"), pairs, "b")
     positive = F.col("label") == 1
     d = F.col("share_a") - F.col("share_b")
     found = shares.groupBy("run", "pair").agg(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from screenwise.operators import evaluation, features, linear
+from screenwise.operators import comparison, evaluation, features, linear
 
 # Published AUCs of twelve repeated SVM runs and their normal 95% interval.
 PUBLISHED_RUNS = [0.7141, 0.7373, 0.7093, 0.6888, 0.682, 0.7083, 0.6905, 0.7043, 0.6923, 0.7146, 0.6924, 0.7138]
@@ -118,3 +118,12 @@ def test_binned_auc_with_few_positives_beside_a_repeated_score(spark):
     scores = spark.createDataFrame(rows, "model string, score double, label double")
     exact = evaluation.roc_auc(scores, ["model"]).first()["auc"]
     assert evaluation.binned_roc_auc(scores, ["model"]).first()["auc"] == pytest.approx(exact, abs=0.002)
+
+
+def test_paired_scores_are_made_once(spark):
+    """The ranks under both settings read the stored pairs."""
+    rows = [("a", None, 1, f"f{i}", float(i % 2), i / 8) for i in range(8)] + [("b", 1.0, 1, f"f{i}", float(i % 2), i % 3 / 8) for i in range(8)]
+    scores = spark.createDataFrame(rows, "model string, regularization double, run int, sample_file string, label double, score double")
+    compared = comparison.compare_settings(scores)
+    assert "collect_list" not in compared._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r)[:8] for r in compared.collect()] == [(1, "a", None, "b", 1.0, 8, 0.625, 0.59375)]
