@@ -14,6 +14,7 @@ network whose own correlation exceeds 0.5 in absolute value.
 
 from __future__ import annotations
 
+import copy
 import pickle
 
 import numpy as np
@@ -39,9 +40,9 @@ GDF_EDGE_HEADER = "edgedef>node1 Int,node2 Int,weight DOUBLE"
 # holds about ten matrices of a block by a block, whatever the number of features or samples.
 BLOCK = 512
 SAMPLES_AT_ONCE = 256
-# With few pairs of blocks, the samples of a pair are spread over up to this many
-# tasks, each with this many samples at least.
-MAX_SLICES, SLICE_SAMPLES = 8, 10_000
+# Samples that a task takes of a pair of blocks, about; more are spread over several
+# tasks.  Their sums are added up in bands of this many features.
+SLICE_SAMPLES, BAND = 20_000, 64
 
 
 def vector_pair_correlation(spark: SparkSession, vectors: DataFrame, ids: list[int], offset: int = 5) -> DataFrame:
@@ -80,7 +81,7 @@ class _BlockSums:
     block with every feature of another."""
 
     def __init__(self, size: int, typical: list[np.ndarray]):
-        self.ids = np.zeros((2, size), dtype=np.int64)
+        self.start, self.ids = 0, np.zeros((2, size), dtype=np.int64)
         # Sums are taken about a typical value of each feature, which keeps them free of cancellation.
         self.shift = [np.append(t, np.zeros(size - len(t))) for t in typical]
         self.n, self.sx, self.sy, self.sxx, self.syy, self.sxy = np.zeros((6, size, size))
@@ -109,16 +110,25 @@ class _BlockSums:
         self.syy += in_a.T @ (b * b)
         self.sxy += a.T @ b
 
+    def band(self, start: int) -> _BlockSums:
+        """The sums of a few features of the first block, from place ``start`` on."""
+        part, rows = copy.copy(self), slice(start, start + BAND)
+        part.start, part.ids = start, [self.ids[0][rows], self.ids[1]]
+        for name in ("n", "sx", "sy", "sxx", "syy", "sxy"):
+            setattr(part, name, getattr(self, name)[rows])
+        part.low, part.high, part.shift = self.low[:, rows], self.high[:, rows], None
+        return part
+
     def merge(self, other: _BlockSums) -> None:
         """Add the sums of other samples."""
-        self.ids = np.maximum(self.ids, other.ids)
+        self.ids = [np.maximum(mine, own) for mine, own in zip(self.ids, other.ids, strict=True)]
         for name in ("n", "sx", "sy", "sxx", "syy", "sxy"):
             setattr(self, name, getattr(self, name) + getattr(other, name))
         self.low, self.high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
 
     def correlations(self, same_block: bool, above: float | None = None) -> pd.DataFrame:
         defined = (self.n >= 2) & (self.low < self.high).all(axis=0)
-        i, j = np.nonzero(np.triu(defined, 1) if same_block else defined)
+        i, j = np.nonzero(np.triu(defined, 1 + self.start) if same_block else defined)
         n, sx, sy = self.n[i, j], self.sx[i, j], self.sy[i, j]
         # A spread of s has a sum of squares of at least s^2 / 2, whatever is lost in rounding.
         least = (self.high[:, i, j] - self.low[:, i, j]) ** 2 / 2
@@ -160,11 +170,12 @@ def _block_sums(size: int, typical: np.ndarray, result):
 
 
 def _packed(group: tuple, sums: _BlockSums) -> pd.DataFrame:
-    return pd.DataFrame({"block_a": [group[0]], "block_b": [group[1]], "sums": [pickle.dumps(sums)]})
+    starts = range(0, len(sums.n), BAND)
+    return pd.DataFrame({"block_a": group[0], "block_b": group[1], "band": starts, "sums": [pickle.dumps(sums.band(s)) for s in starts]})
 
 
 def _merged_correlations(pdf: pd.DataFrame, above: float | None) -> pd.DataFrame:
-    """Correlations of a pair of blocks from the sums of all its slices."""
+    """Correlations of a band of a pair of blocks from the sums of all its slices."""
     total = pickle.loads(pdf["sums"].iloc[0])
     for part in pdf["sums"].iloc[1:]:
         total.merge(pickle.loads(part))
@@ -181,8 +192,8 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
     smallest value there equals its largest have no row.  ``facts`` has at most
     one value per sample and feature, none of them null.
 
-    Each pair of blocks has tasks of its own.  Where there are fewer pairs than
-    cores, several tasks share the samples of a pair, and their sums are added up.
+    Each pair of blocks has tasks of its own.  Several tasks share the samples of a
+    pair if these are many, and their sums are added up.
     """
     spark = facts.sparkSession
     ship_library(spark)
@@ -190,8 +201,7 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
     numbered = kept(facts.groupBy(feature).agg(F.percentile_approx(value, 0.5).alias("typical"), F.count("*").alias("n")).withColumn("_place", place))
     features = collect_frame(numbered.select("_place", "typical", "n").orderBy("_place"))
     typical, n_blocks = features["typical"].to_numpy(dtype=float), -(-len(features) // block)
-    cores_per_pair = spark.sparkContext.defaultParallelism // max(1, n_blocks * (n_blocks + 1) // 2)
-    slices = max(1, min(MAX_SLICES, cores_per_pair, int(features["n"].max() // SLICE_SAMPLES) if len(features) else 1))
+    slices = -(-int(features["n"].max()) // SLICE_SAMPLES) if len(features) else 1
     blocks = (
         facts.join(numbered.drop("typical", "n"), feature)
         .groupBy(key, F.floor(F.col("_place") / block).cast("int").alias("block"))
@@ -208,11 +218,14 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
         .select(F.col("a.block").alias("block_a"), F.col("b.block").alias("block_b"), "slice", "a", "b")
     )
     order = ["block_a", "block_b", "slice"]
-    dealt, out = pairs.repartition(*order).sortWithinPartitions(*order), "src int, dst int, n bigint, r double"
+    # Numbered without gaps, so that no task gets two slices by chance while another has none.
+    task = ((F.col("block_b") * (F.col("block_b") + 1) / 2 + F.col("block_a")) * slices + F.col("slice")).cast("int")
+    tasks = max(1, slices * n_blocks * (n_blocks + 1) // 2)
+    dealt, out = pairs.repartitionById(tasks, task).sortWithinPartitions(*order), "src int, dst int, n bigint, r double"
     if slices == 1:
         return dealt.mapInPandas(_block_sums(block, typical, lambda group, sums: sums.correlations(group[0] == group[1], above)), out)
-    sums = dealt.mapInPandas(_block_sums(block, typical, _packed), "block_a int, block_b int, sums binary")
-    return sums.groupBy("block_a", "block_b").applyInPandas(lambda pdf: _merged_correlations(pdf, above), out)
+    sums = dealt.mapInPandas(_block_sums(block, typical, _packed), "block_a int, block_b int, band int, sums binary")
+    return sums.groupBy("block_a", "block_b", "band").applyInPandas(lambda pdf: _merged_correlations(pdf, above), out)
 
 
 def network_nodes(groups: DataFrame, offset: float = NODE_OFFSET, scale: float = NODE_SCALE) -> DataFrame:

@@ -91,7 +91,7 @@ def test_pairs_are_constant_only_over_their_shared_samples(spark):
     assert got[(1, 2)] == pytest.approx(np.corrcoef([0.001, 0.002, 0.004], [5.0, 7.0, 6.0])[0, 1])
 
 
-@pytest.mark.parametrize("block,slice_samples", [(5, 10_000), (512, 10_000), (512, 10)])
+@pytest.mark.parametrize("block,slice_samples", [(5, 10_000), (512, 10_000), (512, 10), (5, 10)])
 def test_all_pairs_match_numpy(spark, monkeypatch, block, slice_samples):
     monkeypatch.setattr(network, "SLICE_SAMPLES", slice_samples)
     rng = np.random.default_rng(3)
@@ -104,3 +104,18 @@ def test_all_pairs_match_numpy(spark, monkeypatch, block, slice_samples):
     for (i, j), r in got.items():
         both = ~np.isnan(x[:, i // 10]) & ~np.isnan(x[:, j // 10])
         assert r == pytest.approx(np.corrcoef(x[both, i // 10], x[both, j // 10])[0, 1], abs=1e-9)
+
+
+def test_many_samples_of_a_pair_are_spread_over_tasks(spark, monkeypatch):
+    """However many pairs of blocks there are: here six, more than cores."""
+    monkeypatch.setattr(network, "SLICE_SAMPLES", 10)
+    results = []
+    block_sums = network._block_sums
+    monkeypatch.setattr(network, "_block_sums", lambda size, typical, result: results.append(result) or block_sums(size, typical, result))
+    x = np.random.default_rng(5).normal(size=(40, 210))
+    facts = spark.createDataFrame([(f"s{i}", j, float(x[i, j])) for i in range(40) for j in range(210)], "sample_file string, feature_id int, value double")
+    got = network.all_pairs_correlation(facts, block=70).toPandas()
+    assert results == [network._packed]
+    assert len(got) == len(got[["src", "dst"]].drop_duplicates()) == 210 * 209 // 2
+    assert set(got["n"]) == {40}
+    assert got["r"].to_numpy() == pytest.approx(np.corrcoef(x.T)[got["src"], got["dst"]], abs=1e-9)
