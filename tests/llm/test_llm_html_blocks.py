@@ -55,3 +55,24 @@ def test_wrapper_alone_finds_the_main_text(spark):
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, host string")
     assert {r["page_id"]: r["text"] for r in html_extraction.extract_pages(pages).collect()} == {i: f"Story number {i}." for i in range(12)}
     assert html_extraction.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_every_page_counts_for_the_wrapper(spark):
+    """Made-up host of 200 pages, all long: a line on 110 of them is no template, one on 190 is."""
+    line = lambda i, n, text: f"<div>{text if i % 20 < n else f'{text} {i}'}</div>"
+    rows = [(i, f"https://long.example/{i}", line(i, 11, "Half") + line(i, 19, "Most") + f"<div>{i} {'long ' * 50_000}</div>") for i in range(200)]
+    got = html_extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)).selectExpr("page_id", "substring(text, 1, 20) AS text")
+    heads = {r["page_id"]: r["text"].split("\n")[0] for r in got.collect()}
+    assert heads == {i: "Half" if i % 20 < 11 else f"Half {i}" for i in range(200)}
+    most = got.where("text LIKE '%Most%'").count()
+    assert most == 10
+
+
+def test_long_lists_are_aligned():
+    """Pages with thousands of entries, in time and memory for each pair of them."""
+    pages = ["<ul>" + "".join(f"<li>{i} of {k}</li>" for i in range(4_000 + k)) + "</ul><div>Imprint</div>" for k in range(4)]
+    start = time.perf_counter()
+    wrapper = frozenset(html_extraction.induce_wrapper(pages))
+    assert "Imprint" not in main_text(pages[0], wrapper)
+    assert main_text(pages[0], wrapper).count("\n") == 3_999
+    assert time.perf_counter() - start < 20
