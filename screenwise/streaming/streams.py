@@ -13,8 +13,8 @@ batch, so a batch replayed after a failure counts once:
 * the prediction AUC keeps per-score class counts in a streaming
   aggregation (Spark's state store) and recomputes the exact AUC of every
   run from those counts after each batch;
-* the fact table keeps, per batch, the smallest value of each (file, gene)
-  key seen in that batch.  Because the kept fact is a minimum, the table is
+* the fact table keeps, per batch, the smallest values of each (file, gene)
+  key seen in that batch, as lists per file.  Because the kept fact is a minimum, the table is
   the minimum over the batch tables (merge on read), and a late row can only
   lower it.  Every ``COMPACT_EVERY`` batches the tables are folded into a new
   base version, so reads do not grow with the stream's age;
@@ -102,28 +102,25 @@ def _static_covariates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.file_covariates(links)
 
 
-VALUES = "sample_file string, feature_id int, value double"
-
-
-def current_values(spark: SparkSession, output: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-    """The smallest value per (file, gene): the latest compacted base and the batch
-    tables written after it, up to the batch ``before`` and in some file buckets if given."""
+def current_lists(spark: SparkSession, output: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """Lists of values per file, of which the smallest per gene counts: the latest compacted base and
+    the batch tables written after it, up to the batch ``before`` and in some file buckets if given."""
     base = newest_complete(spark, f"{output}/base", before)
     since, parts = base or (-1, None)
     updates = [p for i, p in complete_batches(spark, f"{output}/updates").items() if i > since and (before is None or i < before)]
-    tables_of_values = [spark.read.parquet(p) for p in [*([parts] if parts else []), *updates]]
-    chosen = spark.createDataFrame([], VALUES)
-    for table in tables_of_values:
+    chosen = spark.createDataFrame([], cohort.LISTS)
+    for path in [*([parts] if parts else []), *updates]:
+        table = spark.read.parquet(path)
         if buckets is not None and "bucket" in table.columns:
             table = table.where(F.col("bucket").isin(buckets))
         chosen = chosen.unionByName(table.select("sample_file", "feature_id", "value"))
-    return cohort.collapse_repeats(chosen)
+    return chosen
 
 
-def _write_values(values: DataFrame, path: str) -> None:
-    """Values in one folder per bucket of files."""
+def _write_lists(lists: DataFrame, path: str) -> None:
+    """Lists of values in one folder per bucket of files."""
     bucket = F.pmod(F.xxhash64("sample_file"), F.lit(FILE_BUCKETS)).cast("int")
-    values.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
+    lists.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
 
 
 def compact(spark: SparkSession, output: str, batch_id: int) -> None:
@@ -133,7 +130,7 @@ def compact(spark: SparkSession, output: str, batch_id: int) -> None:
     and the batch tables give the same minima; a repeated compaction adds
     another base with the same content.
     """
-    _write_values(current_values(spark, output, batch_id + 1), _new_table(output, "base", batch_id))
+    _write_lists(cohort.merge_lists(current_lists(spark, output, batch_id + 1)), _new_table(output, "base", batch_id))
 
 
 def update_correlations(spark: SparkSession, output: str, batch_id: int, covariates: DataFrame) -> None:
@@ -141,9 +138,9 @@ def update_correlations(spark: SparkSession, output: str, batch_id: int, covaria
     batch's own values and the values that they replace."""
     own = spark.read.parquet(complete_batches(spark, f"{output}/updates")[batch_id])
     buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
-    earlier = current_values(spark, output, batch_id, buckets).withColumnRenamed("value", "old")
-    changed = own.join(earlier, ["sample_file", "feature_id"], "left").where("old IS NULL OR value < old")
-    labelled = changed.join(covariates.select("sample_file", "label"), "sample_file").select("feature_id", "label", "value", "old")
+    earlier = current_lists(spark, output, batch_id, buckets)
+    both = own.select(*earlier.columns, F.lit(True).alias("new")).unionByName(earlier.withColumn("new", F.lit(False)))
+    labelled = cohort.changed_values(both.join(covariates.select("sample_file", "label"), "sample_file"))
     before = newest_complete(spark, f"{output}/moments", batch_id)
     state = spark.read.parquet(before[1]) if before else spark.createDataFrame([], running_moments.STATE)
     running_moments.apply_changes(state, labelled).write.parquet(_new_table(output, "moments", batch_id))
@@ -151,8 +148,8 @@ def update_correlations(spark: SparkSession, output: str, batch_id: int, covaria
 
 def current_facts(spark: SparkSession, output: str, covariates: DataFrame) -> DataFrame:
     """The fact table as of the last committed batch, with the file's covariates."""
-    values = current_values(spark, output)
-    return values.join(covariates, "sample_file").select("sample_file", "feature_id", "value", *clin.COVARIATES)
+    lists = current_lists(spark, output).join(covariates, "sample_file")
+    return cohort.list_rows(cohort.merge_lists(lists)).select("sample_file", "feature_id", "value", *clin.COVARIATES)
 
 
 def fact_table_stream(
@@ -175,7 +172,7 @@ def fact_table_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         cohort.expression_rejects(batch).write.parquet(_new_table(output, "rejects", batch_id))
-        _write_values(cohort.collapse_repeats(cohort.load_expression(batch)), _new_table(output, "updates", batch_id))
+        _write_lists(cohort.value_lists(cohort.load_expression(batch)), _new_table(output, "updates", batch_id))
         if with_correlations:
             update_correlations(batch.sparkSession, output, batch_id, covariates)
         if (batch_id + 1) % compact_every == 0:

@@ -147,3 +147,28 @@ def test_linking_and_fact_table(spark):
     assert got == [("a.genes.normalized_results", 1, 1.0), ("b.genes.normalized_results", 1, 0.5)]
     reasons = sorted(r["reason"] for r in cohort.expression_rejects(expression).collect())
     assert reasons == ["count", "gene_key", "suffix"]
+
+
+def _deliveries(spark):
+    """Made-up values: a control file delivered by every task, and files whose rows are scattered."""
+    rows = spark.range(0, 6000, 1, 6).select(F.when(F.col("id") % 3 == 0, "control").otherwise(F.concat(F.lit("f"), F.col("id") % 7)).alias("sample_file"), (F.col("id") % 50).cast("int").alias("feature_id"), F.pmod(F.xxhash64("id"), F.lit(5)).cast("double").alias("value"))
+    return rows, rows.toPandas()
+
+
+def test_facts_are_shuffled_per_file(spark):
+    rows, pdf = _deliveries(spark)
+    lists = cohort.value_lists(rows)
+    assert lists.count() == 6 * 8  # one row per task and file, not one per gene
+    least = pdf.groupby(["sample_file", "feature_id"])["value"].min()
+    found = cohort.list_rows(cohort.merge_lists(lists)).toPandas()
+    assert len(found) == len(least)
+    assert found.set_index(["sample_file", "feature_id"])["value"].sort_index().equals(least)
+
+
+def test_changed_values_name_what_they_replace(spark):
+    lists = spark.createDataFrame(
+        [("a", [1, 2, 3], [5.0, 5.0, 5.0], 1.0, True), ("a", [3], [2.0], 1.0, True), ("a", [2, 3, 4], [4.0, 3.0, 1.0], 1.0, False), ("b", [1], [1.0], 0.0, False)],
+        f"{cohort.LISTS}, label double, new boolean",
+    )
+    changed = {tuple(r) for r in cohort.changed_values(lists).collect()}
+    assert changed == {(1, 1.0, 5.0, None), (3, 1.0, 2.0, 3.0)}
