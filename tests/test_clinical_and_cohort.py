@@ -172,3 +172,16 @@ def test_changed_values_name_what_they_replace(spark):
     )
     changed = {tuple(r) for r in cohort.changed_values(lists).collect()}
     assert changed == {(1, 1.0, 5.0, None), (3, 1.0, 2.0, 3.0)}
+
+
+def test_duplicates_across_tasks(spark):
+    rows, pdf = _deliveries(spark)
+    once = spark.createDataFrame([("once", 1, 1.0), ("zero", 1, 0.0), ("zero", 1, -0.0)], rows.schema)
+    found = cohort.duplicate_measurements(rows.union(once))
+    assert "feature_id" not in "".join(line for line in found._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line)
+    found = found.toPandas().set_index(["sample_file", "feature_id"]).sort_index()
+    assert found.loc[("zero", 1)].tolist() == [2, 1, 0.0, 0.0]
+    assert "once" not in found.index.get_level_values(0)
+    wanted = pdf.groupby(["sample_file", "feature_id"])["value"].agg(["size", "nunique", "min", "max"])
+    wanted = wanted[wanted["size"] > 1]
+    assert (found.drop("zero").to_numpy() == wanted.to_numpy()).all()
