@@ -25,7 +25,7 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     the ``old`` one that it replaces, or null where there was none."""
     known = state.select("feature_id", F.col("shift").alias("known"))
     shifts = changes.groupBy("feature_id").agg(F.min("value").alias("first")).join(known, "feature_id", "left")
-    shifts = shifts.select("feature_id", F.coalesce("known", "first").alias("shift"))
+    shifts = F.broadcast(shifts.select("feature_id", F.coalesce("known", "first").alias("shift")))  # one row per feature
     signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("value").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))
     terms = changes.select("feature_id", F.col("label").cast("int").alias("y"), F.inline(signed)).where("v IS NOT NULL").join(shifts, "feature_id")
     x = (F.round(F.col("v") * UNITS) - F.round(F.col("shift") * UNITS)).cast("decimal(18,0)")
