@@ -203,7 +203,7 @@ def all_pairs_correlation(facts: DataFrame, key: str = "sample_file", feature: s
     typical, n_blocks = features["typical"].to_numpy(dtype=float), -(-len(features) // block)
     slices = -(-int(features["n"].max()) // SLICE_SAMPLES) if len(features) else 1
     blocks = (
-        facts.join(numbered.drop("typical", "n"), feature)
+        facts.join(F.broadcast(numbered.drop("typical", "n")), feature)  # one row per feature
         .groupBy(key, F.floor(F.col("_place") / block).cast("int").alias("block"))
         .agg(
             F.collect_list((F.col("_place") % block).cast("int")).alias("place"),
