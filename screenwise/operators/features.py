@@ -8,7 +8,7 @@ salt and the file name) and cut into a holdout set and contiguous folds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Covariates in the order they lead every feature vector.
@@ -108,6 +108,20 @@ def holdout_split(indexed: DataFrame, fraction: float = 0.2) -> DataFrame:
     return indexed.withColumn("split", F.when(F.col("row_index") < cut, F.lit("test")).otherwise(F.lit("train")))
 
 
+def held_out(keys: DataFrame, fraction: float = 0.2, key: str = "sample_file") -> Column:
+    """The condition for rows whose ``key`` is in the test set of ``holdout_split``
+    over the distinct ``keys``.
+
+    The test set is what comes before the first training key in the order of
+    ``index_rows``, so a table with many rows per key is split without a join.
+    """
+    first = holdout_split(index_rows(keys, key=key), fraction).where("split = 'train'").orderBy("row_index").select(key).first()
+    if first is None:
+        return F.lit(False)
+    place = [F.struct(F.md5(name.cast("string")).alias("digest"), name.alias("key")) for name in (F.col(key), F.lit(first[0]))]
+    return place[0] < place[1]
+
+
 def fold_of(row_index, n, folds: int = 5):
     """1 + the number of cuts floor(n * j / folds), j = 1..folds-1, below row_index."""
     below = [F.when(F.expr(f"({n} * {j}) div {folds}") < row_index, 1).otherwise(0) for j in range(1, folds)]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenwise.functions.arrays import reduce_partials
+from screenwise.functions.arrays import in_few_tasks, reduce_partials
 from screenwise.operators.linear import MLR_STEP_SIZE, MLR_STEPS
 from screenwise.session import collect_frame, kept, ship_library
 
@@ -67,7 +67,7 @@ def fit_wide_regression(rows: DataFrame, scales: DataFrame, key: str = "sample_f
     vectors = kept(unit.groupBy(key, "label").agg(entries.alias("entries")).select("label", F.col("entries.place").alias("place"), F.col("entries.value").alias("value")))
     n, weights = vectors.count(), np.zeros(scales.count() + 1)
     for t in range(1, steps + 1 if n else 1):
-        partial = vectors.mapInArrow(_gradient(weights), "all long, gradient array<double>")
+        partial = in_few_tasks(vectors).mapInArrow(_gradient(weights), "all long, gradient array<double>")
         total = np.sum(np.stack(collect_frame(reduce_partials(partial, ["all"], array_sums=["gradient"]))["gradient"]), axis=0)
         weights = weights - step / np.sqrt(t) * total / n
     fitted = spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "place int, weight double")

@@ -25,6 +25,13 @@ def test_index_is_md5_order_and_survives_repartitioning(spark):
         assert {r["n"] for r in got} == {500}
 
 
+def test_condition_for_the_test_set_equals_the_split(spark):
+    for n in (0, 1, 4, 9, 10, 203):
+        keys = spark.createDataFrame([(f"file-{i}",) for i in range(n)], "sample_file string")
+        expected = {r["sample_file"] for r in features.holdout_split(features.index_rows(keys)).where("split = 'test'").collect()}
+        assert {r["sample_file"] for r in keys.where(features.held_out(keys)).collect()} == expected
+
+
 def test_splits_for_23_rows(spark):
     df = spark.createDataFrame([(f"f{i}", i, 23) for i in range(1, 24)], "sample_file string, row_index bigint, n bigint")
     cuts = {round(r["fraction"], 1): r["cut"] for r in features.split_boundaries(df).collect()}
