@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenwise.functions.arrays import reduce_partials
+from screenwise.functions.arrays import in_few_tasks, reduce_partials
 from screenwise.session import collect_frame, ship_library
 
 MLR_STEPS = 50
@@ -143,7 +143,7 @@ def moment_sums(
     sums = ["n double", "sy double", "syy double", "sx array<double>", "sxy array<double>", "mn array<double>",
             "mx array<double>", "sxx array<double>"]
     ship_library(df.sparkSession)
-    partials = df.select(*keys, features, label).mapInPandas(
+    partials = in_few_tasks(df.select(*keys, features, label)).mapInPandas(
         _partial_moments(keys, features, label, shift), ", ".join(key_fields + sums)
     )
     pdf = collect_frame(reduce_partials(
