@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenwise.functions.arrays import reduce_partials
+from screenwise.functions.arrays import in_few_tasks, reduce_partials
 from screenwise.session import collect_frame, ship_library
 
 SMOOTHING_LEVELS = [1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7]
@@ -319,7 +319,7 @@ def fit_linear_svms(
     weights.
     """
     member = F.col("model").cast("int") if trainings is None else F.col("folds")
-    rows = rows.select(member.alias("model" if trainings is None else "folds"), "features", "label")
+    rows = in_few_tasks(rows.select(member.alias("model" if trainings is None else "folds"), "features", "label"))
     tasks = rows.rdd.getNumPartitions()
     models = max(lambdas) + 1 if lambdas else 0
     lam = np.zeros(models)
