@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from screenwise.operators import crossval
+from screenwise.functions.arrays import reduce_partials
+from screenwise.operators import crossval, linear, screening, svm
 from screenwise.operators.features import VECTOR_COVARIATES
 from screenwise.plans import jobs
 from screenwise.plans.validation import Validation, gene_selection_stability, run_folds
@@ -34,6 +35,24 @@ def _folds(names, run, folds=5):
     return {name: 1 + sum(c < i + 1 for c in cuts) for i, name in enumerate(order)}
 
 
+def test_sums_of_tasks_do_not_grow_with_the_partitions(spark, vectors, monkeypatch):
+    tasks = []
+
+    def counted(partials, *args, **kwargs):
+        tasks.append(partials.rdd.getNumPartitions())
+        return reduce_partials(partials, *args, **kwargs)
+
+    for module in (linear, svm):
+        monkeypatch.setattr(module, "reduce_partials", counted)
+    df, _, x, _ = vectors
+    rows = df.selectExpr("0 AS model", "features", "label").repartition(23)
+    linear.moment_sums(rows, ["model"])
+    svm.fit_linear_svms(rows, {0: 1.0}, x.shape[1])
+    assert len(tasks) > 2 and max(tasks) <= spark.sparkContext.defaultParallelism
+    facts = rows.selectExpr("1 AS feature_id", "1 AS fold", "features[0] AS value", "label")
+    assert "Coalesce" in screening.correlation_without_fold(facts, 5)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_run_folds_and_fifty_step_predictions(spark, vectors):
     df, names, x, y = vectors
     rows = run_folds(df, [1, 2, 3])
