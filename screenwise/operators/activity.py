@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenwise.functions.arrays import reduce_partials
+from screenwise.functions.arrays import in_few_tasks, reduce_partials
 from screenwise.operators.association import COVARIATES, adjust_p_values, partial_correlations
 from screenwise.session import collect_frame, kept, ship_library, written
 
@@ -107,7 +107,7 @@ def component_weights(samples: DataFrame, module: np.ndarray) -> np.ndarray:
         directions = np.zeros((len(module), max(c.next.shape[1] for _, c in searched)))
         for at, component in searched:
             directions[at, : component.next.shape[1]] = component.next
-        partial = samples.select("place", "value").mapInArrow(_products(directions, module), "all long, total array<double>")
+        partial = in_few_tasks(samples.select("place", "value")).mapInArrow(_products(directions, module), "all long, total array<double>")
         total = np.sum(np.stack(collect_frame(reduce_partials(partial, ["all"], array_sums=["total"]))["total"]), axis=0).reshape(directions.shape)
         for at, component in searched:
             component.add(total[at, : component.next.shape[1]])
