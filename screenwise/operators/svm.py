@@ -48,8 +48,9 @@ SMOOTHING_LEVELS = [1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7]
 FINAL_SMOOTHING = SMOOTHING_LEVELS[-1]
 STEP_LENGTHS = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125, 0.00390625]
 # Step lengths (the first ones of STEP_LENGTHS) at which each pass also
-# measures the gradient and curvature, so a shortened step needs no extra pass.
-MEASURED_STEPS = 3
+# measures the gradient and curvature.  Each costs a matrix per model and task, while
+# few steps are shortened, so an extra pass for those moves less.
+MEASURED_STEPS = 1
 NEWTON_PASSES_PER_LEVEL = 40
 # Newton passes between attempts to finish a model exactly within a level.
 FINISH_EVERY = 3

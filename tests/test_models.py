@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from screenwise.operators import linear
+from screenwise.operators import linear, svm
 from screenwise.operators.svm import fit_linear_svms, hinge_objective
 
 
@@ -108,3 +109,12 @@ def test_many_svms_at_once_equal_separate_fits(spark, data):
     both = fit_linear_svms(rows, {0: 1.0, 1: 10.0}, 5)
     alone = fit_linear_svms(_frame(spark, xs[half:], y[half:], model=0), {0: 10.0}, 5)[0]
     assert np.allclose(both[1], alone, atol=1e-6)
+
+
+def test_a_task_sends_one_curvature_matrix_per_svm():
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame({"model": 0, "features": list(rng.normal(size=(50, 6))), "label": rng.integers(0, 2, 50).astype(float)})
+    evaluate = svm._evaluate(np.zeros((1, 6)), np.zeros((1, 6)), 2.0, 6, None, np.array([True]))
+    (sums,) = evaluate(iter([rows]))
+    x = np.stack(rows["features"])
+    assert np.allclose(sums["curv"][0], (x.T @ x)[np.triu_indices(6)])
