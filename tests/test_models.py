@@ -118,3 +118,12 @@ def test_a_task_sends_one_curvature_matrix_per_svm():
     (sums,) = evaluate(iter([rows]))
     x = np.stack(rows["features"])
     assert np.allclose(sums["curv"][0], (x.T @ x)[np.triu_indices(6)])
+
+
+def test_svms_of_one_training_set_share_its_rows():
+    mean, scale, folds = np.ones(2), np.full(2, 2.0), np.array([[1], [2], [0], [2]])
+    rows = pd.DataFrame({"features": list(np.arange(8.0).reshape(4, 2)), "label": [0.0, 1.0, 1.0, 0.0], "folds": list(folds)})
+    trainings = [svm.FoldTraining(0, held_out, mean, scale) for held_out in (1, 1, 2)]
+    (_, a, signs), (_, b, _), (_, c, _) = svm._training_rows(rows, 2, trainings, np.ones(3, dtype=bool))
+    assert a is b and np.allclose(a, [[0.5, 1.0], [2.5, 3.0]]) and signs.tolist() == [1.0, -1.0]
+    assert np.allclose(c, [[-0.5, 0.0]])
